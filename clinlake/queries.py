@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.plans import endpoints, marts, quality, reports
+from clinlake.plans import endpoints, ingest, marts, quality, reports, staging
 from clinlake.plans.layers import ClinicalLayers
-from clinlake.plans import staging
+from clinlake.session import new_run_dir, stable_run_dir
+from clinlake.sources.tables import read_table
+from clinlake.storage import TableStore
 
 
 def _layers(spark: SparkSession, data_dir: str) -> ClinicalLayers:
@@ -174,3 +176,53 @@ def check_medication_code_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(_layers(spark, data_dir).views)
+
+
+# FHIR bundle files
+
+def _bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fhir_bundles")
+
+
+def read_bundle_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.read_bundle_files(_bundles(spark, data_dir))
+
+
+def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_counts(_bundles(spark, data_dir))
+
+
+def bundle_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.bundle_quarantine(_bundles(spark, data_dir))
+
+
+def bundle_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.bundle_resources(_bundles(spark, data_dir))
+
+
+def fhir_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.fhir_patients(_bundles(spark, data_dir))
+
+
+def fhir_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.fhir_encounters(_bundles(spark, data_dir))
+
+
+def fhir_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.fhir_conditions(_bundles(spark, data_dir))
+
+
+def fhir_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.fhir_medications(_bundles(spark, data_dir))
+
+
+def bundle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the delivery into a fresh bronze folder under the work root."""
+    store = TableStore(spark, new_run_dir(spark, "bundle-ingest"))
+    return ingest.bundle_ingest(spark, _bundles(spark, data_dir), store)
+
+
+def bundle_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restartable ingest into a folder fixed per data folder: a rerun resumes where it stopped."""
+    store = TableStore(spark, stable_run_dir(spark, "bundle-resume", data_dir))
+    return ingest.bundle_ingest_resume(spark, _bundles(spark, data_dir), store)

@@ -61,6 +61,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stable_run_dir(spark: SparkSession, label: str, source: str) -> str:
+    """A folder under the work root fixed for one source, so a rerun finds its earlier state."""
+    import hashlib
+    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/{label}-{digest}"
+
+
 def cut_lineage(df):
     """Materialize a DataFrame in the checkpoint folder so later stages restart from it.
 

@@ -84,10 +84,13 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def replace(self, df: DataFrame, name: str) -> str:
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Publish df as the table's new version; the old one stays readable until commit."""
         path = f"{self.table_path(name)}/base-{_new_key()}"
-        df.write.mode("errorifexists").parquet(path)
+        w = df.write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(path)
         return path
 
     def append(self, df: DataFrame, name: str, tag: str | None = None) -> str:
