@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.plans import endpoints, ingest, marts, quality, reports, staging
+from clinlake.plans import endpoints, ingest, loads, marts, quality, reports, staging
 from clinlake.plans.layers import ClinicalLayers
 from clinlake.session import new_run_dir, stable_run_dir
-from clinlake.sources.tables import read_table
+from clinlake.schemas import BRONZE_TABLES
+from clinlake.sources.tables import read_bronze, read_table
 from clinlake.storage import TableStore
 
 
@@ -226,3 +227,39 @@ def bundle_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restartable ingest into a folder fixed per data folder: a rerun resumes where it stopped."""
     store = TableStore(spark, stable_run_dir(spark, "bundle-resume", data_dir))
     return ingest.bundle_ingest_resume(spark, _bundles(spark, data_dir), store)
+
+
+# Staged CSV loads, exports and merges
+
+def _bronze(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {t: read_bronze(spark, data_dir, t) for t in BRONZE_TABLES}
+
+
+def staged_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged CSV lines into bronze tables in a fresh folder under the work root."""
+    store = TableStore(spark, new_run_dir(spark, "staged-csv-load"))
+    return loads.staged_csv_load(spark, read_table(spark, data_dir, "staged_csv_lines"), store)
+
+
+def bronze_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "bronze-csv-export"))
+    return loads.bronze_csv_export(spark, _bronze(spark, data_dir), store)
+
+
+def bronze_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "bronze-current"))
+    return loads.bronze_current_rows(spark, _bronze(spark, data_dir), store)
+
+
+def bronze_patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "patient-upsert"))
+    return loads.bronze_patient_upsert(
+        spark, read_bronze(spark, data_dir, "patients"),
+        read_table(spark, data_dir, "staged_csv_lines"), _bundles(spark, data_dir), store)
+
+
+def bronze_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "delivery-upsert"))
+    return loads.bronze_delivery_upsert(
+        spark, _bronze(spark, data_dir), read_table(spark, data_dir, "staged_csv_lines"),
+        _bundles(spark, data_dir), store)

@@ -1,11 +1,17 @@
-"""Parquet tables published as committed segments.
-
-A table is a folder of segment folders. `replace` writes a new base
-segment; `append` adds a part after the current base. A segment counts only
-once Spark has written its `_SUCCESS` marker, so a failed or half-written
-job never shows, and the previous version stays readable. Parts appended
-under a caller-chosen tag overwrite themselves on retry, which makes
-re-running an interrupted batch idempotent.
+"""Tables published as committed segments, never deleted in place.
+
+A table is a folder of segment folders:
+
+- `base-<key>`: a full version, written by `replace`;
+- `part-<base key>.<tag>.<key>`: rows appended after that base.
+
+A segment counts only once Spark has written its `_SUCCESS` marker, so a
+failed or half-written job never shows and the previous version stays
+readable. The live rows are the latest base plus, for each tag appended
+after it, the latest committed attempt of that tag. Re-running an
+interrupted batch under the same tag therefore supersedes the earlier
+attempt instead of adding its rows twice. Nothing is removed: superseded
+segments stay until an operator prunes them.
 """
 
 from __future__ import annotations
@@ -16,14 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_ZERO_KEY = "0" * 20
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    return p.getFileSystem(conf), p, jvm
+_ZERO_KEY = "0" * 28
 
 
 def _new_key() -> str:
@@ -40,70 +39,76 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _segments(self, name: str) -> list[str]:
-        fs, p, jvm = _fs(self.spark, self.table_path(name))
-        if not fs.exists(p):
+    def _committed(self, name: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.table_path(name))
+        fs = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        if not fs.exists(path):
             return []
         out = []
-        for st in fs.listStatus(p):
-            if not st.isDirectory():
-                continue
+        for st in fs.listStatus(path):
             seg = st.getPath().getName()
-            if not (seg.startswith("base-") or seg.startswith("part-")):
-                continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if st.isDirectory() and seg.startswith(("base-", "part-")) and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(seg)
         return out
 
     def _live(self, name: str) -> tuple[str | None, list[str]]:
-        segs = self._segments(name)
+        segs = self._committed(name)
         bases = sorted(s for s in segs if s.startswith("base-"))
         base = bases[-1] if bases else None
         base_key = base[5:] if base else _ZERO_KEY
-        parts = sorted(s for s in segs if s.startswith("part-") and s[5:] > base_key)
-        return base, parts
+        latest: dict[str, str] = {}
+        for s in segs:
+            if not s.startswith("part-"):
+                continue
+            after, tag, key = s[5:].split(".", 2)
+            if after == base_key and key > latest.get(tag, ("", ""))[0]:
+                latest[tag] = (key, s)
+        return base, sorted(s for _, s in latest.values())
 
     def exists(self, name: str) -> bool:
         base, parts = self._live(name)
         return base is not None or bool(parts)
 
     def paths(self, name: str) -> list[str]:
+        """Folders holding the table's live rows."""
         base, parts = self._live(name)
-        segs = ([base] if base else []) + parts
-        return [f"{self.table_path(name)}/{s}" for s in segs]
+        return [f"{self.table_path(name)}/{s}" for s in ([base] if base else []) + parts]
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table's live rows: its latest base plus the parts appended after it."""
+        """The table's live rows as one DataFrame."""
         paths = self.paths(name)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table {name!r} has no committed data in {self.root}")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Publish df as the table's new version; the old one stays readable until commit."""
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
+        """Publish df as the table's new version; readers switch once it commits."""
         path = f"{self.table_path(name)}/base-{_new_key()}"
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        self._write(df, path, partition_by, fmt, options)
         return path
 
     def append(self, df: DataFrame, name: str, tag: str | None = None) -> str:
-        """Add df's rows after the current base; a repeated tag rewrites that same part."""
+        """Add df's rows after the current base; a repeated tag supersedes its earlier attempt."""
         base, _ = self._live(name)
         base_key = base[5:] if base else _ZERO_KEY
-        suffix = f".{tag}" if tag is not None else f".{_new_key()}"
-        path = f"{self.table_path(name)}/part-{base_key}{suffix}"
-        df.write.mode("overwrite").parquet(path)
+        tag = tag if tag is not None else _new_key()
+        if "." in tag:
+            raise ValueError("append tags may not contain '.'")
+        path = f"{self.table_path(name)}/part-{base_key}.{tag}.{_new_key()}"
+        self._write(df, path, None, "parquet", None)
         return path
 
-    def write_json(self, df: DataFrame, name: str) -> str:
-        """Publish df as JSON lines, keeping null fields, as a new base segment."""
-        path = f"{self.table_path(name)}/base-{_new_key()}"
-        df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
-        return path
+    @staticmethod
+    def _write(df: DataFrame, path: str, partition_by, fmt: str, options) -> None:
+        w = df.write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        for k, v in (options or {}).items():
+            w = w.option(k, v)
+        w.format(fmt).save(path)
