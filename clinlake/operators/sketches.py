@@ -1,0 +1,63 @@
+"""Bounded-memory summaries: frequent items with a guaranteed error bound.
+
+`frequent_items` runs the Misra-Gries summary with k counters over each
+partition in one pass. Per partition the undercount of any value is at most
+n_p / (k + 1); summaries merge by adding counts, so the merged undercount
+is at most N / (k + 1) overall. Distinct counts and quantiles use Spark's
+built-in HyperLogLog++ and Greenwald-Khanna aggregates.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Functions here run inside Python workers; pickling this module by value
+# ships them with the job, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_TOTAL = "\u0000total"
+
+
+def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    counters = pd.Series(dtype="int64")
+    seen = 0
+    for batch in batches:
+        values = batch["v"].dropna()
+        seen += len(values)
+        if len(values) == 0:
+            continue
+        counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
+        if len(counters) > k:
+            # Subtract the (k+1)-th largest count from all: the MG reduce step.
+            cut = counters.nlargest(k + 1).iloc[-1]
+            counters = counters - cut
+            counters = counters[counters > 0]
+    out = pd.DataFrame({"v": counters.index.astype(object), "n": counters.values})
+    total = pd.DataFrame({"v": [_TOTAL], "n": [seen]})
+    yield pd.concat([out, total], ignore_index=True)
+
+
+def frequent_items(df: DataFrame, column: str, min_share: float, counters: int = 2000):
+    """Values holding at least `min_share` of the non-null rows, found in one pass.
+
+    Returns (value, est_count, total): est_count undercounts the true count
+    by at most total / (counters + 1). Every value at or above the share is
+    reported: the cut-off is lowered by that bound. With the default 2000
+    counters the bound is 0.05% of the rows.
+    """
+    partial = df.select(F.col(column).cast("string").alias("v")).mapInPandas(
+        lambda it: _misra_gries(it, counters), "v string, n long")
+    merged = partial.groupBy("v").agg(F.sum("n").alias("n"))
+    total = merged.filter(F.col("v") == _TOTAL).agg(F.sum("n")).scalar()
+    items = merged.filter(F.col("v") != _TOTAL)
+    slack = total / F.lit(counters + 1)
+    return (items.filter(F.col("n") >= total * min_share - slack)
+            .select(F.col("v").alias("value"), F.col("n").cast("double").alias("est_count"),
+                    total.cast("long").alias("total")))

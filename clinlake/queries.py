@@ -9,11 +9,25 @@ the session's shared work root (see `clinlake.session.work_root`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from clinlake.plans import endpoints, ingest, loads, marts, quality, reports, staging
+from pyspark.sql import functions as F
+
+from clinlake.operators.current import current_rows
+from clinlake.plans import (
+    analytics,
+    endpoints,
+    identity,
+    ingest,
+    loads,
+    marts,
+    models,
+    quality,
+    reports,
+    staging,
+)
 from clinlake.plans.layers import ClinicalLayers
 from clinlake.session import new_run_dir, stable_run_dir
 from clinlake.schemas import BRONZE_TABLES
+from clinlake.sources import staged_csv
 from clinlake.sources.tables import read_bronze, read_table
 from clinlake.storage import TableStore
 
@@ -263,3 +277,129 @@ def bronze_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.bronze_delivery_upsert(
         spark, _bronze(spark, data_dir), read_table(spark, data_dir, "staged_csv_lines"),
         _bundles(spark, data_dir), store)
+
+
+# Analyses
+
+def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return analytics.patient_timeline(L.encounters, L.conditions, L.medications)
+
+
+def condition_prevalence_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return analytics.condition_prevalence_by_segment(L.conditions, L.patient_summary)
+
+
+def condition_prevalence_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return analytics.condition_prevalence_by_state(L.conditions, L.patients)
+
+
+def encounter_volume_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.encounter_volume_monthly(_layers(spark, data_dir).encounters)
+
+
+def readmission_rate_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.readmission_rate_yearly(_layers(spark, data_dir).readmission_windows)
+
+
+def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.comorbidity_pairs(_layers(spark, data_dir).conditions)
+
+
+def readmission_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return analytics.readmission_by_condition(L.readmission_windows, L.conditions)
+
+
+def polypharmacy_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return analytics.polypharmacy_patients(L.medications, L.patient_summary)
+
+
+def co_prescribed_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return analytics.co_prescribed_medications(L.conditions, L.medications)
+
+
+def visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.visit_gaps(_layers(spark, data_dir).encounters)
+
+
+def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return analytics.orphan_facts(L.patients, L.encounters, L.conditions, L.medications)
+
+
+def encounter_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalous current encounters; the rows are also written to a quarantine table."""
+    L = _layers(spark, data_dir)
+    current = current_rows(L.bronze["encounters"], "encounter_id")
+    anomalies = analytics.encounter_time_anomalies(current)
+    store = TableStore(spark, new_run_dir(spark, "encounter-quarantine"))
+    store.replace(anomalies, "quarantine_encounters")
+    return store.read("quarantine_encounters")
+
+
+def patient_rollup_state_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.patient_rollup_state_age(_layers(spark, data_dir).patient_summary)
+
+
+def readmission_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.readmission_episodes(_layers(spark, data_dir).readmission_links)
+
+
+def patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return analytics.patient_profile(L.patient_summary, L.encounter_stats, L.conditions,
+                                     L.medication_adherence, L.readmission_risk)
+
+
+def condition_incidence_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.condition_incidence_yearly(_layers(spark, data_dir).conditions)
+
+
+def medication_trend_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.medication_trend_yearly(_layers(spark, data_dir).medications)
+
+
+def approx_condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_condition_prevalence(_layers(spark, data_dir).conditions)
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_duration_quantiles(_layers(spark, data_dir).encounters)
+
+
+def approx_top_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_top_medications(_layers(spark, data_dir).medications)
+
+
+def approx_monthly_active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_monthly_active_patients(_layers(spark, data_dir).encounters)
+
+
+def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters over current bronze patients, accepted staged CSV patients and bundle patients."""
+    L = _layers(spark, data_dir)
+    cols = ["patient_id", "last_name", "birth_date", "postal_code"]
+    bronze = current_rows(L.bronze["patients"], "patient_id").select(
+        F.lit("bronze").alias("source"), *cols)
+    parsed = staged_csv.parse_staged_lines(read_table(spark, data_dir, "staged_csv_lines"))
+    csv = staged_csv.accepted_rows(parsed, "patients").select(F.lit("csv").alias("source"), *cols)
+    bundle = ingest.fhir_patients(_bundles(spark, data_dir)).select(
+        F.lit("bundle").alias("source"), *cols)
+    return identity.patient_identity_clusters(bronze.unionByName(csv).unionByName(bundle))
+
+
+def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return models.readmission_risk_model(L.readmission_links, L.patient_summary, L.conditions,
+                                         L.medications)
+
+
+def adherence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = _layers(spark, data_dir)
+    return models.adherence_risk_model(L.medication_adherence, L.patient_summary, L.conditions,
+                                       L.encounters)
