@@ -16,6 +16,7 @@ from clinlake.plans import (
     analytics,
     endpoints,
     identity,
+    jobs,
     ingest,
     loads,
     marts,
@@ -403,3 +404,33 @@ def adherence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     L = _layers(spark, data_dir)
     return models.adherence_risk_model(L.medication_adherence, L.patient_summary, L.conditions,
                                        L.encounters)
+
+
+# Jobs
+
+def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts of the data folder's bronze tables into a fresh gold folder."""
+    gold = TableStore(spark, new_run_dir(spark, "gold"))
+    return jobs.gold_build(spark, _layers(spark, data_dir), gold)
+
+
+def _built_gold(spark: SparkSession, data_dir: str) -> TableStore:
+    gold = TableStore(spark, new_run_dir(spark, "gold"))
+    jobs.gold_build(spark, _layers(spark, data_dir), gold)
+    return gold
+
+
+def endpoint_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    gold = _built_gold(spark, data_dir)
+    return jobs.endpoint_export(spark, gold, TableStore(spark, new_run_dir(spark, "endpoints")))
+
+
+def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    gold = _built_gold(spark, data_dir)
+    return jobs.dashboard_export(spark, gold, TableStore(spark, new_run_dir(spark, "dashboard")))
+
+
+def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bundles of the data folder through bronze, marts and exports in a fresh folder."""
+    return jobs.full_refresh_job(spark, _bundles(spark, data_dir),
+                                 new_run_dir(spark, "full-refresh"))
