@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinlake.operators.components import min_label_components
 
@@ -17,7 +18,7 @@ from clinlake.operators.components import min_label_components
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_text(s: pd.Series) -> pd.Series:
     """Trim, lower-case and NFC-normalise text (NULL stays NULL)."""
     def one(v):

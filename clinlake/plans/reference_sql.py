@@ -1,0 +1,28 @@
+"""Reference SQL for the queries, as DuckDB text over views named like the tables.
+
+Each `sql/<query>.sql` file states one query's result in plain SQL; the
+ones that start from the typed, current staging rows are prefixed with
+`sql/current_staging.sql`, which defines those rows as CTEs. Tests compare
+each Spark query with its SQL.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+PRELUDE = "current_staging"
+
+
+def reference_sql(name: str) -> str:
+    """The full SQL text of one query."""
+    body = (SQL_DIR / f"{name}.sql").read_text()
+    if body.lstrip().upper().startswith("WITH") or body.lstrip().upper().startswith("SELECT"):
+        return (SQL_DIR / f"{PRELUDE}.sql").read_text() + ",\n_q AS (\n" + body + "\n)\nSELECT * FROM _q"
+    return body
+
+
+def reference_sql_all() -> dict[str, str]:
+    """SQL for every query that has a file."""
+    return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))
+            if p.stem != PRELUDE}

@@ -30,13 +30,22 @@ def build_session(master: str | None = None, app_name: str = "clinlake",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The checkpoint folder the session names.
+
+    When none is named and Spark runs in local mode (one machine), a fresh
+    temporary folder is set; on a cluster nothing is invented, because a
+    machine-local folder would not survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if d:
         return d
     d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        import tempfile
+        d = tempfile.mkdtemp(prefix="clinlake-checkpoint-")
     if d:
-        spark.sparkContext.setCheckpointDir(d)
+        sc.setCheckpointDir(d)
     return d or None
 
 
