@@ -12,7 +12,9 @@ NAMES = sorted(reference_sql_all())
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, sf001, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_query_matches_reference_sql(spark, data_root, folder, name):
+    sf001 = f"{data_root}/{folder}"
     df = getattr(queries, name)(spark, sf001)
     cols, expected = duckdb_rows(sf001, reference_sql(name))
     assert [c.lower() for c in cols] == df.columns
