@@ -56,8 +56,8 @@ def frequent_items(df: DataFrame, column: str, min_share: float, counters: int =
         lambda it: _misra_gries(it, counters), "v string, n long")
     merged = partial.groupBy("v").agg(F.sum("n").alias("n"))
     total = merged.filter(F.col("v") == _TOTAL).agg(F.sum("n")).scalar()
-    items = merged.filter(F.col("v") != _TOTAL)
-    slack = total / F.lit(counters + 1)
-    return (items.filter(F.col("n") >= total * min_share - slack)
+    items = merged.filter(F.col("v") != _TOTAL).withColumn("total", total.cast("long"))
+    slack = F.col("total") / F.lit(counters + 1)
+    return (items.filter(F.col("n") >= F.col("total") * min_share - slack)
             .select(F.col("v").alias("value"), F.col("n").cast("double").alias("est_count"),
-                    total.cast("long").alias("total")))
+                    "total"))

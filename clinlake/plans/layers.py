@@ -80,7 +80,7 @@ class ClinicalLayers:
 
     @cached_property
     def condition_prevalence(self) -> DataFrame:
-        return marts.mart_condition_prevalence(self.conditions, self.patients)
+        return marts.mart_condition_prevalence(self.conditions, self.views["stg_patients"])
 
     @cached_property
     def medication_cost(self) -> DataFrame:

@@ -74,23 +74,28 @@ def mart_encounter_stats(encounters: DataFrame, summary: DataFrame,
 def mart_condition_prevalence(conditions: DataFrame, patients: DataFrame) -> DataFrame:
     """Per (code, description): distinct patients, rows, share of all patients, onset range, rank.
 
-    The patient total is a scalar subquery, computed once. The rank is a
-    global window over the aggregated rows, whose number is the size of the
+    The patient total is a scalar subquery, computed once: the number of
+    distinct non-null patient ids, which equals the number of current
+    patients, so `patients` may be the current rows or every staging row
+    (which lets the scan read only the id column). The rank is a global
+    window over the aggregated rows, whose number is the size of the
     condition vocabulary, not of the data.
     """
-    total = patients.agg(F.count(F.lit(1))).scalar()
+    total = patients.agg(F.count_distinct("patient_id")).scalar()
     agg = conditions.groupBy("condition_code", "condition_description").agg(
         F.count_distinct("patient_id").alias("affected_patients"),
         F.count(F.lit(1)).alias("total_occurrences"),
         F.min("onset_date").alias("first_seen"),
         F.max("onset_date").alias("last_seen"))
     rank = F.rank().over(Window.orderBy(F.col("affected_patients").desc()))
+    # Projected once: the percentage refers to the column, not to the subquery.
+    agg = agg.withColumn("_total", total.cast("long"))
     return agg.select(
         "condition_code", "condition_description",
         F.col("affected_patients").cast("long").alias("affected_patients"),
         F.col("total_occurrences").cast("long").alias("total_occurrences"),
-        total.cast("long").alias("total_patients"),
-        half_up_pct("affected_patients", total).alias("prevalence_pct"),
+        F.col("_total").alias("total_patients"),
+        half_up_pct("affected_patients", "_total").alias("prevalence_pct"),
         "first_seen", "last_seen", rank.cast("long").alias("prevalence_rank"))
 
 

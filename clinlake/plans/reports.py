@@ -16,8 +16,12 @@ def _distribution(df: DataFrame, label: str, count_name: str, pct_name: str) ->
 
 
 def population_kpis(patients: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Current patients, current encounters (orphans included) and the mean visit duration."""
-    n_patients = patients.agg(F.count(F.lit(1))).scalar()
+    """Current patients, current encounters (orphans included) and the mean visit duration.
+
+    The patient total counts distinct non-null ids, so `patients` may be the
+    current rows or every staging row.
+    """
+    n_patients = patients.agg(F.count_distinct("patient_id")).scalar()
     e = encounters.agg(F.count(F.lit(1)).alias("n"), F.sum("duration_minutes").alias("s"),
                        F.count("duration_minutes").alias("c"))
     return e.select(n_patients.cast("long").alias("total_patients"),

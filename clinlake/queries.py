@@ -140,7 +140,7 @@ def all_medications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     L = _layers(spark, data_dir)
-    return reports.population_kpis(L.patients, L.encounters)
+    return reports.population_kpis(L.views["stg_patients"], L.encounters)
 
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
