@@ -19,7 +19,13 @@ from pyspark.sql import types as T
 from clinlake.functions import utc_date
 from clinlake.schemas import BRONZE_TABLES, LOADED_AT, bronze_schema
 from clinlake.sources.bundles import classify_bundles, read_files
-from clinlake.sources.fhir import entry_rows, fhir_table, flatten_resources, table_rows
+from clinlake.sources.fhir import (
+    FLAT_SCHEMA,
+    entry_rows,
+    fhir_table,
+    flatten_resources,
+    table_rows,
+)
 from clinlake.storage import TableStore
 
 DEFAULT_LOADED_AT = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -95,7 +101,7 @@ def write_batch(store: TableStore, files: DataFrame, loaded_at: dt.datetime,
     read = classified.filter(F.col("outcome") == "read")
     flat_name = _FLAT_TABLE if tag is None else f"{_FLAT_TABLE}_{tag}"
     store.replace(flatten_resources(read), flat_name, partition_by=["table_name"])
-    flat = store.read(flat_name)
+    flat = store.read(flat_name, schema=FLAT_SCHEMA)
     for table in BRONZE_TABLES:
         rows = _stamp(table_rows(flat, table), loaded_at)
         if tag is None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinlake.functions import blank_to_null, reference_id
 from clinlake.schemas import BRONZE_COLUMNS
@@ -24,6 +25,13 @@ KIND_OF_TABLE = {
 }
 
 
+# Layout of `flatten_resources` output: the table, the source file, then c0..c7.
+FLAT_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("file_name", T.StringType()),
+     T.StructField("received_at", T.TimestampType())]
+    + [T.StructField(f"c{i}", T.StringType()) for i in range(8)])
+
+
 def _text(res: Column, path: str) -> Column:
     return blank_to_null(F.try_variant_get(res, path, "string"))
 
