@@ -173,3 +173,17 @@ def bundle_ingest_resume(spark: SparkSession, files: DataFrame, store: TableStor
     log = store.read(INGEST_LOG_TABLE, schema=LOG_SCHEMA)
     files_read = log.filter(F.col("outcome") == "read").count()
     return ingest_report(spark, store, files_read)
+
+
+def resent_bundle_files(files: DataFrame) -> DataFrame:
+    """Read files whose text equals another read file's text, such as re-sent deliveries.
+
+    One row per such file: its text hash, how many read files share that
+    text, and the least file name among them (the original). The ingest
+    keeps re-sent rows; this shows where repeats in bronze come from.
+    """
+    read = read_files(files).select("file_name", F.sha2("content", 256).alias("content_hash"))
+    groups = read.groupBy("content_hash").agg(F.count(F.lit(1)).cast("long").alias("copies"),
+                                             F.min("file_name").alias("original_file"))
+    return (read.join(groups.filter(F.col("copies") > 1), "content_hash", "inner")
+            .select("file_name", "content_hash", "copies", "original_file"))

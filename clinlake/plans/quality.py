@@ -100,3 +100,21 @@ def _check(failures: DataFrame, view: str, column: str, check: str, severity: st
         F.lit(view).alias("table_name"), F.lit(column).alias("column_name"),
         F.lit(check).alias("check_name"), F.lit(severity).alias("severity"),
         f.alias("failures"), F.when(f == 0, "pass").otherwise(severity).alias("status"))
+
+
+def condition_code_conflicts(conditions: DataFrame) -> DataFrame:
+    """Condition codes recorded with more than one description (NULL counts as one).
+
+    `description_texts` lists the non-null texts, sorted.
+
+    One code under several descriptions splits its prevalence over several
+    mart rows; this lists each such code with its descriptions and rows.
+    """
+    per = (conditions.filter(F.col("condition_code").isNotNull())
+           .groupBy("condition_code", "condition_description")
+           .agg(F.count(F.lit(1)).alias("rows")))
+    agg = per.groupBy("condition_code").agg(
+        F.count(F.lit(1)).cast("long").alias("descriptions"),
+        F.sum("rows").cast("long").alias("rows"),
+        F.sort_array(F.collect_list("condition_description")).alias("description_texts"))
+    return agg.filter(F.col("descriptions") > 1)

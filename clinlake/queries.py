@@ -434,3 +434,13 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundles of the data folder through bronze, marts and exports in a fresh folder."""
     return jobs.full_refresh_job(spark, _bundles(spark, data_dir),
                                  new_run_dir(spark, "full-refresh"))
+
+
+# Further data-quality views
+
+def condition_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.condition_code_conflicts(_layers(spark, data_dir).conditions)
+
+
+def resent_bundle_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.resent_bundle_files(_bundles(spark, data_dir))

@@ -174,3 +174,10 @@ def test_interrupted_batch_is_rewritten_not_duplicated(spark, files, tmp_path):
     ingest.bundle_ingest_resume(spark, files, store)
     for t in ["patients", "encounters"]:
         assert _bag(store.read(t).drop("_loaded_at")) == _bag(full.read(t).drop("_loaded_at"))
+
+
+def test_resent_files_are_paired(files):
+    got = sorted((r["file_name"], r["copies"], r["original_file"])
+                 for r in ingest.resent_bundle_files(files).collect())
+    assert got == [("two_patients.json", 2, "two_patients.json"),
+                   ("two_patients_resend.json", 2, "two_patients.json")]
