@@ -35,8 +35,14 @@ class ClinicalLayers:
         return staging.staging_views(self.bronze, self.as_of)
 
     def current(self, view: str) -> DataFrame:
-        """Latest loaded row per non-null key of a staging view."""
-        return current_rows(self.views[view], staging.STAGING_KEYS[view])
+        """Latest loaded row per non-null key of a staging view.
+
+        Rows are deduplicated on the raw bronze text and typed afterwards, so
+        the tie-break needs no parsing and only kept rows are parsed.
+        """
+        table = staging.STAGING_VIEWS[view]
+        kept = current_rows(self.bronze[table], staging.STAGING_KEYS[view])
+        return staging.staging_views({table: kept}, self.as_of, only=table)[view]
 
     @cached_property
     def patients(self) -> DataFrame:

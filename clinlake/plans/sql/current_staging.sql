@@ -4,24 +4,30 @@ stg_patients AS (
     CASE WHEN regexp_full_match(birth_date, '[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?')
       THEN try_cast(CASE length(birth_date) WHEN 4 THEN birth_date || '-01-01'
                     WHEN 7 THEN birth_date || '-01' ELSE birth_date END AS DATE) END AS birth_date,
-    gender, city, state, postal_code, _loaded_at
+    gender, city, state, postal_code, _loaded_at,
+    patient_id IS NOT NULL AND row_number() OVER (PARTITION BY patient_id ORDER BY _loaded_at DESC,
+      first_name NULLS FIRST, last_name NULLS FIRST, birth_date NULLS FIRST, gender NULLS FIRST,
+      city NULLS FIRST, state NULLS FIRST, postal_code NULLS FIRST) = 1 AS _cur
   FROM patients),
 stg_patients_typed AS (
   SELECT patient_id, first_name, last_name, birth_date, gender, city, state, postal_code,
-    CAST(2025 - year(birth_date) AS BIGINT) AS age_years, _loaded_at
+    CAST(2025 - year(birth_date) AS BIGINT) AS age_years, _loaded_at, _cur
   FROM stg_patients),
 enc_parsed AS (
   SELECT *,
     CASE WHEN regexp_full_match("start", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
       THEN try_cast(regexp_replace(replace("start", 'T', ' '), '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP) END AS s_ts,
     CASE WHEN regexp_full_match("end", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
-      THEN try_cast(regexp_replace(replace("end", 'T', ' '), '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP) END AS e_ts
+      THEN try_cast(regexp_replace(replace("end", 'T', ' '), '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP) END AS e_ts,
+    encounter_id IS NOT NULL AND row_number() OVER (PARTITION BY encounter_id ORDER BY _loaded_at DESC,
+      patient_id NULLS FIRST, "start" NULLS FIRST, "end" NULLS FIRST, status NULLS FIRST,
+      class NULLS FIRST, "type" NULLS FIRST) = 1 AS _cur
   FROM encounters),
 stg_encounters AS (
   SELECT encounter_id, patient_id, s_ts AS encounter_start, e_ts AS encounter_end,
     CAST(date_diff('day', CAST(s_ts AS DATE), CAST(e_ts AS DATE)) * 1440
          + (hour(e_ts) - hour(s_ts)) * 60 + (minute(e_ts) - minute(s_ts)) AS BIGINT) AS duration_minutes,
-    status, class AS encounter_class, "type" AS encounter_type, _loaded_at
+    status, class AS encounter_class, "type" AS encounter_type, _loaded_at, _cur
   FROM enc_parsed),
 stg_conditions AS (
   SELECT condition_id, patient_id, encounter_id, code AS condition_code,
@@ -30,36 +36,28 @@ stg_conditions AS (
       THEN try_cast(regexp_replace(replace(onset_date, 'T', ' '), '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP) END AS onset_date,
     CASE WHEN regexp_full_match(recorded_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
       THEN try_cast(regexp_replace(replace(recorded_date, 'T', ' '), '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP) END AS recorded_date,
-    _loaded_at
+    _loaded_at,
+    condition_id IS NOT NULL AND row_number() OVER (PARTITION BY condition_id ORDER BY _loaded_at DESC,
+      patient_id NULLS FIRST, encounter_id NULLS FIRST, code NULLS FIRST, description NULLS FIRST,
+      onset_date NULLS FIRST, recorded_date NULLS FIRST) = 1 AS _cur
   FROM conditions),
 stg_medications AS (
   SELECT medication_id, patient_id, encounter_id, medication_code, medication_name,
     CASE WHEN regexp_full_match(authored_on, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
       THEN try_cast(regexp_replace(replace(authored_on, 'T', ' '), '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP) END AS authored_on,
-    status, coalesce(status = 'active', false) AS is_active, _loaded_at
+    status, coalesce(status = 'active', false) AS is_active, _loaded_at,
+    medication_id IS NOT NULL AND row_number() OVER (PARTITION BY medication_id ORDER BY _loaded_at DESC,
+      patient_id NULLS FIRST, encounter_id NULLS FIRST, medication_code NULLS FIRST,
+      medication_name NULLS FIRST, authored_on NULLS FIRST, status NULLS FIRST) = 1 AS _cur
   FROM medications),
 cur_patients AS (
-  SELECT * FROM stg_patients_typed WHERE patient_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY _loaded_at DESC,
-    first_name NULLS FIRST, last_name NULLS FIRST, birth_date NULLS FIRST, gender NULLS FIRST,
-    city NULLS FIRST, state NULLS FIRST, postal_code NULLS FIRST) = 1),
+  SELECT * EXCLUDE (_cur) FROM stg_patients_typed WHERE _cur),
 cur_encounters AS (
-  SELECT * FROM stg_encounters WHERE encounter_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY _loaded_at DESC,
-    patient_id NULLS FIRST, encounter_start NULLS FIRST, encounter_end NULLS FIRST,
-    duration_minutes NULLS FIRST, status NULLS FIRST, encounter_class NULLS FIRST,
-    encounter_type NULLS FIRST) = 1),
+  SELECT * EXCLUDE (_cur) FROM stg_encounters WHERE _cur),
 cur_conditions AS (
-  SELECT * FROM stg_conditions WHERE condition_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY condition_id ORDER BY _loaded_at DESC,
-    patient_id NULLS FIRST, encounter_id NULLS FIRST, condition_code NULLS FIRST,
-    condition_description NULLS FIRST, onset_date NULLS FIRST, recorded_date NULLS FIRST) = 1),
+  SELECT * EXCLUDE (_cur) FROM stg_conditions WHERE _cur),
 cur_medications AS (
-  SELECT * FROM stg_medications WHERE medication_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY medication_id ORDER BY _loaded_at DESC,
-    patient_id NULLS FIRST, encounter_id NULLS FIRST, medication_code NULLS FIRST,
-    medication_name NULLS FIRST, authored_on NULLS FIRST, status NULLS FIRST,
-    is_active NULLS FIRST) = 1),
+  SELECT * EXCLUDE (_cur) FROM stg_medications WHERE _cur),
 summary AS (
   SELECT patient_id, first_name, last_name, birth_date, gender, city, state, postal_code, age_years,
     CASE WHEN age_years < 18 THEN '0-17' WHEN age_years < 35 THEN '18-34'

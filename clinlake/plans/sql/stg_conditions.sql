@@ -1 +1 @@
-SELECT * FROM stg_conditions
+SELECT * EXCLUDE (_cur) FROM stg_conditions

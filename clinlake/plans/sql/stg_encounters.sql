@@ -1 +1 @@
-SELECT * FROM stg_encounters
+SELECT * EXCLUDE (_cur) FROM stg_encounters

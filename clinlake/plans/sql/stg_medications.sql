@@ -1 +1 @@
-SELECT * FROM stg_medications
+SELECT * EXCLUDE (_cur) FROM stg_medications

@@ -1 +1 @@
-SELECT * FROM stg_patients_typed
+SELECT * EXCLUDE (_cur) FROM stg_patients_typed

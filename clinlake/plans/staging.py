@@ -71,14 +71,17 @@ def stg_medications(medications: DataFrame) -> DataFrame:
         is_active("status").alias("is_active"), LOADED_AT)
 
 
-def staging_views(bronze: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The four staging views keyed by view name."""
-    return {
-        "stg_patients": stg_patients(bronze["patients"], as_of),
-        "stg_encounters": stg_encounters(bronze["encounters"]),
-        "stg_conditions": stg_conditions(bronze["conditions"]),
-        "stg_medications": stg_medications(bronze["medications"]),
+def staging_views(bronze: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF,
+                  only: str | None = None) -> dict[str, DataFrame]:
+    """The staging views keyed by view name (all four, or the one over table `only`)."""
+    builders = {
+        "stg_patients": lambda df: stg_patients(df, as_of),
+        "stg_encounters": stg_encounters,
+        "stg_conditions": stg_conditions,
+        "stg_medications": stg_medications,
     }
+    return {view: builders[view](bronze[table]) for view, table in STAGING_VIEWS.items()
+            if only is None or table == only}
 
 
 def publish_views(spark: SparkSession, views: dict[str, DataFrame]) -> DataFrame:

@@ -175,7 +175,7 @@ def stream_readmission_alerts(spark: SparkSession, feed: DataFrame, store: Table
                    .filter(F.col("patient_id").isNotNull()).distinct())
         their_ids = feed_all.join(touched, "patient_id", "left_semi").select("encounter_id")
         mine = feed_all.join(their_ids.distinct(), "encounter_id", "left_semi")
-        current = current_rows(staging.stg_encounters(mine), "encounter_id").join(
+        current = staging.stg_encounters(current_rows(mine, "encounter_id")).join(
             touched, "patient_id", "left_semi")
         windows = marts.int_readmission_windows(current)
         alerts = windows.filter("is_readmitted").select(*ALERT_COLUMNS).withColumn(
