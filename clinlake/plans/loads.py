@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinlake.operators.current import current_rows, key_versions
 from clinlake.schemas import BRONZE_COLUMNS, BRONZE_KEYS, BRONZE_TABLES, LOADED_AT, bronze_schema
@@ -41,13 +42,19 @@ def _row_count(store: TableStore, table: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n"))
 
 
+def _parsed_once(store: TableStore, lines: DataFrame, name: str = "staged_parsed") -> DataFrame:
+    """Parse the staged lines once into the store; every later step reads that copy."""
+    store.replace(staged_csv.parse_staged_lines(lines), name, partition_by=["table_name"])
+    return store.read(name, schema=staged_csv.PARSED_SCHEMA)
+
+
 def staged_csv_load(spark: SparkSession, lines: DataFrame, store: TableStore,
                     loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Append every staged file's accepted rows to its bronze table; record rejected lines.
 
     Every file is loaded, even one seen before. Returns per-file counts.
     """
-    parsed = staged_csv.parse_staged_lines(lines)
+    parsed = _parsed_once(store, lines)
     for table in BRONZE_TABLES:
         store.append(_stamp(staged_csv.accepted_rows(parsed, table), loaded_at), table)
     store.append(staged_csv.rejected_lines(parsed), REJECTED_TABLE)
@@ -56,7 +63,7 @@ def staged_csv_load(spark: SparkSession, lines: DataFrame, store: TableStore,
 
 def _load(spark: SparkSession, lines: DataFrame, store: TableStore, loaded_at: dt.datetime,
           replace: bool) -> DataFrame:
-    parsed = staged_csv.parse_staged_lines(lines)
+    parsed = _parsed_once(store, lines)
     before = {t: _row_count(store, t).first()["n"] for t in BRONZE_TABLES}
     loaded = {}
     for table in BRONZE_TABLES:
@@ -122,30 +129,48 @@ def bronze_current_rows(spark: SparkSession, bronze: dict[str, DataFrame],
     return _union(parts)
 
 
-def delivered_rows(lines: DataFrame, bundles: DataFrame, table: str) -> DataFrame:
-    """A delivery's rows for one table, each with a sortable version (newest is greatest).
+_VERSION = T.StructType([T.StructField("source", T.IntegerType(), False),
+                         T.StructField("at", T.TimestampType()),
+                         T.StructField("line", T.LongType()),
+                         T.StructField("name", T.StringType())])
+
+DELIVERY_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType())]
+    + [T.StructField(f"c{i}", T.StringType()) for i in range(8)]
+    + [T.StructField("_version", _VERSION, False)])
+
+
+def delivered_all(lines: DataFrame, bundles: DataFrame) -> DataFrame:
+    """A delivery's rows for all four tables in generic columns, each with a sortable version.
 
     Staged rows rank by the delivery date in their file name, then line
     number; bundle rows rank after all staged rows, by received_at, then
-    file name.
+    file name. The newest version is the greatest.
     """
-    cols = BRONZE_COLUMNS[table]
-    parsed = staged_csv.parse_staged_lines(lines)
-    staged = parsed.filter((F.col("table_name") == table) & ~F.col("rejected")).select(
-        *[F.col(f"c{i}").alias(n) for i, n in enumerate(cols)],
+    parsed = staged_csv.parse_staged_lines(lines).filter(~F.col("rejected"))
+    cols = [F.col(f"c{i}") for i in range(8)]
+    staged = parsed.select(
+        "table_name", *cols,
         F.struct(F.lit(1).alias("source"),
                  staged_csv.delivery_date(F.col("file_name")).cast("timestamp").alias("at"),
                  F.col("line_number").alias("line"), F.col("file_name").alias("name"))
         .alias("_version"))
     flat = flatten_resources(read_files(bundles))
-    from_bundles = flat.filter(F.col("table_name") == table).select(
-        *[F.col(f"c{i}").alias(n) for i, n in enumerate(cols)],
+    from_bundles = flat.select(
+        "table_name", *cols,
         F.struct(F.lit(2).alias("source"), F.col("received_at").alias("at"),
                  F.lit(None).cast("long").alias("line"), F.col("file_name").alias("name"))
         .alias("_version"))
     return staged.unionByName(from_bundles)
 
 
+def delivered_rows(delivered: DataFrame, table: str) -> DataFrame:
+    """One table's delivered rows with its text columns and the version."""
+    names = BRONZE_COLUMNS[table]
+    return delivered.filter(F.col("table_name") == table).select(
+        *[F.col(f"c{i}").alias(n) for i, n in enumerate(names)], "_version")
+
+
 def _newest(df: DataFrame, key: str) -> DataFrame:
     rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in (key, "_version")]
     w = Window.partitionBy(key).orderBy(F.col("_version").desc(), *rest)
@@ -167,7 +192,7 @@ def bronze_patient_upsert(spark: SparkSession, patients: DataFrame, lines: DataF
         F.lit(0).alias("source"), F.col(LOADED_AT).alias("at"),
         F.lit(None).cast("long").alias("line"), F.lit(None).cast("string").alias("name"))
         .alias("_version"))
-    delivered = _stamp(delivered_rows(lines, bundles, "patients"), merged_at)
+    delivered = _stamp(delivered_rows(delivered_all(lines, bundles), "patients"), merged_at)
     merged = _newest(bronze.unionByName(delivered.select(*bronze.columns)), "patient_id")
     store.replace(merged.drop("_version"), "patients")
     return store.read("patients", schema=bronze_schema("patients"))
@@ -182,11 +207,13 @@ def bronze_delivery_upsert(spark: SparkSession, bronze: dict[str, DataFrame], li
     that key, or is inserted; other bronze rows stay as they were. Returns
     inserts, updates and unchanged keys per table, and the rows after.
     """
+    store.replace(delivered_all(lines, bundles), "delivery_rows", partition_by=["table_name"])
+    delivered = store.read("delivery_rows", schema=DELIVERY_SCHEMA)
     parts = []
     for table in BRONZE_TABLES:
         key = BRONZE_KEYS[table]
         cols = BRONZE_COLUMNS[table]
-        newest = _newest(delivered_rows(lines, bundles, table), key).drop("_version")
+        newest = _newest(delivered_rows(delivered, table), key).drop("_version")
         old = bronze[table]
         current = current_rows(old, key).select(
             *[F.col(c).alias(f"_b_{c}") for c in cols])

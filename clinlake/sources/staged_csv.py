@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinlake.schemas import BRONZE_COLUMNS, DATE_COLUMNS, MAX_DATE_TEXT
 
@@ -32,6 +33,14 @@ _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+# Layout of `parse_staged_lines` output.
+PARSED_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_number", T.LongType()),
+     T.StructField("line", T.StringType()), T.StructField("table_name", T.StringType())]
+    + [T.StructField(f"c{i}", T.StringType()) for i in range(_WIDTH)]
+    + [T.StructField("rejected", T.BooleanType())])
+
+
 def file_table(file_name: Column) -> Column:
     """Bronze table of a staged file: base name before '.csv' without '_resend'."""
     base = F.regexp_extract(file_name, r"([^/]+)\.csv$", 1)
