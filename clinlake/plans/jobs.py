@@ -7,6 +7,7 @@ step leaves the previous versions readable, and later steps do not run.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ def _count_rows(store: TableStore, names: list[str], label: str) -> DataFrame:
     return out
 
 
+def _in_parallel(steps, workers: int = 4) -> None:
+    """Run independent write steps as concurrent Spark jobs; the first error is raised.
+
+    Each step is one Spark job over the same session; running them side by
+    side fills the cluster when single jobs are small.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for fut in [pool.submit(step) for step in steps]:
+            fut.result()
+
+
 def _json_counts(spark: SparkSession, store: TableStore, names: list[str],
                  label: str) -> DataFrame:
     parts = [spark.read.json(store.paths(n)).agg(F.count(F.lit(1)).cast("long")
@@ -63,25 +75,30 @@ def gold_build(spark: SparkSession, layers: ClinicalLayers, gold: TableStore,
     deduplication runs once per table rather than once per mart.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
-    for view in staging.STAGING_VIEWS:
-        gold.replace(layers.current(view), f"current_{view}")
+    _in_parallel([(lambda v=view: gold.replace(layers.current(v), f"current_{v}"))
+                  for view in staging.STAGING_VIEWS])
     patients = gold.read("current_stg_patients")
     encounters = gold.read("current_stg_encounters")
     conditions = gold.read("current_stg_conditions")
     medications = gold.read("current_stg_medications")
-    gold.replace(marts.mart_patient_summary(patients), "mart_patient_summary")
+    first_wave = {
+        "mart_patient_summary": lambda: marts.mart_patient_summary(patients),
+        "mart_condition_prevalence": lambda: marts.mart_condition_prevalence(conditions, patients),
+        "int_readmission_windows": lambda: marts.int_readmission_windows(encounters),
+        "int_medication_adherence": lambda: marts.int_medication_adherence(medications),
+        "mart_medication_cost": lambda: marts.mart_medication_cost(medications),
+        "mart_encounter_analysis": lambda: marts.mart_encounter_analysis(encounters),
+    }
+    _in_parallel([(lambda n=n, f=f: gold.replace(f(), n)) for n, f in first_wave.items()])
     summary = gold.read("mart_patient_summary")
-    gold.replace(marts.mart_encounter_stats(encounters, summary), "mart_encounter_stats")
-    gold.replace(marts.mart_condition_prevalence(conditions, patients),
-                 "mart_condition_prevalence")
-    gold.replace(marts.int_readmission_windows(encounters), "int_readmission_windows")
-    gold.replace(marts.int_medication_adherence(medications), "int_medication_adherence")
-    gold.replace(marts.mart_readmission_risk(summary, gold.read("int_readmission_windows")),
-                 "mart_readmission_risk")
-    gold.replace(marts.mart_adherence_summary(gold.read("int_medication_adherence"), summary),
-                 "mart_adherence_summary")
-    gold.replace(marts.mart_medication_cost(medications), "mart_medication_cost")
-    gold.replace(marts.mart_encounter_analysis(encounters), "mart_encounter_analysis")
+    second_wave = {
+        "mart_encounter_stats": lambda: marts.mart_encounter_stats(encounters, summary),
+        "mart_readmission_risk": lambda: marts.mart_readmission_risk(
+            summary, gold.read("int_readmission_windows")),
+        "mart_adherence_summary": lambda: marts.mart_adherence_summary(
+            gold.read("int_medication_adherence"), summary),
+    }
+    _in_parallel([(lambda n=n, f=f: gold.replace(f(), n)) for n, f in second_wave.items()])
     gold.replace(quality.stamp_report(quality.quality_report(layers.views), run_at),
                  "quality_report")
     return _count_rows(gold, GOLD_TABLES, "table_name")
