@@ -58,7 +58,7 @@ def staged_csv_load(spark: SparkSession, lines: DataFrame, store: TableStore,
     for table in BRONZE_TABLES:
         store.append(_stamp(staged_csv.accepted_rows(parsed, table), loaded_at), table)
     store.append(staged_csv.rejected_lines(parsed), REJECTED_TABLE)
-    return staged_csv.load_counts(parsed)
+    return staged_csv.load_counts(parsed, lines)
 
 
 def _load(spark: SparkSession, lines: DataFrame, store: TableStore, loaded_at: dt.datetime,

@@ -91,11 +91,23 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter("rejected").select("file_name", "line_number", "table_name", "line")
 
 
-def load_counts(parsed: DataFrame) -> DataFrame:
-    """Per staged file: its table, rows loaded and rows rejected."""
-    return parsed.groupBy("file_name", "table_name").agg(
+def load_counts(parsed: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Per staged file: its table, rows loaded and rows rejected.
+
+    With `lines`, files that hold no data line (a header only) are listed too, with zeros.
+    """
+    counts = parsed.groupBy("file_name", "table_name").agg(
         F.count_if(~F.col("rejected")).cast("long").alias("rows_loaded"),
         F.count_if("rejected").cast("long").alias("rows_rejected"))
+    if lines is None:
+        return counts
+    files = (lines.select("file_name").distinct()
+             .withColumn("table_name", file_table(F.col("file_name")))
+             .filter(F.col("table_name").isin(*BRONZE_COLUMNS)))
+    return files.join(counts, ["file_name", "table_name"], "left").select(
+        "file_name", "table_name",
+        F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
+        F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"))
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -78,7 +78,7 @@ def stream_csv_load(spark: SparkSession, lines: DataFrame, store: TableStore,
                 LOADED_AT, F.lit(at).cast("timestamp"))
             store.append(rows, table, tag=tag)
         store.append(staged_csv.rejected_lines(parsed), loads.REJECTED_TABLE, tag=tag)
-        store.append(staged_csv.load_counts(parsed), LOAD_COUNTS_TABLE, tag=tag)
+        store.append(staged_csv.load_counts(parsed, batch), LOAD_COUNTS_TABLE, tag=tag)
     return _start(lines, sink, checkpoint, available_now)
 
 

@@ -37,6 +37,7 @@ def staged(spark):
             ",".join(BRONZE_COLUMNS["encounters"]),
             "e1,p1,2023-01-01T10:00:00Z,,finished,IMP,Stay",
         ],
+        "delivery_2025-02-10/site001/conditions.csv": [",".join(BRONZE_COLUMNS["conditions"])],
     })
 
 
@@ -56,9 +57,10 @@ def test_parse_rules(staged):
 
 def test_load_counts(staged):
     counts = {r["file_name"]: (r["table_name"], r["rows_loaded"], r["rows_rejected"])
-              for r in staged_csv.load_counts(staged_csv.parse_staged_lines(staged)).collect()}
+              for r in staged_csv.load_counts(staged_csv.parse_staged_lines(staged), staged).collect()}
     assert counts == {"delivery_2025-02-03/site000/patients.csv": ("patients", 3, 1),
-                      "delivery_2025-02-10/site001/encounters_resend.csv": ("encounters", 1, 0)}
+                      "delivery_2025-02-10/site001/encounters_resend.csv": ("encounters", 1, 0),
+                      "delivery_2025-02-10/site001/conditions.csv": ("conditions", 0, 0)}
 
 
 def test_csv_field_quoting(spark):
