@@ -154,27 +154,47 @@ ALERT_COLUMNS = ["encounter_id", "patient_id", "encounter_end", "next_admission"
                  "days_to_readmission"]
 
 
+ALERT_BUCKETS = 64
+
+_OWNER_SCHEMA = T.StructType([T.StructField("encounter_id", T.StringType()),
+                             T.StructField("_bucket", T.IntegerType())])
+
+
+def _patient_bucket(patient_id) -> F.Column:
+    return F.pmod(F.xxhash64(patient_id), F.lit(ALERT_BUCKETS)).cast("int")
+
+
 def stream_readmission_alerts(spark: SparkSession, feed: DataFrame, store: TableStore,
                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Alerts for stays followed by a readmission within 30 days, kept current as rows arrive.
 
-    The feed is kept in the store, bucketed by patient. Each batch
-    recomputes the windows of the patients it touches only, then records
-    their new alert set and the alerts raised or withdrawn against the
-    previous set.
+    The feed is kept in the store, sorted by a hash bucket of the patient,
+    with a narrow index of the bucket each encounter id was seen in. Each batch reads only the buckets of the patients it touches
+    (including patients an earlier version of a batch encounter belonged
+    to), recomputes those patients' windows, and records their new alert
+    set and the alerts raised or withdrawn against the previous one.
     """
     def sink(batch: DataFrame, epoch: int) -> None:
         tag = _epoch_tag(epoch)
-        rows = batch.withColumn("_bucket", F.pmod(F.xxhash64("patient_id"), F.lit(64)))
-        store.append(rows, "encounter_feed", tag=tag)
-        feed_all = store.read("encounter_feed").drop("_bucket")
+        rows = batch.withColumn("_bucket", _patient_bucket(F.col("patient_id")))
+        owners = store.read("encounter_owners", schema=_OWNER_SCHEMA)
+        earlier_buckets = owners.join(batch.select("encounter_id"), "encounter_id",
+                                      "left_semi").select("_bucket")
+        buckets = sorted(r["_bucket"] for r in rows.select("_bucket").unionByName(
+            earlier_buckets).distinct().collect())
+        # Sorted by bucket, so the bucket filter below skips row groups by their statistics.
+        store.append(rows.sortWithinPartitions("_bucket"), "encounter_feed", tag=tag)
+        store.append(rows.select("encounter_id", "_bucket").filter(
+            F.col("encounter_id").isNotNull()).distinct(), "encounter_owners", tag=tag)
+        feed_part = (store.read("encounter_feed").filter(F.col("_bucket").isin(buckets))
+                     .drop("_bucket"))
         # Patients of the batch rows and of earlier versions of the same
         # encounters: a corrected row can move a stay between patients.
-        earlier = feed_all.join(batch.select("encounter_id"), "encounter_id", "left_semi")
+        earlier = feed_part.join(batch.select("encounter_id"), "encounter_id", "left_semi")
         touched = (batch.select("patient_id").unionByName(earlier.select("patient_id"))
                    .filter(F.col("patient_id").isNotNull()).distinct())
-        their_ids = feed_all.join(touched, "patient_id", "left_semi").select("encounter_id")
-        mine = feed_all.join(their_ids.distinct(), "encounter_id", "left_semi")
+        their_ids = feed_part.join(touched, "patient_id", "left_semi").select("encounter_id")
+        mine = feed_part.join(their_ids.distinct(), "encounter_id", "left_semi")
         current = staging.stg_encounters(current_rows(mine, "encounter_id")).join(
             touched, "patient_id", "left_semi")
         windows = marts.int_readmission_windows(current)
