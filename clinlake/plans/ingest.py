@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from clinlake.functions import utc_date
 from clinlake.schemas import BRONZE_TABLES, LOADED_AT, bronze_schema
+from clinlake.session import run_concurrently
 from clinlake.sources.bundles import classify_bundles, read_files
 from clinlake.sources.fhir import (
     FLAT_SCHEMA,
@@ -102,19 +103,15 @@ def write_batch(store: TableStore, files: DataFrame, loaded_at: dt.datetime,
     flat_name = _FLAT_TABLE if tag is None else f"{_FLAT_TABLE}_{tag}"
     store.replace(flatten_resources(read), flat_name, partition_by=["table_name"])
     flat = store.read(flat_name, schema=FLAT_SCHEMA)
-    for table in BRONZE_TABLES:
-        rows = _stamp(table_rows(flat, table), loaded_at)
-        if tag is None:
-            store.replace(rows, table)
-        else:
-            store.append(rows, table, tag=tag)
     quarantined = classified.filter(F.col("outcome") == "quarantined").select(
         "file_name", "received_at", "content",
         F.length("content").cast("long").alias("text_length"))
-    if tag is None:
-        store.replace(quarantined, QUARANTINE_TABLE)
-    else:
-        store.append(quarantined, QUARANTINE_TABLE, tag=tag)
+    outputs = {t: _stamp(table_rows(flat, t), loaded_at) for t in BRONZE_TABLES}
+    outputs[QUARANTINE_TABLE] = quarantined
+
+    def publish(name: str, df: DataFrame):
+        return lambda: store.replace(df, name) if tag is None else store.append(df, name, tag=tag)
+    run_concurrently([publish(n, df) for n, df in outputs.items()])
     return {"files_read": read.count()}
 
 

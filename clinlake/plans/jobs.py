@@ -7,7 +7,6 @@ step leaves the previous versions readable, and later steps do not run.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from clinlake.plans import endpoints, ingest, marts, quality, reports, staging
 from clinlake.plans.layers import ClinicalLayers
 from clinlake.schemas import BRONZE_TABLES, bronze_schema
+from clinlake.session import run_concurrently
 from clinlake.storage import TableStore
 
 GOLD_TABLES = ["mart_patient_summary", "mart_encounter_stats", "mart_condition_prevalence",
@@ -39,17 +39,6 @@ def _count_rows(store: TableStore, names: list[str], label: str) -> DataFrame:
     return out
 
 
-def _in_parallel(steps, workers: int = 4) -> None:
-    """Run independent write steps as concurrent Spark jobs; the first error is raised.
-
-    Each step is one Spark job over the same session; running them side by
-    side fills the cluster when single jobs are small.
-    """
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        for fut in [pool.submit(step) for step in steps]:
-            fut.result()
-
-
 def _json_counts(spark: SparkSession, store: TableStore, names: list[str],
                  label: str) -> DataFrame:
     parts = [spark.read.json(store.paths(n)).agg(F.count(F.lit(1)).cast("long")
@@ -75,7 +64,7 @@ def gold_build(spark: SparkSession, layers: ClinicalLayers, gold: TableStore,
     deduplication runs once per table rather than once per mart.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
-    _in_parallel([(lambda v=view: gold.replace(layers.current(v), f"current_{v}"))
+    run_concurrently([(lambda v=view: gold.replace(layers.current(v), f"current_{v}"))
                   for view in staging.STAGING_VIEWS])
     patients = gold.read("current_stg_patients")
     encounters = gold.read("current_stg_encounters")
@@ -89,7 +78,7 @@ def gold_build(spark: SparkSession, layers: ClinicalLayers, gold: TableStore,
         "mart_medication_cost": lambda: marts.mart_medication_cost(medications),
         "mart_encounter_analysis": lambda: marts.mart_encounter_analysis(encounters),
     }
-    _in_parallel([(lambda n=n, f=f: gold.replace(f(), n)) for n, f in first_wave.items()])
+    run_concurrently([(lambda n=n, f=f: gold.replace(f(), n)) for n, f in first_wave.items()])
     summary = gold.read("mart_patient_summary")
     second_wave = {
         "mart_encounter_stats": lambda: marts.mart_encounter_stats(encounters, summary),
@@ -98,7 +87,7 @@ def gold_build(spark: SparkSession, layers: ClinicalLayers, gold: TableStore,
         "mart_adherence_summary": lambda: marts.mart_adherence_summary(
             gold.read("int_medication_adherence"), summary),
     }
-    _in_parallel([(lambda n=n, f=f: gold.replace(f(), n)) for n, f in second_wave.items()])
+    run_concurrently([(lambda n=n, f=f: gold.replace(f(), n)) for n, f in second_wave.items()])
     gold.replace(quality.stamp_report(quality.quality_report(layers.views), run_at),
                  "quality_report")
     return _count_rows(gold, GOLD_TABLES, "table_name")

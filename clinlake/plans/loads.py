@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from clinlake.operators.current import current_rows, key_versions
 from clinlake.schemas import BRONZE_COLUMNS, BRONZE_KEYS, BRONZE_TABLES, LOADED_AT, bronze_schema
+from clinlake.session import run_concurrently
 from clinlake.sources import staged_csv
 from clinlake.sources.bundles import read_files
 from clinlake.sources.fhir import flatten_resources, table_rows
@@ -55,9 +56,10 @@ def staged_csv_load(spark: SparkSession, lines: DataFrame, store: TableStore,
     Every file is loaded, even one seen before. Returns per-file counts.
     """
     parsed = _parsed_once(store, lines)
-    for table in BRONZE_TABLES:
-        store.append(_stamp(staged_csv.accepted_rows(parsed, table), loaded_at), table)
-    store.append(staged_csv.rejected_lines(parsed), REJECTED_TABLE)
+    steps = [(lambda t=t: store.append(
+        _stamp(staged_csv.accepted_rows(parsed, t), loaded_at), t)) for t in BRONZE_TABLES]
+    steps.append(lambda: store.append(staged_csv.rejected_lines(parsed), REJECTED_TABLE))
+    run_concurrently(steps)
     return staged_csv.load_counts(parsed, lines)
 
 
@@ -66,13 +68,12 @@ def _load(spark: SparkSession, lines: DataFrame, store: TableStore, loaded_at: d
     parsed = _parsed_once(store, lines)
     before = {t: _row_count(store, t).first()["n"] for t in BRONZE_TABLES}
     loaded = {}
-    for table in BRONZE_TABLES:
+
+    def load(table: str):
         rows = _stamp(staged_csv.accepted_rows(parsed, table), loaded_at)
-        if replace:
-            store.replace(rows, table)
-        else:
-            store.append(rows, table)
-    store.append(staged_csv.rejected_lines(parsed), REJECTED_TABLE)
+        return lambda: store.replace(rows, table) if replace else store.append(rows, table)
+    run_concurrently([load(t) for t in BRONZE_TABLES]
+                     + [lambda: store.append(staged_csv.rejected_lines(parsed), REJECTED_TABLE)])
     counts = {r["table_name"]: r["n"] for r in parsed.filter(~F.col("rejected"))
               .groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     for table in BRONZE_TABLES:
@@ -209,8 +210,7 @@ def bronze_delivery_upsert(spark: SparkSession, bronze: dict[str, DataFrame], li
     """
     store.replace(delivered_all(lines, bundles), "delivery_rows", partition_by=["table_name"])
     delivered = store.read("delivery_rows", schema=DELIVERY_SCHEMA)
-    parts = []
-    for table in BRONZE_TABLES:
+    def merge(table: str):
         key = BRONZE_KEYS[table]
         cols = BRONZE_COLUMNS[table]
         newest = _newest(delivered_rows(delivered, table), key).drop("_version")
@@ -233,10 +233,11 @@ def bronze_delivery_upsert(spark: SparkSession, bronze: dict[str, DataFrame], li
         merged = (kept.unionByName(keyless).select(*cols, LOADED_AT)
                   .unionByName(_stamp(newest, merged_at)))
         store.replace(merged, table)
-        parts.append(_row_count(store, table).select(
+        return _row_count(store, table).select(
             F.lit(table).alias("table_name"),
             F.lit(stats_row["inserted"]).cast("long").alias("inserted"),
             F.lit(stats_row["updated"]).cast("long").alias("updated"),
             F.lit(stats_row["unchanged"]).cast("long").alias("unchanged"),
-            F.col("n").alias("rows_after")))
+            F.col("n").alias("rows_after"))
+    parts = run_concurrently([(lambda t=t: merge(t)) for t in BRONZE_TABLES])
     return _union(parts)

@@ -84,3 +84,15 @@ def cut_lineage(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(steps, workers: int = 4) -> list:
+    """Run independent steps (each submitting Spark jobs) side by side; results in order.
+
+    The first error is raised. Small jobs then share the cluster instead of
+    queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
