@@ -54,12 +54,22 @@ def readmission_features(links: DataFrame, summary: DataFrame, conditions: DataF
     s = s.withColumn("length_of_stay_days", F.coalesce(
         F.datediff(F.to_date("encounter_end"), F.to_date("encounter_start")), F.lit(-1))
         .cast("double"))
+    # Diagnoses first made before each stay: one time-ordered stream of
+    # first-onset events and stays per patient, and a running count of the
+    # onsets; no stay is ever paired with a patient's diagnoses.
     first_dx = (conditions.filter(F.col("patient_id").isNotNull()
-                                  & F.col("onset_date").isNotNull())
+                                  & F.col("onset_date").isNotNull()
+                                  & F.col("condition_code").isNotNull())
                 .groupBy("patient_id", "condition_code").agg(F.min("onset_date").alias("t")))
-    dx = (s.select("encounter_id", "patient_id", "encounter_start")
-          .join(first_dx, "patient_id").filter(F.col("t") < F.col("encounter_start"))
-          .groupBy("encounter_id").agg(F.count(F.lit(1)).cast("double").alias("prior_diagnoses")))
+    stream = (first_dx.select("patient_id", F.col("t"), F.lit(1).alias("_kind"),
+                              F.lit(None).cast("string").alias("encounter_id"))
+              .unionByName(s.select("patient_id", F.col("encounter_start").alias("t"),
+                                    F.lit(0).alias("_kind"), "encounter_id")))
+    # At equal times a stay sorts before the onset: only earlier onsets count.
+    counted = running_sum_in_group(stream, "patient_id", ["t", "_kind", "encounter_id"],
+                                   F.to_date("t"), F.col("_kind"), "_onsets")
+    dx = counted.filter(F.col("_kind") == 0).select(
+        "encounter_id", F.col("_onsets").cast("double").alias("prior_diagnoses"))
     rx = (medications.filter(F.col("patient_id").isNotNull()
                              & F.col("medication_code").isNotNull())
           .groupBy("patient_id").agg(

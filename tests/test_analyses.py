@@ -146,3 +146,18 @@ def test_risk_models_score_everything_and_beat_chance(spark, data_root):
     assert adh.count() == big.medication_adherence.join(
         big.patient_summary, "patient_id", "left_semi").count()
     assert models.held_out_auc(adh) > 0.6
+
+
+def test_prior_diagnoses_counts_only_earlier_onsets(layers):
+    f = {r["encounter_id"]: r["prior_diagnoses"] for r in models.readmission_features(
+        layers.readmission_links, layers.patient_summary, layers.conditions,
+        layers.medications).collect()}
+    firsts = defaultdict(dict)
+    for r in layers.conditions.filter("patient_id is not null and onset_date is not null "
+                                      "and condition_code is not null").collect():
+        cur = firsts[r["patient_id"]].get(r["condition_code"])
+        if cur is None or r["onset_date"] < cur:
+            firsts[r["patient_id"]][r["condition_code"]] = r["onset_date"]
+    for s in layers.readmission_links.collect():
+        want = sum(1 for t in firsts[s["patient_id"]].values() if t < s["encounter_start"])
+        assert f[s["encounter_id"]] == want
