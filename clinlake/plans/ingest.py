@@ -10,7 +10,9 @@ to be parsed again.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ QUARANTINE_TABLE = "quarantine_bundles"
 INGEST_LOG_TABLE = "bundle_ingest_log"
 _FLAT_TABLE = "bundle_rows"
 
+_PENDING_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
+                               T.StructField("received_at", T.TimestampType()),
+                               T.StructField("content", T.StringType()),
+                               T.StructField("_day", T.DateType())])
+
 LOG_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                            T.StructField("outcome", T.StringType()),
                            T.StructField("batch", T.StringType())])
@@ -91,28 +98,43 @@ def _stamp(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
 
 
 def write_batch(store: TableStore, files: DataFrame, loaded_at: dt.datetime,
-                tag: str | None = None) -> dict[str, int]:
+                tag: str | None = None, log_table: str | None = None) -> dict[str, int]:
     """Parse one set of files and publish its bronze rows and quarantined files.
 
     With `tag=None` the four bronze tables are replaced; with a tag the rows
-    are appended as parts under that tag (a retry rewrites the same parts).
-    Returns the number of valid files.
+    are appended as parts under that tag (a retry rewrites the same parts),
+    and with `log_table` each file's outcome is appended last, as the
+    batch's commit record. The classification is persisted for the batch
+    (spilling to disk, recomputed if an executor is lost), so each file is
+    parsed once. Returns the number of valid files.
     """
-    classified = classify_bundles(files)
-    read = classified.filter(F.col("outcome") == "read")
-    flat_name = _FLAT_TABLE if tag is None else f"{_FLAT_TABLE}_{tag}"
-    store.replace(flatten_resources(read), flat_name, partition_by=["table_name"])
-    flat = store.read(flat_name, schema=FLAT_SCHEMA)
-    quarantined = classified.filter(F.col("outcome") == "quarantined").select(
-        "file_name", "received_at", "content",
-        F.length("content").cast("long").alias("text_length"))
-    outputs = {t: _stamp(table_rows(flat, t), loaded_at) for t in BRONZE_TABLES}
-    outputs[QUARANTINE_TABLE] = quarantined
-
-    def publish(name: str, df: DataFrame):
-        return lambda: store.replace(df, name) if tag is None else store.append(df, name, tag=tag)
-    run_concurrently([publish(n, df) for n, df in outputs.items()])
-    return {"files_read": read.count()}
+    outcome = F.col("outcome")
+    classified = classify_bundles(files).select(
+        "file_name", "received_at", "outcome", "entries",
+        F.when(outcome == "quarantined", F.col("content")).alias("content")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        read = classified.filter(outcome == "read")
+        flat_name = _FLAT_TABLE if tag is None else f"{_FLAT_TABLE}_{tag}"
+        store.replace(flatten_resources(read), flat_name, partition_by=["table_name"])
+        flat = store.read(flat_name, schema=FLAT_SCHEMA)
+        quarantined = classified.filter(outcome == "quarantined").select(
+            "file_name", "received_at", "content",
+            F.length("content").cast("long").alias("text_length"))
+        outputs = {t: _stamp(table_rows(flat, t), loaded_at) for t in BRONZE_TABLES}
+        outputs[QUARANTINE_TABLE] = quarantined
+
+        def publish(name: str, df: DataFrame):
+            return lambda: (store.replace(df, name) if tag is None
+                            else store.append(df, name, tag=tag))
+        run_concurrently([publish(n, df) for n, df in outputs.items()])
+        n_read = read.count()
+        if log_table is not None:
+            store.append(classified.select("file_name", "outcome", F.lit(tag).alias("batch")),
+                         log_table, tag=tag)
+    finally:
+        classified.unpersist()
+    return {"files_read": n_read}
 
 
 def ingest_report(spark: SparkSession, store: TableStore, files_read: int) -> DataFrame:
@@ -150,8 +172,13 @@ def bundle_ingest_resume(spark: SparkSession, files: DataFrame, store: TableStor
     `stop_after_batches` ends the run early, as an interruption would.
     """
     log = store.read(INGEST_LOG_TABLE, schema=LOG_SCHEMA)
-    pending = files.join(log.select("file_name"), "file_name", "left_anti").withColumn(
-        "_day", utc_date("received_at"))
+    # The pending files are written once per run, by delivery day, so each
+    # batch reads only its own day.
+    pending_name = f"pending_{uuid.uuid4().hex[:12]}"
+    store.replace(files.join(log.select("file_name"), "file_name", "left_anti")
+                  .withColumn("_day", utc_date("received_at")), pending_name,
+                  partition_by=["_day"])
+    pending = store.read(pending_name, schema=_PENDING_SCHEMA)
     batches = (pending.groupBy("_day").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h"))
@@ -162,10 +189,7 @@ def bundle_ingest_resume(spark: SparkSession, files: DataFrame, store: TableStor
             break
         tag = f"d{b['_day'].isoformat()}-n{b['n']}-h{abs(int(b['h']))}"
         batch_files = pending.filter(F.col("_day") == F.lit(b["_day"])).drop("_day")
-        write_batch(store, batch_files, loaded_at, tag=tag)
-        entries = classify_bundles(batch_files).select(
-            "file_name", "outcome", F.lit(tag).alias("batch"))
-        store.append(entries, INGEST_LOG_TABLE, tag=tag)
+        write_batch(store, batch_files, loaded_at, tag=tag, log_table=INGEST_LOG_TABLE)
         done += 1
     log = store.read(INGEST_LOG_TABLE, schema=LOG_SCHEMA)
     files_read = log.filter(F.col("outcome") == "read").count()

@@ -49,10 +49,8 @@ def stream_bundle_ingest(spark: SparkSession, files: DataFrame, store: TableStor
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Ingest bundle files as they arrive; each batch's rows carry its commit time."""
     def sink(batch: DataFrame, epoch: int) -> None:
-        tag = _epoch_tag(epoch)
-        ingest.write_batch(store, batch, dt.datetime.now(dt.timezone.utc), tag=tag)
-        store.append(ingest.classify_bundles(batch).select(
-            "file_name", "outcome", F.lit(tag).alias("batch")), ingest.INGEST_LOG_TABLE, tag=tag)
+        ingest.write_batch(store, batch, dt.datetime.now(dt.timezone.utc), tag=_epoch_tag(epoch),
+                           log_table=ingest.INGEST_LOG_TABLE)
     return _start(files, sink, checkpoint, available_now)
 
 
