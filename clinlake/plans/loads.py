@@ -2,7 +2,7 @@
 
 Loads append or replace bronze tables in a `TableStore`; merges rewrite
 them from the newest version of each key. All row-level work runs on the
-executors; the driver only lists segments and loops over the four tables.
+executors; Spark's driver only lists segments and loops over the four tables.
 """
 
 from __future__ import annotations

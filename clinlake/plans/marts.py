@@ -15,8 +15,8 @@ from clinlake.functions import age_group, gender_display, half_up_mean, half_up_
 from clinlake.operators.sequence import next_in_group
 from clinlake.schemas import LOADED_AT
 
-# Encounter class values counted by the per-patient statistics, as the
-# reference models compare them: lower-case words only.
+# Encounter class values counted by the per-patient statistics: the
+# lower-case words only, so codes such as 'AMB' count in none.
 WORD_CLASSES = {
     "ambulatory": ["ambulatory"],
     "emergency": ["emergency"],

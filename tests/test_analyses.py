@@ -1,4 +1,4 @@
-"""Analyses with no reference SQL, checked against brute-force versions and laws."""
+"""Analyses with no result SQL, checked against brute-force versions and laws."""
 
 from __future__ import annotations
 

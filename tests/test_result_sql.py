@@ -1,22 +1,22 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query that has result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from clinlake import queries
-from clinlake.plans.reference_sql import reference_sql, reference_sql_all
+from clinlake.plans.result_sql import result_sql, result_sql_all
 from tests.compare import assert_same_bag, duckdb_rows
 
-NAMES = sorted(reference_sql_all())
+NAMES = sorted(result_sql_all())
 
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_result_sql(spark, data_root, folder, name):
     sf001 = f"{data_root}/{folder}"
     df = getattr(queries, name)(spark, sf001)
-    cols, expected = duckdb_rows(sf001, reference_sql(name))
+    cols, expected = duckdb_rows(sf001, result_sql(name))
     assert [c.lower() for c in cols] == df.columns
     actual = [tuple(r) for r in df.collect()]
     assert_same_bag(actual, expected, name)
