@@ -67,6 +67,15 @@ def bundle_quarantine(files: DataFrame) -> DataFrame:
                     F.length("content").cast("long").alias("text_length")))
 
 
+def write_quarantine(files: DataFrame, store: TableStore) -> DataFrame:
+    """Write the quarantined files with their text to their own table; return the report."""
+    q = (classify_bundles(files).filter(F.col("outcome") == "quarantined")
+         .select("file_name", "received_at", "content",
+                 F.length("content").cast("long").alias("text_length")))
+    store.replace(q, QUARANTINE_TABLE)
+    return store.read(QUARANTINE_TABLE).select("file_name", "received_at", "text_length")
+
+
 def bundle_resources(files: DataFrame) -> DataFrame:
     """Kind and id of every resource object held by an entry of a read file."""
     rows = entry_rows(read_files(files))

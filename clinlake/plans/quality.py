@@ -94,6 +94,14 @@ def stamp_report(report: DataFrame, run_at: dt.datetime) -> DataFrame:
     return report.withColumn("run_at", F.lit(run_at).cast("timestamp"))
 
 
+def store_report(views: dict[str, DataFrame], store, run_at: dt.datetime | None = None,
+                 name: str = "quality_report") -> DataFrame:
+    """Run the checks, store the report with its run time, and return its rows."""
+    run_at = run_at or dt.datetime.now(dt.timezone.utc)
+    store.replace(stamp_report(quality_report(views), run_at), name)
+    return store.read(name).drop("run_at")
+
+
 def _check(failures: DataFrame, view: str, column: str, check: str, severity: str) -> DataFrame:
     f = F.col("failures").cast("long")
     return failures.select(

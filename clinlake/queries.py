@@ -191,7 +191,9 @@ def check_medication_code_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_report(_layers(spark, data_dir).views)
+    """The eleven checks; the report is also stored with its run time under the work root."""
+    store = TableStore(spark, new_run_dir(spark, "quality-report"))
+    return quality.store_report(_layers(spark, data_dir).views, store)
 
 
 # FHIR bundle files
@@ -209,7 +211,9 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bundle_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.bundle_quarantine(_bundles(spark, data_dir))
+    """Unparseable bundle files; their text is written to a quarantine table under the work root."""
+    store = TableStore(spark, new_run_dir(spark, "bundle-quarantine"))
+    return ingest.write_quarantine(_bundles(spark, data_dir), store)
 
 
 def bundle_resources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,3 +181,11 @@ def test_resent_files_are_paired(files):
                  for r in ingest.resent_bundle_files(files).collect())
     assert got == [("two_patients.json", 2, "two_patients.json"),
                    ("two_patients_resend.json", 2, "two_patients.json")]
+
+
+def test_quarantine_is_written_with_text(spark, files, tmp_path):
+    store = TableStore(spark, str(tmp_path / "q"))
+    report = ingest.write_quarantine(files, store).collect()
+    assert [(r["file_name"], r["text_length"]) for r in report] == [("truncated.json", 40)]
+    stored = store.read(ingest.QUARANTINE_TABLE).first()
+    assert stored["content"].startswith('{"resourceType": "Bundle"')

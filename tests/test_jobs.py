@@ -72,3 +72,15 @@ def test_full_refresh(spark, sf001, tmp_path):
     assert len([k for k in out if k[0] == "gold"]) == 9
     assert len([k for k in out if k[0] == "endpoint"]) == 8
     assert len([k for k in out if k[0] == "dashboard"]) == 10
+
+
+def test_quality_report_is_stored_with_run_time(spark, sf001, tmp_path):
+    import datetime as dt
+    from clinlake.plans import quality
+    layers = ClinicalLayers.from_folder(spark, sf001)
+    store = TableStore(spark, str(tmp_path / "qr"))
+    at = dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc)
+    rows = quality.store_report(layers.views, store, at)
+    assert rows.count() == 11
+    assert {r["run_at"] for r in store.read("quality_report").collect()} == {
+        at.replace(tzinfo=None)}
