@@ -35,3 +35,30 @@ def test_independent_of_zone_and_partitioning(spark, odd_dir, baseline, zone, pa
     finally:
         spark.conf.set("spark.sql.session.timeZone", old_zone)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+
+
+_field = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list('ab ,"xé')), min_size=0, max_size=8),
+    st.sampled_from(["NULL", "null", "Null", "02134", " lead", "trail "]))
+
+
+@settings(max_examples=5, deadline=None)
+@given(rows=st.lists(st.tuples(*[_field] * 8), min_size=1, max_size=25))
+def test_csv_encoding_round_trips(spark, rows):
+    from pyspark.sql import functions as F
+
+    from clinlake.schemas import BRONZE_COLUMNS, text_schema
+    from clinlake.sources import staged_csv
+    rows = [("k",) + r[1:] for r in rows]
+    df = spark.createDataFrame(rows, text_schema("patients"))
+    cols = BRONZE_COLUMNS["patients"]
+    lines = staged_csv.csv_lines(df, cols).filter("_ord = 1").select(
+        F.lit("patients.csv").alias("file_name"), F.lit(2).cast("long").alias("line_number"),
+        F.col("value").alias("line"))
+    back = staged_csv.accepted_rows(staged_csv.parse_staged_lines(lines), "patients")
+
+    def loaded(v):
+        return None if v in ("", "NULL", "null") else v
+    want = sorted((tuple(loaded(v) for v in r) for r in rows), key=repr)
+    assert sorted((tuple(r) for r in back.collect()), key=repr) == want
