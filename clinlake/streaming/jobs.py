@@ -97,7 +97,11 @@ def _first_arrivals(batch: DataFrame, key: str, store: TableStore, seen_table: s
     earliest = current_rows(batch.withColumn("_neg", -F.unix_micros(F.col(LOADED_AT))),
                             key, version="_neg").drop("_neg")
     seen = store.read(seen_table, schema=SEEN_SCHEMA).filter(F.col("epoch") != epoch)
-    return earliest.join(seen.select(F.col("id").alias(key)), key, "left_anti")
+    # The batch's ids are the small side: the seen table is filtered against
+    # them (broadcast when their size allows) instead of being shuffled whole.
+    batch_ids = earliest.select(F.col(key).alias("id")).distinct()
+    already = seen.select("id").join(batch_ids, "id", "left_semi").distinct()
+    return earliest.join(already.withColumnRenamed("id", key), key, "left_anti")
 
 
 def stream_medication_dedup(spark: SparkSession, feed: DataFrame, store: TableStore,
