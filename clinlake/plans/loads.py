@@ -18,7 +18,7 @@ from clinlake.schemas import BRONZE_COLUMNS, BRONZE_KEYS, BRONZE_TABLES, LOADED_
 from clinlake.session import run_concurrently
 from clinlake.sources import staged_csv
 from clinlake.sources.bundles import read_files
-from clinlake.sources.fhir import flatten_resources, table_rows
+from clinlake.sources.fhir import flatten_resources
 from clinlake.storage import TableStore
 
 DEFAULT_LOAD_TIME = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
