@@ -41,7 +41,8 @@ def _count_rows(store: TableStore, names: list[str], label: str) -> DataFrame:
 
 def _json_counts(spark: SparkSession, store: TableStore, names: list[str],
                  label: str) -> DataFrame:
-    parts = [spark.read.json(store.paths(n)).agg(F.count(F.lit(1)).cast("long")
+    # One JSON object per line: counting lines needs no JSON parsing.
+    parts = [spark.read.text(store.paths(n)).agg(F.count(F.lit(1)).cast("long")
                                                  .alias("row_count"))
              .select(F.lit(n).alias(label), "row_count") for n in names]
     out = parts[0]
