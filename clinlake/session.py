@@ -11,11 +11,13 @@ WORK_DIR_CONF = "clinlake.work.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "clinlake",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  max_partition_bytes: int | None = None) -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
     On a cluster leave `master` unset so spark-submit decides; size
-    `shuffle_partitions` to the data (about 128-256 MB of shuffle per task).
+    `shuffle_partitions` to the data (about 128-256 MB of shuffle per task)
+    and `max_partition_bytes` to the scan split wanted.
     """
     b = (SparkSession.builder.appName(app_name)
          .config("spark.ui.enabled", "false")
@@ -26,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "clinlake",
         b = b.master(master)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        b = b.config("spark.sql.files.maxPartitionBytes", str(max_partition_bytes))
     return b.getOrCreate()
 
 
