@@ -363,3 +363,35 @@ def approx_monthly_active_patients(encounters: DataFrame, rsd: float = 0.01) ->
     return e.groupBy(F.trunc(F.to_date("encounter_start"), "month").alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("encounters"),
         F.approx_count_distinct("patient_id", rsd).cast("double").alias("est_patients"))
+
+
+# Upper bounds (inclusive, in days) of the discharge-to-next-admission buckets.
+INTERVAL_BUCKETS = [(7, "0-7"), (14, "8-14"), (30, "15-30"), (60, "31-60"), (90, "61-90")]
+
+
+def readmission_interval_histogram(windows: DataFrame) -> DataFrame:
+    """Stays per bucket of calendar days from discharge to the patient's next admission.
+
+    Only stays with a discharge and a later stay at or after it count; the
+    share of each bucket and the running share up to it show where a
+    readmission window would cut.
+    """
+    w = windows.filter(F.col("days_to_readmission").isNotNull()
+                       & (F.col("next_admission") >= F.col("encounter_end")))
+    d = F.col("days_to_readmission")
+    label = None
+    order = None
+    for i, (hi, name) in enumerate(INTERVAL_BUCKETS):
+        label = F.when(d <= hi, name) if label is None else label.when(d <= hi, name)
+        order = F.when(d <= hi, i) if order is None else order.when(d <= hi, i)
+    label = label.otherwise("91+")
+    order = order.otherwise(len(INTERVAL_BUCKETS))
+    agg = w.groupBy(order.alias("bucket_order"), label.alias("days_bucket")).agg(
+        F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy())
+    running = F.sum("n").over(Window.orderBy("bucket_order").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    return agg.select(F.col("bucket_order").cast("long").alias("bucket_order"), "days_bucket",
+                      F.col("n").cast("long").alias("stays"),
+                      half_up_pct("n", total).alias("stay_pct"),
+                      half_up_pct(running, total).alias("cumulative_pct"))

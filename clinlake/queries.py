@@ -448,3 +448,7 @@ def condition_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_bundle_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.resent_bundle_files(_bundles(spark, data_dir))
+
+
+def readmission_interval_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.readmission_interval_histogram(_layers(spark, data_dir).readmission_windows)
