@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 from clinlake import queries
 from clinlake.plans import ingest
@@ -48,3 +49,16 @@ def test_filters_reach_the_scan(spark, sf001):
     df = queries.top_conditions(spark, sf001)
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(condition_id)]" in plan
+
+
+def test_next_admission_splits_patients_by_day(spark, sf001):
+    from clinlake.plans.layers import ClinicalLayers
+    links = ClinicalLayers.from_folder(spark, sf001).readmission_links
+    plan = links._jdf.queryExecution().sparkPlan().toString()
+    # The lead() window is partitioned by patient and day bucket, not by patient alone.
+    assert re.search(r"Window \[lead\(.*\], \[patient_id#\d+, _bucket#\d+\]", plan)
+
+
+def test_dedup_limits_rows_before_the_shuffle(spark, sf001):
+    plan = queries.mart_medication_cost(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
