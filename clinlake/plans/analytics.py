@@ -395,3 +395,25 @@ def readmission_interval_histogram(windows: DataFrame) -> DataFrame:
                       F.col("n").cast("long").alias("stays"),
                       half_up_pct("n", total).alias("stay_pct"),
                       half_up_pct(running, total).alias("cumulative_pct"))
+
+
+LONG_STAY_DAYS = 7
+
+
+def length_of_stay_by_class(encounters: DataFrame) -> DataFrame:
+    """Per raw class (NULL one class) and wall-clock year of start: length-of-stay figures.
+
+    Visits with both times and a non-negative duration count: their number,
+    the mean and longest duration in minutes, and how many lasted more than
+    a week. All are plain aggregates, so a class of any size is one
+    partial-aggregation group.
+    """
+    e = encounters.filter(F.col("duration_minutes") >= 0)
+    agg = e.groupBy("encounter_class", F.year("encounter_start").cast("long").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("duration_minutes").alias("s"),
+        F.max("duration_minutes").alias("m"),
+        F.count_if(F.col("duration_minutes") > LONG_STAY_DAYS * 1440).alias("long"))
+    return agg.select("encounter_class", "year", F.col("n").cast("long").alias("visits"),
+                      half_up_mean("s", "n").alias("avg_duration_minutes"),
+                      F.col("m").cast("long").alias("max_duration_minutes"),
+                      F.col("long").cast("long").alias("week_plus_visits"))

@@ -452,3 +452,7 @@ def resent_bundle_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_interval_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.readmission_interval_histogram(_layers(spark, data_dir).readmission_windows)
+
+
+def length_of_stay_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.length_of_stay_by_class(_layers(spark, data_dir).encounters)
