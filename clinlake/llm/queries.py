@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import decontaminate, language, packing, quality
+from clinlake.llm import decontaminate, language, packing, quality, run_index, suffix_trees
 
 QUALITY_CUT = 0.3
 
@@ -50,3 +50,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = quality.fit(docs, table(spark, data_dir, "labels").filter(~held_out(5, 0)))
     return docs.select("doc_id", held_out(5, 0).alias("held_out"), quality.quality_of(F.col("text"), weights).alias("score")) \
         .withColumn("predicted", (F.col("score") >= QUALITY_CUT).cast("int"))
+
+
+def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its 200-byte strings that stand anywhere else."""
+    kept = run_index.without_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its 35-word sequences that stand anywhere else."""
+    kept = suffix_trees.without_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
