@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import decontaminate, language, packing, quality, run_index, suffix_trees
+from clinlake.llm import (
+    decontaminate, language, near_duplicates, packing, personal_data, quality, run_index, suffix_trees, vector_search)
 
 QUALITY_CUT = 0.3
 
@@ -62,3 +63,23 @@ def without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without its 35-word sequences that stand anywhere else."""
     kept = suffix_trees.without_repeats(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by four-word shingles, and whether it is the one to keep."""
+    found = near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"), shingle=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector id."""
+    return vector_search.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, by kind and place."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal_data.personal_data_of(F.col("text"), personal_data.fit_field(docs)).alias("p"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+    count = lambda kind: F.size(F.filter("p.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.col("p.base")).cast("binary"), 256).alias("base_sha256"), listed(F.col("p.spans")).alias("spans"))
