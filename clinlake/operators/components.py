@@ -1,12 +1,12 @@
-"""Connected components of a bipartite graph of nodes and shared keys.
-
-Nodes that share a key are connected. Each node starts labelled with
-itself; every round, each key takes the least label of its nodes and each
-node the least label of its keys. Both steps are grouped aggregations with
-map-side partial minimums, so a key shared by a huge number of nodes costs
-no more than any other group. No pairs of nodes are ever formed. The
-labels are checkpointed every few rounds in the session's checkpoint
-folder, which keeps the plan short and survives executor loss.
+"""Connected components by alternating star contraction.
+
+A step links every neighbour of a node to the least node around it, first the
+greater neighbours, then the lesser ones. Paths shrink by a constant factor
+each time, so a chain of thousands of nodes takes a few rounds, and the loop
+runs until nothing changes. Each step is a grouped minimum and a join with one
+row per node, so a node with a huge number of links is no obstacle. Every
+round is checkpointed in the session's checkpoint folder, which keeps the plan
+short and survives executor loss.
 """
 
 from __future__ import annotations
@@ -17,31 +17,28 @@ from pyspark.sql import functions as F
 from clinlake.session import cut_lineage
 
 
-def min_label_components(node_keys: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, label) for each node of links (a, b) between different nodes; label is the least node reachable."""
+    stars = links.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label")).distinct()
+    stars, before = cut_lineage(stars), None
+    while (now := stars.agg(F.count("*"), F.sum(F.hash("node", "label").cast("long"))).first()) != before:
+        before = now
+        both = stars.union(stars.select(F.col("label"), F.col("node")))
+        least = both.groupBy("node").agg(F.min("label").alias("m")).withColumn("m", F.least("node", "m"))
+        large = both.filter("label > node").join(least, "node").select(F.col("label").alias("node"), F.col("m").alias("label")).distinct()
+        least = large.groupBy("node").agg(F.min("label").alias("m"))
+        small = large.join(least, "node").filter("label <> m").select(F.col("label").alias("node"), F.col("m").alias("label"))
+        stars = cut_lineage(small.union(least).distinct())
+    return stars.union(stars.select("label", "label").distinct())
+
+
+def min_label_components(node_keys: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """(node, label): label is the least node of the node's connected component.
 
-    `node_keys` holds (node, key) rows; a NULL key connects nothing, and
-    every node that appears is in the result.
+    `node_keys` holds (node, key) rows; nodes that share a key are connected. A
+    NULL key connects nothing, and every node that appears is in the result.
     """
-    edges = (node_keys.select(F.col(node).alias("node"), F.col(key).alias("key"))
-             .filter(F.col("node").isNotNull()).distinct())
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    links = edges.filter(F.col("key").isNotNull())
-    labels = cut_lineage(labels)
-    links = cut_lineage(links)
-    for i in range(max_rounds):
-        key_label = (links.join(labels, "node").groupBy("key")
-                     .agg(F.min("label").alias("key_label")))
-        proposed = (links.join(key_label, "key").groupBy("node")
-                    .agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("proposed", "label"))
-                           .alias("label")))
-        updated = cut_lineage(updated) if (i + 1) % checkpoint_every == 0 else updated.cache()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    edges = node_keys.select(F.col(node).alias("node"), F.col(key).alias("key")).filter("node is not null")
+    first = edges.filter("key is not null").groupBy("key").agg(F.min("node").alias("first"))
+    found = linked_components(edges.join(first, "key").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    return edges.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
