@@ -20,6 +20,8 @@ KIND = np.full(256, 3, np.uint8)
 KIND[[0x20, *range(0x09, 0x0E)]] = 0
 KIND[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 KIND[48:58] = 2
+#: Units encoded at a time; the tokenizer needs much memory for each.
+LEARN = 4000
 
 
 def unit_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -53,7 +55,7 @@ def unit_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 class UnitEncoder:
     """Token ids of texts, each followed by an end id. Forgets its units when it holds more than `most`."""
 
-    def __init__(self, path: str, end_id: int, most: int = 1_000_000):
+    def __init__(self, path: str, end_id: int, most: int = 400_000):
         self.tokenizer, self.end_id, self.most = Tokenizer.from_file(path), end_id, most
         self.plain = Tokenizer.from_file(path)  # for units that need neither normalising nor splitting
         self.plain.normalizer = None
@@ -96,7 +98,7 @@ class UnitEncoder:
 
     def encode(self, data: np.ndarray, starts: np.ndarray):
         """Yields (first text, ids end to end, start of each text's ids) for one block of texts after another."""
-        for a, b in blocks(starts, 4_000_000):
+        for a, b in blocks(starts):
             part, at = data[starts[a] : starts[b]], starts[a : b + 1] - starts[a]
             first, last, plain, text = unit_bounds(part, at)
             hashes, where, inverse = np.unique(span_hashes(prefix_hashes(LOWER[part]), first, last), return_index=True, return_inverse=True)
@@ -106,9 +108,9 @@ class UnitEncoder:
             new = np.array([i for i, h in enumerate(keys) if h not in self.place], np.int64)
             simple, raw = plain[where[new]], part.tobytes()
             for own, learn in ((new[simple], self._learn_plain), (new[~simple], self._learn_whole)):
-                if len(own):
-                    spots = where[own]
-                    learn([keys[i] for i in own.tolist()], [raw[i:j] for i, j in zip(first[spots].tolist(), last[spots].tolist())])
+                for some in np.split(own, range(LEARN, len(own), LEARN)) if len(own) else ():
+                    spots = where[some]
+                    learn([keys[i] for i in some.tolist()], [raw[i:j] for i, j in zip(first[spots].tolist(), last[spots].tolist())])
             known = np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))
             units = np.insert(known[inverse], text[1:], 0)
             sizes = self.size[units]
