@@ -119,6 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", te
                 packer.pack(4 * tiers[-1])
                 packer.settle()
                 yield packer.take_rows()
+        encoder.forget()
         packer.pack(0)
         yield packer.take_rows()
 

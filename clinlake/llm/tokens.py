@@ -55,7 +55,7 @@ def unit_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 class UnitEncoder:
     """Token ids of texts, each followed by an end id. Forgets its units when it holds more than `most`."""
 
-    def __init__(self, path: str, end_id: int, most: int = 400_000):
+    def __init__(self, path: str, end_id: int, most: int = 250_000):
         self.tokenizer, self.end_id, self.most = Tokenizer.from_file(path), end_id, most
         self.plain = Tokenizer.from_file(path)  # for units that need neither normalising nor splitting
         self.plain.normalizer = None
@@ -63,13 +63,14 @@ class UnitEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all units; a worker that goes on to other work shouldn't hold them."""
         self.place = {}
-        self.flat = np.full(1 << 20, self.end_id, np.uint32)
-        self.used, self.at, self.count = 1, np.zeros(1 << 18, np.int64), 1
-        self.size = np.ones(1 << 18, np.int64)
+        self.flat = np.full(1 << 16, self.end_id, np.uint32)
+        self.used, self.at, self.count = 1, np.zeros(1 << 14, np.int64), 1
+        self.size = np.ones(1 << 14, np.int64)
 
     def _learn(self, hashes: list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
         end, count = self.used + len(ids), self.count + len(sizes)
@@ -103,7 +104,7 @@ class UnitEncoder:
             first, last, plain, text = unit_bounds(part, at)
             hashes, where, inverse = np.unique(span_hashes(prefix_hashes(LOWER[part]), first, last), return_index=True, return_inverse=True)
             if len(self.place) > self.most:
-                self._forget()
+                self.forget()
             keys = hashes.tolist()
             new = np.array([i for i, h in enumerate(keys) if h not in self.place], np.int64)
             simple, raw = plain[where[new]], part.tobytes()
