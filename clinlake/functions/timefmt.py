@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z, unlike $, does not accept a line break before the end of the text.
 # 'YYYY-MM-DDTHH:MM:SS', optional fraction, optional 'Z' or +/-HH:MM offset.
-ISO_WALL_CLOCK = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?$"
+ISO_WALL_CLOCK = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?\z"
 
 # 'YYYY', 'YYYY-MM' or 'YYYY-MM-DD'.
-PARTIAL_DATE = r"^\d{4}(-\d{2}(-\d{2})?)?$"
+PARTIAL_DATE = r"^\d{4}(-\d{2}(-\d{2})?)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -5,8 +5,9 @@ are prescribed at the same encounter) is a sparse matrix product. A join
 of a group's values with themselves would emit every pair of every group
 as a Spark row; instead each group's distinct values are reduced to one
 row (bounded by the vocabulary, not by the data), and each task counts the
-pairs of its groups in pandas and emits one partial count per distinct
-pair it saw. Spark then sums the partial counts by pair.
+pairs of its groups in pandas and emits partial counts by pair whenever its
+buffer is full, so its memory does not depend on the groups. Spark then sums
+the partial counts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 # ships them with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Pairs that a task holds before it emits their counts.
 _FLUSH_PAIRS = 2_000_000
 
 
@@ -40,20 +42,18 @@ def _pair_counts(batches: Iterator[pd.DataFrame], ordered: bool) -> Iterator[pd.
         for left, right in zip(batch["left"], batch["right"]):
             if left is None or right is None or len(left) == 0 or len(right) == 0:
                 continue
-            la = np.asarray(left, dtype=object)
-            rb = np.asarray(right, dtype=object)
-            a = np.repeat(la, len(rb))
-            b = np.tile(rb, len(la))
-            if ordered:
-                keep = a < b
-                a, b = a[keep], b[keep]
-            if len(a) == 0:
-                continue
-            acc.append(pd.DataFrame({"a": a, "b": b, "groups": np.ones(len(a), dtype=np.int64)}))
-            pending += len(a)
-            if pending >= _FLUSH_PAIRS:
-                acc = [flush()]
-                pending = len(acc[0])
+            la, rb = np.asarray(left, dtype=object), np.asarray(right, dtype=object)
+            step = max(1, _FLUSH_PAIRS // len(rb))
+            for i in range(0, len(la), step):
+                a, b = np.repeat(la[i : i + step], len(rb)), np.tile(rb, len(la[i : i + step]))
+                if ordered:
+                    keep = a < b
+                    a, b = a[keep], b[keep]
+                acc.append(pd.DataFrame({"a": a, "b": b, "groups": np.ones(len(a), dtype=np.int64)}))
+                pending += len(a)
+                if pending >= _FLUSH_PAIRS:
+                    yield flush()
+                    acc, pending = [], 0
     if acc:
         yield flush()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +10,17 @@ from clinlake.schemas import LOADED_AT
 
 
 def _tie_break(df: DataFrame, key: str, version: str) -> list:
-    # Remaining columns give a deterministic winner among equally new rows, so a
-    # task recomputed after an executor loss picks the same row.
-    rest = [c for c in df.columns if c not in (key, version)]
-    return [F.col(c).asc_nulls_first() for c in rest]
+    """Order among equally new rows, the same each time a task is repeated.
+
+    Rows read from files are told apart by their place there, so a query reads
+    only the columns it uses. Derived rows have no place; all columns decide.
+    """
+    place = [F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")]
+    try:
+        df.select(*place)
+        return place
+    except AnalysisException:
+        return [F.col(c).asc_nulls_first() for c in df.columns if c not in (key, version)]
 
 
 def current_rows(df: DataFrame, key: str, version: str = LOADED_AT) -> DataFrame:

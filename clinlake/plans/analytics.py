@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions import half_up_mean, half_up_pct, minutes_between, parse_wall_clock
-from clinlake.operators.sketches import frequent_items
 from clinlake.operators.cooccurrence import co_occurrence
 from clinlake.operators.sequence import next_in_group, running_sum_in_group, sequence_in_group
 
@@ -129,8 +128,9 @@ def readmission_rate_yearly(windows: DataFrame) -> DataFrame:
 def comorbidity_pairs(conditions: DataFrame, min_patients: int = 2) -> DataFrame:
     """Unordered pairs of codes held together by at least `min_patients` patients, with Jaccard."""
     pc = _patient_codes(conditions)
-    pairs = co_occurrence(pc, None, "patient_id", "condition_code")
     per_code = pc.groupBy("condition_code").agg(F.count(F.lit(1)).alias("n"))
+    common = per_code.filter(F.col("n") >= min_patients).select("condition_code")  # a pair is no more common than its codes
+    pairs = co_occurrence(pc.join(common, "condition_code", "left_semi"), None, "patient_id", "condition_code")
     pa = per_code.select(F.col("condition_code").alias("a"), F.col("n").alias("na"))
     pb = per_code.select(F.col("condition_code").alias("b"), F.col("n").alias("nb"))
     j = pairs.filter(F.col("groups") >= min_patients).join(pa, "a").join(pb, "b")
@@ -326,11 +326,15 @@ def medication_trend_yearly(medications: DataFrame) -> DataFrame:
                       _rank_desc("n", "year").alias("year_rank"))
 
 
-def approx_condition_prevalence(conditions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct patients per code (HyperLogLog++, ~1% standard error) and exact rows."""
+# A distinct-count sketch of 2**15 registers: about 0.6% standard error, exact for small groups.
+SKETCH_BITS = 15
+
+
+def approx_condition_prevalence(conditions: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+    """Estimated distinct patients per code and exact rows."""
     c = conditions.filter(F.col("condition_code").isNotNull() & F.col("patient_id").isNotNull())
     return c.groupBy("condition_code").agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("est_patients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", bits)).cast("double").alias("est_patients"),
         F.count(F.lit(1)).cast("long").alias("occurrences"))
 
 
@@ -348,21 +352,21 @@ def approx_duration_quantiles(encounters: DataFrame, accuracy: int = 10_000) ->
                       F.col("q")[2].cast("long").alias("p99"))
 
 
-def approx_top_medications(medications: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Drug codes with at least `min_share` of coded prescriptions, from Misra-Gries summaries."""
-    m = medications.filter(F.col("medication_code").isNotNull())
-    hits = frequent_items(m, "medication_code", min_share)
-    return hits.select(F.col("value").alias("medication_code"),
-                       F.col("est_count").alias("est_prescriptions"))
+def approx_top_medications(medications: DataFrame, min_share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """Drug codes with at least `min_share` of coded prescriptions, from one frequent-items sketch."""
+    top = F.expr(f"approx_top_k(medication_code, {int(1 / min_share) + 1}, {tracked})")
+    found = medications.filter(F.col("medication_code").isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.inline("top")).filter(F.col("count") >= F.col("n") * min_share).select(
+        F.col("item").alias("medication_code"), F.col("count").cast("double").alias("est_prescriptions"))
 
 
-def approx_monthly_active_patients(encounters: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_active_patients(encounters: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct patients per wall-clock month of visit start, with exact visit counts."""
     e = encounters.filter(F.col("patient_id").isNotNull()
                           & F.col("encounter_start").isNotNull())
     return e.groupBy(F.trunc(F.to_date("encounter_start"), "month").alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("encounters"),
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("est_patients"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", bits)).cast("double").alias("est_patients"))
 
 
 # Upper bounds (inclusive, in days) of the discharge-to-next-admission buckets.

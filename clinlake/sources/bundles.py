@@ -7,21 +7,20 @@ Each file gets one outcome:
 - 'skipped_name': the name does not end in '.json' or holds a '/'
   (files in subfolders are not read);
 - 'skipped_empty': the text is empty;
-- 'quarantined': the text is not one valid JSON object;
+- 'quarantined': the text is not one valid JSON object, white space around it
+  aside; an object that repeats a key is not valid either;
 - 'read': everything else, including '{}'.
 
-The text is parsed once into a VARIANT. Variant values are limited to
-16 MiB, so longer files take a slower path that splits the entry array
-with `from_json` and parses each entry on its own.
+Each text is parsed once into a VARIANT, files of every size alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Files up to this many characters are parsed whole into one variant.
-WHOLE_PARSE_MAX_CHARS = 4_000_000
+# Follows the text in the array that is parsed, to tell whether the text is exactly one value.
+_END = "end of file"
 
 OUTCOMES = ["read", "skipped_name", "skipped_empty", "quarantined"]
 
@@ -30,37 +29,25 @@ def read_bundle_folder(spark: SparkSession, path: str) -> DataFrame:
     """Files directly in `path` (not in subfolders) as (file_name, received_at, content)."""
     df = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "false")
           .text(path).select("value", "_metadata"))
-    return df.select(F.col("_metadata.file_name").alias("file_name"),
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return df.select(name.alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("received_at"),
                      F.col("value").alias("content"))
 
 
-def _entries_whole(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$.entry", "array<variant>")
-
-
-def _entries_split(content: Column) -> Column:
-    top = F.from_json(content, "map<string,string>")
-    items = F.from_json(top["entry"], "array<string>")
-    return F.transform(items, lambda x: F.try_parse_json(x))
-
-
 def classify_bundles(files: DataFrame) -> DataFrame:
     """Adds `outcome` and, for read files, `entries` (ARRAY<VARIANT>, NULL if not an array)."""
     content = F.col("content")
     name_ok = F.col("file_name").endswith(".json") & ~F.col("file_name").contains("/")
     empty = content.isNull() | (content == "")
-    small = F.length(content) <= WHOLE_PARSE_MAX_CHARS
-    trimmed = F.trim(content)
-    looks_object = trimmed.startswith("{") & trimmed.endswith("}")
-    doc = F.when(name_ok & ~empty & small & looks_object, F.try_parse_json(content))
-    big_top = F.when(name_ok & ~empty & ~small & looks_object,
-                     F.from_json(content, "map<string,string>"))
-    valid = F.when(small, doc.isNotNull()).otherwise(big_top.isNotNull())
+    wrapped = F.concat(F.lit("["), content, F.lit(f',"{_END}"]'))
+    doc = F.when(name_ok & ~empty, F.try_parse_json(wrapped))
+    valid = ((F.size(F.try_variant_get(doc, "$", "array<variant>")) == 2)
+             & (F.try_variant_get(doc, "$[1]", "string") == _END)
+             & F.try_variant_get(doc, "$[0]", "map<string,variant>").isNotNull())
     outcome = (F.when(~name_ok, "skipped_name").when(empty, "skipped_empty")
                .when(~F.coalesce(valid, F.lit(False)), "quarantined").otherwise("read"))
-    entries = F.when(outcome == "read",
-                     F.when(small, _entries_whole(doc)).otherwise(_entries_split(content)))
+    entries = F.when(outcome == "read", F.try_variant_get(doc, "$[0].entry", "array<variant>"))
     return files.withColumn("outcome", outcome).withColumn("entries", entries)
 
 

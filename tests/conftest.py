@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -37,3 +39,20 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def untied_odd_dir(odd_dir, tmp_path_factory) -> str:
+    """The odd folder without rows that differ from another row of the same key and load time.
+
+    Either of such rows may count as current, so results on them cannot be compared.
+    """
+    folder = tmp_path_factory.mktemp("untied") / "odd"
+    shutil.copytree(odd_dir, folder, copy_function=shutil.copyfile)
+    folder.chmod(0o755)
+    for table, key in (("encounters", "encounter_id"), ("conditions", "condition_id"), ("medications", "medication_id")):
+        (folder / f"{table}.parquet").unlink()
+        duckdb.sql(f"""COPY (SELECT * FROM '{odd_dir}/{table}.parquet' t WHERE {key} IS NULL OR
+            (SELECT count(DISTINCT u) FROM '{odd_dir}/{table}.parquet' u WHERE u.{key} = t.{key} AND u._loaded_at = t._loaded_at) = 1)
+            TO '{folder}/{table}.parquet'""")
+    return str(folder)

@@ -6,13 +6,14 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clinlake.operators.components import min_label_components
+from clinlake.operators.components import linked_components, min_label_components
 from clinlake.operators.cooccurrence import co_occurrence
 from clinlake.operators.sequence import next_in_group, sequence_in_group
-from clinlake.operators.sketches import frequent_items
+from clinlake.plans import analytics
 
 
 @pytest.fixture(scope="module")
@@ -84,22 +85,38 @@ def test_co_occurrence_two_sides(spark):
     assert got == {("A", "X"): 2, ("B", "X"): 1, ("A", "Y"): 1}
 
 
-def test_frequent_items_bounds(spark):
+def test_co_occurrence_of_a_long_history_emits_in_parts(spark, monkeypatch):
+    from clinlake.operators import cooccurrence
+    frames = [pd.DataFrame({"left": [[f"v{i:02d}" for i in range(40)]] * 3, "right": [[f"v{i:02d}" for i in range(40)]] * 3})]
+    monkeypatch.setattr(cooccurrence, "_FLUSH_PAIRS", 100)
+    parts = list(cooccurrence._pair_counts(iter(frames), True))
+    assert len(parts) > 10 and max(map(len, parts)) <= 300
+    total = pd.concat(parts).groupby(["a", "b"])["groups"].sum()
+    assert len(total) == 40 * 39 / 2 and set(total) == {3}
+
+
+def test_approximate_counts_hold_in_small_and_large_groups(spark):
+    rows = [(f"c{g}", f"p{g}-{i}") for g in range(2000) for i in range(12)] + [("big", f"p{i}") for i in range(30000)]
+    df = spark.createDataFrame(rows, "condition_code string, patient_id string")
+    for r in analytics.approx_condition_prevalence(df).collect():
+        assert abs(r["est_patients"] - r["occurrences"]) <= 0.05 * r["occurrences"]
+
+
+def test_approximate_top_codes(spark):
     rng = random.Random(11)
-    values = []
-    for i in range(40000):
-        r = rng.random()
-        values.append("hot" if r < 0.1 else ("warm" if r < 0.115 else f"v{rng.randrange(5000)}"))
-    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(8)
-    got = {r["value"]: r["est_count"] for r in frequent_items(df, "v", 0.01, counters=200).collect()}
-    true = Counter(values)
-    n = len(values)
-    for v, c in true.items():
-        if c >= 0.01 * n:
-            assert v in got
-    for v, est in got.items():
-        assert true[v] >= 0.009 * n or true[v] >= 0.01 * n - n / 201
-        assert true[v] - n / 201 <= est <= true[v]
+    values = ["hot" if (r := rng.random()) < 0.1 else "warm" if r < 0.115 else f"v{rng.randrange(5000)}" for _ in range(40000)]
+    df = spark.createDataFrame([(v,) for v in values], "medication_code string").repartition(8)
+    got = {r[0]: r[1] for r in analytics.approx_top_medications(df).collect()}
+    assert set(got) == {"hot", "warm"}
+    assert all(abs(n - values.count(v)) <= 0.001 * len(values) for v, n in got.items())
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    chain = [(i, i + 1) for i in range(1000, 1300)]
+    hub = [(5, i) for i in range(6, 500)]
+    df = spark.createDataFrame(chain + hub + [(7, 7)], "a long, b long")
+    got = {r["node"]: r["label"] for r in linked_components(df).collect()}
+    assert got == {i: 1000 for i in range(1000, 1301)} | {i: 5 for i in range(5, 500)}
 
 
 def test_components_match_union_find(spark):

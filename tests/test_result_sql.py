@@ -13,8 +13,8 @@ NAMES = sorted(result_sql_all())
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_query_matches_result_sql(spark, data_root, folder, name):
-    sf001 = f"{data_root}/{folder}"
+def test_query_matches_result_sql(spark, sf001, untied_odd_dir, folder, name):
+    sf001 = untied_odd_dir if folder == "odd" else sf001
     df = getattr(queries, name)(spark, sf001)
     cols, expected = duckdb_rows(sf001, result_sql(name))
     assert [c.lower() for c in cols] == df.columns
