@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1_000_000
 #: Bytes 0x20 and 0x09 to 0x0D separate words.
@@ -22,6 +23,16 @@ _CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
+def text_rows(docs: DataFrame) -> DataFrame:
+    """docs, after setting the session to pass rows to Python a thousand at a time.
+
+    Spark's usual ten thousand rows are meant for short values; as many whole
+    texts would fill much of a worker's memory.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes, end to end, and where each text starts (one more at the end). Null is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")

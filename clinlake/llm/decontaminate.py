@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.llm.bytetext import text_rows
+
 WINDOW = 10
 PART_BYTES = 8_000_000
 #: Letters in lower case, digits and all bytes from 0x80 stay; other bytes become blanks.
@@ -112,7 +114,7 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     Null and empty texts have no words and share nothing, as does every text
     with an empty benchmark. Other columns stay as they are.
     """
-    parts = benchmark_parts(benchmark)
+    docs, parts = text_rows(docs), benchmark_parts(benchmark)
     names = [f"{into}_part_{i}" for i in range(len(parts))]
     for name, items in zip(names, parts):
         docs = docs.withColumn(name, matches_of(F.col(text), items, size))

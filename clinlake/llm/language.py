@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.bytetext import blocks, text_buffer
+from clinlake.llm.bytetext import blocks, text_buffer, text_rows
 
 UNKNOWN = "und"
 PARSE_BLOCK = 256
 
 
 def labelled_samples(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                     texts: int = 160, chars: int = 250) -> tuple[tuple[str, str], ...]:
+                     texts: int = 100, chars: int = 250) -> tuple[tuple[str, str], ...]:
     """(language, sample text) pairs: for each language about `texts` pieces of up to `chars` characters.
 
     Rows without a language, or whose text has no letter, teach nothing. The
@@ -96,7 +96,7 @@ def _tables(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, int, list
     for data in raw:
         values = _squeeze(symbol[data], np.zeros(1, np.int64))[0]
         moves = suffix_automaton(values.tolist())
-        restart = np.ones(width, np.int64)
+        restart = np.ones(width, np.int32)
         for v, state in moves[0].items():
             restart[v] = 2 * state * width + 1
         restart[width - 1] = 0
@@ -104,7 +104,7 @@ def _tables(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, int, list
         for state, row in enumerate(moves):
             for v, to in row.items():
                 table[state, v] = 2 * to * width + (state == 0)
-        tables.append((table.ravel().astype(np.int32), float(np.log2(max(2, len(values))))))
+        tables.append((table.ravel(), float(np.log2(max(2, len(values))))))
     return symbol, width, tables
 
 
@@ -167,4 +167,4 @@ def language_of(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
 
 def with_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: str = "text", into: str = "language") -> DataFrame:
     """docs with a struct column of the predicted language and its score. Other columns stay as they are."""
-    return docs.withColumn(into, language_of(F.col(text), samples))
+    return text_rows(docs).withColumn(into, language_of(F.col(text), samples))

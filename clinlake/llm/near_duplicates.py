@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.bytetext import LOWER, blocks, mix, prefix_hashes, span_hashes, text_buffer, words_of
+from clinlake.llm.bytetext import LOWER, blocks, mix, prefix_hashes, span_hashes, text_buffer, text_rows, words_of
 from clinlake.operators.components import linked_components
 from clinlake.session import cut_lineage
 
@@ -131,7 +131,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     and texts without a word are linked with nothing. key must be a whole
     number and unique; rows without one are left out.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("doc is not null")
+    texts = text_rows(docs).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("doc is not null")
     signed = cut_lineage(_signatures(texts, shingle))
     sets = signed.filter("n > 0").groupBy("n", "whole").agg(F.min("doc").alias("doc"), F.min("signature").alias("signature"))
     candidates = cut_lineage(_neighbours(sets))

@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.bytetext import text_buffer
-from clinlake.llm.tokens import unit_encoder
+from clinlake.llm.bytetext import text_buffer, text_rows
+from clinlake.llm.tokens import UnitEncoder
 
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 65_536
@@ -110,7 +110,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", te
     reads, without a shuffle; tokenizer_path must exist on every worker.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = unit_encoder(tokenizer_path, end_id), Packer(TaskContext.get().partitionId(), tiers, step_tokens)
+        encoder, packer = UnitEncoder(tokenizer_path, end_id), Packer(TaskContext.get().partitionId(), tiers, step_tokens)
         for batch in batches:
             keys = batch.column(0).to_pylist()
             for first, ids, at in encoder.encode(*text_buffer(batch.column(1))):
@@ -119,8 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", te
                 packer.pack(4 * tiers[-1])
                 packer.settle()
                 yield packer.take_rows()
-        encoder.forget()
         packer.pack(0)
         yield packer.take_rows()
 
-    return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(pack, ", ".join(f"{c} long" for c in COLUMNS))
+    return text_rows(docs).select(F.col(key).cast("long"), F.col(text)).mapInArrow(pack, ", ".join(f"{c} long" for c in COLUMNS))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.llm.bytetext import text_rows
+
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 4000
 ROUNDS = 6
@@ -137,7 +139,7 @@ def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text", rows: in
     Shapes are fitted by logistic regression, links by how often linked tokens
     have each pair of labels. Without any text, nothing is ever labelled.
     """
-    texts = docs.select(F.col(key).cast("string").alias("k"), F.col(text).alias("t")).filter("t is not null")
+    texts = text_rows(docs).select(F.col(key).cast("string").alias("k"), F.col(text).alias("t")).filter("t is not null")
     share = min(1.0, rows / max(1, texts.count()))
     texts = texts.filter(F.pmod(F.xxhash64("k"), F.lit(1 << 30)) < int(share * (1 << 30)))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.bytetext import LOWER, blocks, mix, prefix_hashes, span_hashes, text_buffer, words_of
+from clinlake.llm.bytetext import LOWER, blocks, mix, prefix_hashes, span_hashes, text_buffer, text_rows, words_of
 
 SLOTS = 1 << 18
 TRAINING_ROWS = 10_000
@@ -70,7 +70,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     marks = labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")).filter("k is not null and y in (0, 1)")
     share = min(1.0, rows / max(1, marks.count()))
     marks = marks.filter(F.pmod(F.xxhash64(F.col("k").cast("string"), F.lit("train")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).filter("t is not null")
+    texts = text_rows(docs).select(F.col(key).alias("k"), F.col(text).alias("t")).filter("t is not null")
 
     def learn(found: pd.DataFrame) -> pd.DataFrame:
         found = found.sort_values(["k", "y", "t"])

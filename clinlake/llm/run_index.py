@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.llm.bytetext import text_rows
+
 from clinlake.llm.repeats import Windows, joined, repeated_spans
 
 LENGTH = 200
@@ -96,7 +98,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     else, in another text or the same; all copies go. Null counts as empty.
     Rows without a key are left as they are and don't count as copies.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
+    texts = text_rows(docs).select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
     spans = repeated_spans(texts.filter("doc is not null and text is not null"), Windows(False, length, length * 8 // 25), repeated_windows)
 
     @F.arrow_udf("struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")

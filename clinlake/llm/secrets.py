@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.llm.bytetext import text_rows
+
 DICTIONARY = 3000
 FINDINGS = 50_000
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
@@ -64,7 +66,7 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], key: str = "doc_id",
 
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "double": pa.float64()}
     schema = pa.schema([(name, kinds[f.split()[1]]) for name, f in zip(names, fields.split(", "))])
-    return docs.select(F.col(key).cast("long"), F.col(path).cast("string"), F.col(text)).mapInArrow(find, fields)
+    return text_rows(docs).select(F.col(key).cast("long"), F.col(path).cast("string"), F.col(text)).mapInArrow(find, fields)
 
 
 def train(findings: DataFrame, rows: int = FINDINGS) -> PipelineModel:

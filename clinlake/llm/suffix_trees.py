@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.bytetext import prefix_hashes, span_hashes, text_buffer, words_of
+from clinlake.llm.bytetext import prefix_hashes, span_hashes, text_buffer, text_rows, words_of
 from clinlake.llm.repeats import Windows, joined, repeated_spans
 
 WORDS = 35
@@ -52,7 +52,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     in another text or the same; all copies go. Null has no words. Rows without
     a key lose nothing and don't count as copies.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
+    texts = text_rows(docs).select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
     spans = repeated_spans(texts.filter("doc is not null and text is not null"), Windows(True, words, max(1, words // 3)), repeated_windows)
 
     @F.arrow_udf("struct<kept:string,n_words:long,n_removed:long>")

@@ -8,8 +8,6 @@ copied to every place where it stands.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -66,7 +64,6 @@ class UnitEncoder:
         self.forget()
 
     def forget(self) -> None:
-        """Drop all units; a worker that goes on to other work shouldn't hold them."""
         self.place = {}
         self.flat = np.full(1 << 16, self.end_id, np.uint32)
         self.used, self.at, self.count = 1, np.zeros(1 << 14, np.int64), 1
@@ -118,8 +115,3 @@ class UnitEncoder:
             ends = np.cumsum(sizes)
             ids = self.flat[np.repeat(self.at[units] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
             yield a, ids, np.concatenate([[0], ends])[text + np.arange(len(text))]
-
-
-@lru_cache(maxsize=1)
-def unit_encoder(path: str, end_id: int) -> UnitEncoder:
-    return UnitEncoder(path, end_id)
