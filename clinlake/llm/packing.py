@@ -119,6 +119,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", te
                 packer.pack(4 * tiers[-1])
                 packer.settle()
                 yield packer.take_rows()
+        del encoder
+        pa.default_memory_pool().release_unused()  # the worker may stay idle beside others
         packer.pack(0)
         yield packer.take_rows()
 

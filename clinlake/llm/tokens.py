@@ -53,7 +53,7 @@ def unit_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 class UnitEncoder:
     """Token ids of texts, each followed by an end id. Forgets its units when it holds more than `most`."""
 
-    def __init__(self, path: str, end_id: int, most: int = 250_000):
+    def __init__(self, path: str, end_id: int, most: int = 120_000):
         self.tokenizer, self.end_id, self.most = Tokenizer.from_file(path), end_id, most
         self.plain = Tokenizer.from_file(path)  # for units that need neither normalising nor splitting
         self.plain.normalizer = None
@@ -96,7 +96,7 @@ class UnitEncoder:
 
     def encode(self, data: np.ndarray, starts: np.ndarray):
         """Yields (first text, ids end to end, start of each text's ids) for one block of texts after another."""
-        for a, b in blocks(starts):
+        for a, b in blocks(starts, 500_000):
             part, at = data[starts[a] : starts[b]], starts[a : b + 1] - starts[a]
             first, last, plain, text = unit_bounds(part, at)
             hashes, where, inverse = np.unique(span_hashes(prefix_hashes(LOWER[part]), first, last), return_index=True, return_inverse=True)
