@@ -21,14 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.bytetext import blocks, prefix_hashes, span_hashes, text_buffer, window_hashes, words_of
+from clinlake.session import cut_lineage
 
 #: Windows in a segment at most; texts like "aaaa" would otherwise be one.
 SEGMENT = 512
@@ -127,15 +127,6 @@ def _contents(docs: DataFrame, wanted: DataFrame, windows: Windows) -> DataFrame
     return docs.join(by_doc, "doc").select("doc", "text", "cuts").mapInArrow(cut, "doc long, key long, first int, copies long, bytes binary")
 
 
-def _checkpoint(spark: SparkSession, frame: DataFrame) -> DataFrame:
-    """frame written to the shared checkpoint folder and read back, so that a lost executor costs no recomputation."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    frame.write.parquet(path := f"{folder}/repeats-{uuid4().hex}")
-    return spark.read.parquet(path)
-
-
 def repeated_spans(docs: DataFrame, windows: Windows, index: Callable[[list[bytes], int], list[np.ndarray]]) -> DataFrame:
     """For each text of docs (doc long, text) with repeats: doc and spans, unit ranges covered by repeated windows.
 
@@ -144,12 +135,11 @@ def repeated_spans(docs: DataFrame, windows: Windows, index: Callable[[list[byte
     texts, have no repeats. Rows with the same doc would count as one text
     each but share their spans, so doc should be unique.
     """
-    spark = docs.sparkSession
     found = _segment_rows(docs, windows)
     contents = found.groupBy("key", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first", "n", "twice")).alias("one"))
     keys = contents.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total"), F.max("one.twice").alias("twice"))
     keys = keys.filter("total > 1 or twice").select("key", "kinds")
-    shared = _checkpoint(spark, contents.join(keys, "key"))
+    shared = cut_lineage(contents.join(keys, "key"))
     size = windows.size - 1
     copied = found.join(shared.filter("copies > 1").select("key", "content"), ["key", "content"], "left_semi")
     spans = [copied.selectExpr("doc", "first", f"first + n + {size} as last")]
