@@ -185,6 +185,17 @@ def _by_single_windows(contents: DataFrame, windows: Windows) -> DataFrame:
     return single.filter("copies = 1").join(repeated, "window", "left_semi").selectExpr("doc", "first", f"first + {windows.size} as last")
 
 
+def with_repeated_spans(texts: DataFrame, windows: Windows, index: Callable[[list[bytes], int], list[np.ndarray]]) -> DataFrame:
+    """texts (doc long, text) with the spans of repeated_spans; null where there are none, or no doc or text.
+
+    The join takes the same rows as the one that fetches contents to compare,
+    so Spark moves the texts once for both.
+    """
+    whole = texts.filter("doc is not null and text is not null")
+    found = whole.join(repeated_spans(whole, windows, index), "doc", "left")
+    return found.unionByName(texts.filter("doc is null or text is null"), allowMissingColumns=True)
+
+
 def joined(spans: pa.Scalar) -> list[tuple[int, int]]:
     """The spans in order, those that touch or overlap made one. Null gives none."""
     out: list[tuple[int, int]] = []

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clinlake.llm.bytetext import text_rows
 
-from clinlake.llm.repeats import Windows, joined, repeated_spans
+from clinlake.llm.repeats import Windows, joined, with_repeated_spans
 
 LENGTH = 200
 PACKED = 7
@@ -99,7 +99,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     Rows without a key are left as they are and don't count as copies.
     """
     texts = text_rows(docs).select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
-    spans = repeated_spans(texts.filter("doc is not null and text is not null"), Windows(False, length, length * 8 // 25), repeated_windows)
+    found = with_repeated_spans(texts, Windows(False, length, length * 8 // 25), repeated_windows)
 
     @F.arrow_udf("struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -113,4 +113,4 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         kept, *counts = zip(*rows) if rows else ((),) * 4
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)], ["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return texts.join(spans, "doc", "left").select(F.col("doc").alias(key), remove.asNondeterministic()("text", "spans").alias("r")).select(key, "r.*")
+    return found.select(F.col("doc").alias(key), remove.asNondeterministic()("text", "spans").alias("r")).select(key, "r.*")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.bytetext import prefix_hashes, span_hashes, text_buffer, text_rows, words_of
-from clinlake.llm.repeats import Windows, joined, repeated_spans
+from clinlake.llm.repeats import Windows, joined, with_repeated_spans
 
 WORDS = 35
 
@@ -53,7 +53,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     a key lose nothing and don't count as copies.
     """
     texts = text_rows(docs).select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
-    spans = repeated_spans(texts.filter("doc is not null and text is not null"), Windows(True, words, max(1, words // 3)), repeated_windows)
+    found = with_repeated_spans(texts, Windows(True, words, max(1, words // 3)), repeated_windows)
 
     @F.arrow_udf("struct<kept:string,n_words:long,n_removed:long>")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -68,4 +68,4 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         kept, *counts = zip(*rows) if rows else ((),) * 3
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), *(pa.array(c, pa.int64()) for c in counts)], ["kept", "n_words", "n_removed"])
 
-    return texts.join(spans, "doc", "left").select(F.col("doc").alias(key), remove.asNondeterministic()("text", "spans").alias("r")).select(key, "r.*")
+    return found.select(F.col("doc").alias(key), remove.asNondeterministic()("text", "spans").alias("r")).select(key, "r.*")
