@@ -171,10 +171,12 @@ def stream_readmission_alerts(spark: SparkSession, feed: DataFrame, store: Table
     """Alerts for stays followed by a readmission within 30 days, kept current as rows arrive.
 
     The feed is kept in the store, sorted by a hash bucket of the patient,
-    with a narrow index of the bucket each encounter id was seen in. Each batch reads only the buckets of the patients it touches
-    (including patients an earlier version of a batch encounter belonged
-    to), recomputes those patients' windows, and records their new alert
-    set and the alerts raised or withdrawn against the previous one.
+    with a narrow index of the buckets each encounter id was seen in. Each
+    batch reads only the buckets of the patients it touches (including
+    patients an earlier version of a batch encounter belonged to) and of all
+    versions of their encounters, recomputes those patients' windows, and
+    records their new alert set and the alerts raised or withdrawn against
+    the previous one.
     """
     def sink(batch: DataFrame, epoch: int) -> None:
         tag = _epoch_tag(epoch)
@@ -195,8 +197,14 @@ def stream_readmission_alerts(spark: SparkSession, feed: DataFrame, store: Table
         earlier = feed_part.join(batch.select("encounter_id"), "encounter_id", "left_semi")
         touched = (batch.select("patient_id").unionByName(earlier.select("patient_id"))
                    .filter(F.col("patient_id").isNotNull()).distinct())
-        their_ids = feed_part.join(touched, "patient_id", "left_semi").select("encounter_id")
-        mine = feed_part.join(their_ids.distinct(), "encounter_id", "left_semi")
+        their_ids = feed_part.join(touched, "patient_id", "left_semi").select(
+            "encounter_id").distinct()
+        # The current version of one of these encounters may belong to a
+        # patient of yet another bucket.
+        homes = [r["_bucket"] for r in store.read("encounter_owners", schema=_OWNER_SCHEMA).join(
+            their_ids, "encounter_id", "left_semi").select("_bucket").distinct().collect()]
+        mine = (store.read("encounter_feed").filter(F.col("_bucket").isin(homes)).drop("_bucket")
+                .join(their_ids, "encounter_id", "left_semi"))
         current = staging.stg_encounters(current_rows(mine, "encounter_id")).join(
             touched, "patient_id", "left_semi")
         windows = marts.int_readmission_windows(current)

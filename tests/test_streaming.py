@@ -8,25 +8,43 @@ from clinlake.schemas import bronze_schema
 from clinlake.storage import TableStore
 from clinlake.streaming import jobs as sj
 
+DAYS = [dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc) for day in (1, 20, 25)]
 
-def test_late_correction_withdraws_an_alert(spark, tmp_path):
-    day1 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    day2 = dt.datetime(2024, 1, 20, tzinfo=dt.timezone.utc)
-    # Made-up encounter feed for the test: two stays ten days apart, then a
-    # corrected copy of the second one that is not an inpatient stay.
-    first = [("s1", "p1", "2023-12-01T10:00:00Z", "2023-12-03T10:00:00Z", "finished", "IMP", None, day1),
-             ("s2", "p1", "2023-12-13T10:00:00Z", "2023-12-15T10:00:00Z", "finished", "IMP", None, day1),
-             ("s3", "p2", "2023-12-01T10:00:00Z", None, "in-progress", "IMP", None, day1)]
-    second = [("s2", "p1", "2023-12-13T10:00:00Z", "2023-12-13T11:00:00Z", "finished", "AMB", None, day2)]
-    landing = tmp_path / "landing"
+
+def _alerts(spark, folder, deliveries):
+    """The store after each delivery of encounter rows was streamed as one batch."""
     schema = bronze_schema("encounters")
-    for i, rows in enumerate([first, second]):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(landing / f"part-{i}"))
-    store = TableStore(spark, str(tmp_path / "out"))
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame([(*r, DAYS[i]) for r in rows], schema).coalesce(1).write.parquet(
+            str(folder / "landing" / f"part-{i}"))
+    store = TableStore(spark, str(folder / "out"))
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(str(landing)))
-    sj.stream_readmission_alerts(spark, stream, store, str(tmp_path / "cp")).awaitTermination()
-    events = sorted((r["epoch"], r["encounter_id"], r["event"])
-                    for r in store.read("alert_events").collect())
-    assert events == [(0, "s1", "raised"), (1, "s1", "withdrawn")]
+              .option("recursiveFileLookup", "true").parquet(str(folder / "landing")))
+    sj.stream_readmission_alerts(spark, stream, store, str(folder / "cp")).awaitTermination()
+    return store
+
+
+def _events(store):
+    return sorted((r["epoch"], r["encounter_id"], r["event"]) for r in store.read("alert_events").collect())
+
+
+# Made-up encounter feed for the tests: two stays of one patient, ten days apart.
+STAYS = [("s1", "p1", "2023-12-01T10:00:00Z", "2023-12-03T10:00:00Z", "finished", "IMP", None),
+         ("s2", "p1", "2023-12-13T10:00:00Z", "2023-12-15T10:00:00Z", "finished", "IMP", None)]
+
+
+def test_late_correction_withdraws_an_alert(spark, tmp_path):
+    other = ("s3", "p2", "2023-12-01T10:00:00Z", None, "in-progress", "IMP", None)
+    # The corrected copy of the second stay is not an inpatient stay.
+    corrected = ("s2", "p1", "2023-12-13T10:00:00Z", "2023-12-13T11:00:00Z", "finished", "AMB", None)
+    store = _alerts(spark, tmp_path, [[*STAYS, other], [corrected]])
+    assert _events(store) == [(0, "s1", "raised"), (1, "s1", "withdrawn")]
+    assert sj.readmission_alerts_result(store).count() == 0
+
+
+def test_stay_moved_to_another_patient_stays_moved(spark, tmp_path):
+    moved = ("s2", "p2", *STAYS[1][2:])
+    later = ("s4", "p1", "2024-06-01T10:00:00Z", "2024-06-02T10:00:00Z", "finished", "IMP", None)
+    store = _alerts(spark, tmp_path, [STAYS, [moved], [later]])
+    assert _events(store) == [(0, "s1", "raised"), (1, "s1", "withdrawn")]
     assert sj.readmission_alerts_result(store).count() == 0
