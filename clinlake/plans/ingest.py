@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -168,19 +169,27 @@ def bundle_ingest(spark: SparkSession, files: DataFrame, store: TableStore,
     return ingest_report(spark, store, counts["files_read"])
 
 
+def delivery_fingerprint(files: DataFrame) -> str:
+    """A short text that tells deliveries apart by their files' names and times; no content is read."""
+    one = F.xxhash64("file_name", "received_at").cast("decimal(38,0)")
+    return "{}-{}".format(*files.agg(F.count(F.lit(1)), F.sum(one)).first())
+
+
 def bundle_ingest_resume(spark: SparkSession, files: DataFrame, store: TableStore,
                          loaded_at: dt.datetime = DEFAULT_LOADED_AT,
                          stop_after_batches: int | None = None) -> DataFrame:
     """Restartable ingest: files not yet committed are appended, one delivery day per batch.
 
     A batch is the pending files of one UTC day of `received_at`. Its rows
-    are appended under a tag derived from the exact set of its files, and
-    the batch's files are recorded in the ingest log only after all four
-    tables hold them. A restart recomputes the same pending set, so an
-    interrupted batch rewrites its own parts instead of adding copies.
+    are appended under a tag made of the day and the number of batches the
+    log already holds for it, and the batch's files are recorded in the log
+    only after all four tables hold them. The batch after an interrupted one
+    thus has the same tag and replaces its parts, even if more files of that
+    day have arrived since.
     `stop_after_batches` ends the run early, as an interruption would.
     """
     log = store.read(INGEST_LOG_TABLE, schema=LOG_SCHEMA)
+    logged = Counter(r["batch"].rsplit("-n", 1)[0] for r in log.select("batch").distinct().collect())
     # The pending files are written once per run, by delivery day, so each
     # batch reads only its own day.
     pending_name = f"pending_{uuid.uuid4().hex[:12]}"
@@ -188,18 +197,11 @@ def bundle_ingest_resume(spark: SparkSession, files: DataFrame, store: TableStor
                   .withColumn("_day", utc_date("received_at")), pending_name,
                   partition_by=["_day"])
     pending = store.read(pending_name, schema=_PENDING_SCHEMA)
-    batches = (pending.groupBy("_day").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h"))
-        .orderBy("_day").collect())
-    done = 0
-    for b in batches:
-        if stop_after_batches is not None and done >= stop_after_batches:
-            break
-        tag = f"d{b['_day'].isoformat()}-n{b['n']}-h{abs(int(b['h']))}"
-        batch_files = pending.filter(F.col("_day") == F.lit(b["_day"])).drop("_day")
-        write_batch(store, batch_files, loaded_at, tag=tag, log_table=INGEST_LOG_TABLE)
-        done += 1
+    days = [r["_day"] for r in pending.select("_day").distinct().orderBy("_day").collect()]
+    for day in days[:stop_after_batches]:
+        batch_files = pending.filter(F.col("_day").eqNullSafe(F.lit(day))).drop("_day")
+        write_batch(store, batch_files, loaded_at, tag=f"d{day}-n{logged[f'd{day}']}",
+                    log_table=INGEST_LOG_TABLE)
     log = store.read(INGEST_LOG_TABLE, schema=LOG_SCHEMA)
     files_read = log.filter(F.col("outcome") == "read").count()
     return ingest_report(spark, store, files_read)

@@ -242,10 +242,18 @@ def bundle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.bundle_ingest(spark, _bundles(spark, data_dir), store)
 
 
-def bundle_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restartable ingest into a folder fixed per data folder: a rerun resumes where it stopped."""
-    store = TableStore(spark, stable_run_dir(spark, "bundle-resume", data_dir))
-    return ingest.bundle_ingest_resume(spark, _bundles(spark, data_dir), store)
+def bundle_ingest_resume(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Restartable ingest: a rerun under the same run name resumes where it stopped.
+
+    Without a name, a run belongs to the delivered files (their names and
+    times), so another delivery in the same folder starts afresh. Name the
+    run to keep adding to the same tables as files arrive.
+    """
+    files = _bundles(spark, data_dir)
+    if run is None:
+        run = f"{data_dir.rstrip('/')} {ingest.delivery_fingerprint(files)}"
+    store = TableStore(spark, stable_run_dir(spark, "bundle-resume", run))
+    return ingest.bundle_ingest_resume(spark, files, store)
 
 
 # Staged CSV loads, exports and merges
@@ -400,14 +408,13 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     L = _layers(spark, data_dir)
-    return models.readmission_risk_model(L.readmission_links, L.patient_summary, L.conditions,
+    return models.readmission_risk_model(L.readmission_links, L.patients, L.conditions,
                                          L.medications)
 
 
 def adherence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     L = _layers(spark, data_dir)
-    return models.adherence_risk_model(L.medication_adherence, L.patient_summary, L.conditions,
-                                       L.encounters)
+    return models.adherence_risk_model(L.medications, L.patients, L.conditions)
 
 
 # Jobs

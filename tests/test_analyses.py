@@ -142,14 +142,23 @@ def test_risk_models_score_everything_and_beat_chance(spark, data_root):
     assert scored.filter("score < 0 or score > 1").count() == 0
     assert models.held_out_auc(scored) > 0.6
     adh = queries.adherence_risk_model(spark, sf)
-    assert adh.count() == big.medication_adherence.join(
-        big.patient_summary, "patient_id", "left_semi").count()
+    assert adh.count() == big.patients.count()
+    known = {r["actual"]: r["count"] for r in adh.filter("held_out").groupBy("actual").count().collect()}
+    assert min(known[True], known[False]) >= 15
     assert models.held_out_auc(adh) > 0.6
 
 
+def test_later_prescriptions_do_not_change_a_stay(layers):
+    stay = layers.readmission_links.orderBy("encounter_start", "encounter_id").limit(1)
+    start = stay.first()["encounter_start"]
+    everything, before = (models.readmission_features(stay, layers.patients, layers.conditions, m).first()
+                          for m in (layers.medications, layers.medications.filter(F.col("authored_on") < F.lit(start))))
+    assert everything == before
+
+
 def test_prior_diagnoses_counts_only_earlier_onsets(layers):
     f = {r["encounter_id"]: r["prior_diagnoses"] for r in models.readmission_features(
-        layers.readmission_links, layers.patient_summary, layers.conditions,
+        layers.readmission_links, layers.patients, layers.conditions,
         layers.medications).collect()}
     firsts = defaultdict(dict)
     for r in layers.conditions.filter("patient_id is not null and onset_date is not null "

@@ -8,7 +8,6 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from clinlake.functions import utc_date
 from clinlake.plans import ingest
 from clinlake.storage import TableStore
 
@@ -160,22 +159,32 @@ def test_resume_equals_one_uninterrupted_run(spark, files, tmp_path):
     assert _bag(again) == _bag(report)
 
 
-def test_interrupted_batch_is_rewritten_not_duplicated(spark, files, tmp_path):
+def test_interrupted_batch_is_rewritten_not_duplicated(spark, files, tmp_path, monkeypatch):
     store = TableStore(spark, str(tmp_path / "crash"))
     full = TableStore(spark, str(tmp_path / "full2"))
     ingest.bundle_ingest(spark, files, full)
-    # A batch whose tables were written but whose log entry never was: the
-    # restart recomputes the same pending set and tag, superseding those parts.
-    day = files.select(utc_date("received_at").alias("d")).first()["d"]
-    agg = files.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h")).first()
-    tag = f"d{day.isoformat()}-n{agg['n']}-h{abs(int(agg['h']))}"
-    ingest.write_batch(store, files, ingest.DEFAULT_LOADED_AT, tag=tag)
+
+    def stop_at_log(df, name, tag=None):
+        if name == ingest.INGEST_LOG_TABLE:
+            raise RuntimeError("stopped")
+        return TableStore.append(store, df, name, tag)
+
+    # The run stops with its tables written but not its log entry; one more
+    # file of the same day arrives before the restart.
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(store, "append", stop_at_log)
+        ingest.bundle_ingest_resume(spark, files.filter("file_name <> 'no_patient.json'"), store)
     ingest.bundle_ingest_resume(spark, files, store)
     for t in ["patients", "encounters"]:
         assert _bag(store.read(t).drop("_loaded_at")) == _bag(full.read(t).drop("_loaded_at"))
 
 
+def test_fingerprint_tells_deliveries_apart(files):
+    some = files.filter("file_name <> 'no_patient.json'")
+    assert ingest.delivery_fingerprint(files) == ingest.delivery_fingerprint(files.repartition(3))
+    assert ingest.delivery_fingerprint(files) != ingest.delivery_fingerprint(some)
+
+
 def test_resent_files_are_paired(files):
     got = sorted((r["file_name"], r["copies"], r["original_file"])
                  for r in ingest.resent_bundle_files(files).collect())
