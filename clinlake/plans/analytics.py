@@ -28,15 +28,9 @@ def _rank_desc(metric: str, *partition: str):
     return F.rank().over(w).cast("long")
 
 
-def patient_timeline(encounters: DataFrame, conditions: DataFrame,
-                     medications: DataFrame) -> DataFrame:
-    """Each patient's encounters, diagnoses and prescriptions as one numbered event list.
-
-    Events are ordered by time (NULL last), kind and id. Numbering splits a
-    patient's events by calendar day, so a patient with a huge history is
-    numbered by many tasks.
-    """
-    events = (
+def patient_events(encounters: DataFrame, conditions: DataFrame, medications: DataFrame) -> DataFrame:
+    """The encounters, diagnoses and prescriptions of every named patient as events."""
+    return (
         encounters.select("patient_id", F.lit("encounter").alias("event_kind"),
                           F.col("encounter_id").alias("event_id"),
                           F.col("encounter_start").alias("event_time"),
@@ -52,6 +46,17 @@ def patient_timeline(encounters: DataFrame, conditions: DataFrame,
             F.col("medication_id").alias("event_id"), F.col("authored_on").alias("event_time"),
             F.col("medication_code").alias("code"), F.col("medication_name").alias("label")))
         .filter(F.col("patient_id").isNotNull()))
+
+
+def patient_timeline(encounters: DataFrame, conditions: DataFrame,
+                     medications: DataFrame) -> DataFrame:
+    """Each patient's encounters, diagnoses and prescriptions as one numbered event list.
+
+    Events are ordered by time (NULL last), kind and id. Numbering splits a
+    patient's events by calendar day, so a patient with a huge history is
+    numbered by many tasks.
+    """
+    events = patient_events(encounters, conditions, medications)
     day = F.coalesce(F.to_date("event_time"), F.lit(_LAST_DAY))
     seq = sequence_in_group(events, "patient_id", ["event_time", "event_kind", "event_id"], day)
     return seq.select("patient_id", "seq", "event_kind", "event_id", "event_time", "code", "label")
@@ -352,6 +357,16 @@ def approx_duration_quantiles(encounters: DataFrame, accuracy: int = 10_000) ->
                       F.col("q")[2].cast("long").alias("p99"))
 
 
+def length_of_stay_quantiles(encounters: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile duration per year of start and raw class (NULL one class)."""
+    timed = encounters.filter(F.col("encounter_start").isNotNull() & F.col("duration_minutes").isNotNull())
+    q = F.percentile_approx("duration_minutes", [0.5, 0.9], accuracy)
+    agg = timed.groupBy(F.year("encounter_start").cast("long").alias("year"), "encounter_class").agg(
+        F.count(F.lit(1)).alias("encounters"), q.alias("q"))
+    return agg.select("year", "encounter_class", "encounters", F.col("q")[0].alias("p50_minutes"),
+                      F.col("q")[1].alias("p90_minutes"))
+
+
 def approx_top_medications(medications: DataFrame, min_share: float = 0.01, tracked: int = 20_000) -> DataFrame:
     """Drug codes with at least `min_share` of coded prescriptions, from one frequent-items sketch."""
     top = F.expr(f"approx_top_k(medication_code, {int(1 / min_share) + 1}, {tracked})")

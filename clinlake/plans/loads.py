@@ -97,6 +97,33 @@ def bronze_replace_load(spark: SparkSession, lines: DataFrame, store: TableStore
     return _load(spark, lines, store, loaded_at, replace=True)
 
 
+def csv_folder_load(spark: SparkSession, files: dict[str, list[str]], store: TableStore,
+                    loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Replace each bronze table that has files with their accepted rows; rejected rows keep their file name.
+
+    Returns per table and column the loaded rows, the NULL values and the characters of the others.
+    """
+    def load(table: str, paths: list[str]) -> None:
+        rows = staged_csv.read_csv_files(spark, paths, table)
+        store.replace(_stamp(rows.filter(~F.col("rejected")).drop("file_name", "rejected"), loaded_at), table)
+        store.append(rows.filter("rejected").drop("rejected"), f"rejected_{table}")
+    run_concurrently([lambda t=t, p=p: load(t, p) for t, p in files.items() if p])
+    return _union([_column_profile(store.read(t, schema=bronze_schema(t)), t) for t in BRONZE_TABLES])
+
+
+def _column_profile(rows: DataFrame, table: str) -> DataFrame:
+    columns = [F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows_loaded"),
+                        F.count_if(F.col(c).isNull()).alias("null_values"),
+                        F.coalesce(F.sum(F.length(c)), F.lit(0)).cast("long").alias("characters"))
+               for c in BRONZE_COLUMNS[table]]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
+
+
+def exported_csv_files(out: TableStore) -> dict[str, list[str]]:
+    """The files of the latest CSV export in `out` by table."""
+    return {t: out.paths(f"{t}_csv") for t in BRONZE_TABLES}
+
+
 def bronze_csv_export(spark: SparkSession, bronze: dict[str, DataFrame],
                       out: TableStore) -> DataFrame:
     """Write each bronze table (repeats kept, no load time) as one gzip CSV file with a header.

@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -163,3 +164,36 @@ def held_out_auc(scored: DataFrame) -> float:
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y")
     test = scored.filter("held_out and actual is not null").select("score", F.col("actual").cast("double").alias("y"))
     return ev.evaluate(test)
+
+
+def care_use(profile: DataFrame, risk: DataFrame, adherence: DataFrame) -> DataFrame:
+    """Per known patient: age, visits, inpatient stays, different diagnoses and different drugs."""
+    return (profile.select("patient_id", F.col("total_encounters").alias("visits"), "conditions")
+            .join(risk.select("patient_id", "age_years", F.col("total_admissions").alias("stays")), "patient_id")
+            .join(adherence.select("patient_id", F.col("unique_medications").alias("drugs")), "patient_id", "left")
+            .select("patient_id", "age_years", "visits", "stays", "conditions", F.coalesce("drugs", F.lit(0)).cast("long").alias("drugs")))
+
+
+def patient_segments(patients: DataFrame, folder: str, k: int = 5) -> DataFrame:
+    """Groups patients into k segments of similar age and care use (k-means on scaled features).
+
+    Counts enter as ln(1 + x), and the mean age stands in for a missing one.
+    Writes the patients, the segments' sizes and means, and the model for
+    scoring new patients to `folder`.
+    """
+    spark, counts = patients.sparkSession, ["visits", "stays", "conditions", "drugs"]
+    patients.write.parquet(f"{folder}/patients")
+    patients = spark.read.parquet(f"{folder}/patients")
+    features = patients.withColumns({"_age": F.col("age_years").cast("double"), **{f"_{c}": F.log1p(c) for c in counts}})
+    model = Pipeline(stages=[
+        Imputer(inputCols=["_age"], outputCols=["_known_age"]),
+        VectorAssembler(inputCols=["_known_age", *[f"_{c}" for c in counts]], outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
+        KMeans(k=k, maxIter=200, tol=1e-6, seed=7, predictionCol="_segment")]).fit(features)
+    model.save(f"{folder}/model")
+    scored = model.transform(features).select(*patients.columns, (F.col("_segment") + 1).cast("long").alias("segment"))
+    scored.write.parquet(f"{folder}/segments")
+    scored = spark.read.parquet(f"{folder}/segments")
+    (scored.groupBy("segment").agg(F.count(F.lit(1)).alias("patients"), *[F.avg(c).alias(f"mean_{c}") for c in ["age_years", *counts]])
+     .write.parquet(f"{folder}/segment_means"))
+    return scored

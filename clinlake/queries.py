@@ -8,6 +8,8 @@ the session's shared work root (see `clinlake.session.work_root`).
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +17,22 @@ from clinlake.operators.current import current_rows
 from clinlake.plans import (
     analytics,
     endpoints,
+    fhir_export,
     identity,
     jobs,
     ingest,
     loads,
     marts,
     models,
+    outcomes,
+    patient_records,
     quality,
     reports,
     staging,
 )
 from clinlake.plans.layers import ClinicalLayers
 from clinlake.session import new_run_dir, stable_run_dir
-from clinlake.schemas import BRONZE_TABLES
+from clinlake.schemas import BRONZE_KEYS, BRONZE_TABLES
 from clinlake.sources import staged_csv
 from clinlake.sources.tables import read_bronze, read_table
 from clinlake.storage import TableStore
@@ -417,6 +422,61 @@ def adherence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.adherence_risk_model(L.medications, L.patients, L.conditions)
 
 
+def _current(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {t: current_rows(df, BRONZE_KEYS[t]) for t, df in _bronze(spark, data_dir).items()}
+
+
+def length_of_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.length_of_stay_quantiles(_layers(spark, data_dir).encounters)
+
+
+def medication_days_covered(spark: SparkSession, data_dir: str) -> DataFrame:
+    dispenses = current_rows(read_table(spark, data_dir, "medication_dispenses"), "dispense_id")
+    return outcomes.medication_days_covered(_layers(spark, data_dir).medications, dispenses)
+
+
+def unplanned_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays of the measure; its yearly table is written under the work root."""
+    discharges = current_rows(read_table(spark, data_dir, "encounter_discharges"), "encounter_id")
+    store = TableStore(spark, new_run_dir(spark, "unplanned-readmissions"))
+    store.replace(outcomes.unplanned_readmissions(_layers(spark, data_dir).readmission_links, discharges), "stays")
+    stays = store.read("stays")
+    store.replace(outcomes.unplanned_readmissions_yearly(stays), "yearly")
+    return stays.drop("encounter_end")
+
+
+def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "patient-history"))
+    return patient_records.update_patient_history(read_bronze(spark, data_dir, "patients"), store)
+
+
+def patient_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "link-repair"))
+    return patient_records.write_repaired_links(_current(spark, data_dir), store)
+
+
+def deidentified_extract(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The written extract. Without a secret, one is made up for this run and forgotten."""
+    L = _layers(spark, data_dir)
+    events = analytics.patient_events(L.encounters, L.conditions, L.medications)
+    store = TableStore(spark, new_run_dir(spark, "deidentified"))
+    store.replace(patient_records.deidentified_extract(events, L.patient_summary, secret or secrets.token_hex(32)), "events")
+    return store.read("events")
+
+
+def fhir_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fhir_export.fhir_bulk_export(_current(spark, data_dir), TableStore(spark, new_run_dir(spark, "fhir-export")))
+
+
+def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of known patients; their sizes, means and the model are saved under the work root."""
+    L = _layers(spark, data_dir)
+    profile = analytics.patient_profile(L.patient_summary, L.encounter_stats, L.conditions,
+                                        L.medication_adherence, L.readmission_risk)
+    care_use = models.care_use(profile, L.readmission_risk, L.medication_adherence)
+    return models.patient_segments(care_use, new_run_dir(spark, "segments"))
+
+
 # Jobs
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,20 +110,29 @@ def load_counts(parsed: DataFrame, lines: DataFrame | None = None) -> DataFrame:
         F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"))
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files under `path` as (file_name, line_number, line).
+def read_csv_files(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
+    """Rows of one table's CSV files, plain or gzip, with their file name and the rejection flag.
 
-    Line numbers follow file order within each input split, which is the
-    whole file for gzip files (they cannot be split). Plain files larger
-    than one split should be staged as a lines table instead.
+    The loader's rules hold, but a quoted field may hold line breaks. A file is
+    therefore read by one task, row by row.
     """
-    df = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_path"), "value",
-                                      F.monotonically_increasing_id().alias("_pos"))
-    w = Window.partitionBy("file_path").orderBy("_pos")
-    base = F.regexp_extract("file_path", r"([^/]+/[^/]+/[^/]+)$", 1)
-    return df.select(F.when(base != "", base).otherwise(F.col("file_path")).alias("file_name"),
-                     F.row_number().over(w).cast("long").alias("line_number"),
-                     F.col("value").alias("line"))
+    names = BRONZE_COLUMNS[table]
+    rows = (spark.read.schema(", ".join(f"`{c}` string" for c in names))
+            .options(header=True, multiLine=True, enforceSchema=True, maxCharsPerColumn=-1, **_CSV_OPTIONS).csv(paths))
+    rows = rows.select(F.col("_metadata.file_name").alias("file_name"), *[null_tokens(F.col(c)).alias(c) for c in names])
+    too_long = [F.coalesce(F.length(d) > MAX_DATE_TEXT, F.lit(False)) for d in DATE_COLUMNS[table]]
+    return rows.withColumn("rejected", F.array_contains(F.array(*too_long), True))
+
+
+def csv_folder_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The files of a folder by the bronze table they are named after (`patients.csv`, `patients.csv.gz`)."""
+    jvm = spark.sparkContext._jvm
+    found = {}
+    for table in BRONZE_COLUMNS:
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}.csv*")
+        fs = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        found[table] = [f.getPath().toString() for f in fs.globStatus(pattern) or []]
+    return found
 
 
 def csv_field(c: Column) -> Column:

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["patients", "encounters", "conditions", "medications", "fhir_bundles",
-          "staged_csv_lines"]
+          "staged_csv_lines", "medication_dispenses", "encounter_discharges"]
 
 
 def _norm(v):

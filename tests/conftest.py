@@ -50,7 +50,8 @@ def untied_odd_dir(odd_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("untied") / "odd"
     shutil.copytree(odd_dir, folder, copy_function=shutil.copyfile)
     folder.chmod(0o755)
-    for table, key in (("encounters", "encounter_id"), ("conditions", "condition_id"), ("medications", "medication_id")):
+    for table, key in (("encounters", "encounter_id"), ("conditions", "condition_id"), ("medications", "medication_id"),
+                       ("medication_dispenses", "dispense_id"), ("encounter_discharges", "encounter_id")):
         (folder / f"{table}.parquet").unlink()
         duckdb.sql(f"""COPY (SELECT * FROM '{odd_dir}/{table}.parquet' t WHERE {key} IS NULL OR
             (SELECT count(DISTINCT u) FROM '{odd_dir}/{table}.parquet' u WHERE u.{key} = t.{key} AND u._loaded_at = t._loaded_at) = 1)

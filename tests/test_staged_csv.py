@@ -80,10 +80,8 @@ def test_export_round_trip(spark, odd_dir, tmp_path):
         assert written[table] == bronze[table].count()
         files = [p for p in out.paths(f"{table}_csv")]
         assert len(files) == 1
-        lines = staged_csv.read_csv_lines(spark, files[0]).withColumn(
-            "file_name", F.lit(f"{table}.csv"))
-        assert lines.filter("line_number = 1").first()["line"] == ",".join(cols)
-        back = staged_csv.accepted_rows(staged_csv.parse_staged_lines(lines), table)
+        assert spark.read.text(files[0]).first()["value"] == ",".join(cols)
+        back = staged_csv.read_csv_files(spark, files, table).filter("NOT rejected").select(cols)
         expect = bronze[table].select(*[F.when(~F.col(c).isin("NULL", "null"), F.col(c)).alias(c)
                                         for c in cols])
         dates = [c for c in staged_csv.DATE_COLUMNS[table]]
@@ -92,6 +90,33 @@ def test_export_round_trip(spark, odd_dir, tmp_path):
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expect.collect()), key=repr)
 
 
+def test_csv_folder_load_keeps_line_breaks(spark, tmp_path):
+    """A folder of one plain and one gzip file; the other tables have no file and stay empty."""
+    import gzip
+    long_date = "2" * 51
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "patients.csv").write_text(
+        "patient_id,first_name,last_name,birth_date,gender,city,state,postal_code\n"
+        'p1," Ann ","O""Neil, Jr",1980,NULL,"New\nTown",null,01234\n'
+        "\n"
+        "p2,Short\n"
+        f"p3,Late,Date,{long_date},,,,\n"
+        "p4,a,b,1990,male,c,d,e,one,too many\n")
+    with gzip.open(tmp_path / "in" / "conditions.csv.gz", "wt", newline="") as f:
+        f.write('condition_id,patient_id,encounter_id,code,description,onset_date,recorded_date\nc1,p1,e1,7,"a\r\nb\n\nc",,\n')
+    store = TableStore(spark, str(tmp_path / "out"))
+    files = staged_csv.csv_folder_files(spark, str(tmp_path / "in"))
+    report = {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in loads.csv_folder_load(spark, files, store).collect()}
+    rows = {r["patient_id"]: tuple(r)[1:8] for r in store.read("patients").collect()}
+    assert rows == {"p1": (" Ann ", 'O"Neil, Jr', "1980", None, "New\nTown", None, "01234"),
+                    "p2": ("Short", None, None, None, None, None, None), "p4": ("a", "b", "1990", "male", "c", "d", "e")}
+    assert store.read("conditions").first()["description"] == "a\r\nb\n\nc"
+    assert [r["file_name"] for r in store.read("rejected_patients").collect()] == ["patients.csv"]
+    assert report["patients", "city"] == (3, 1, 9)
+    assert report["medications", "status"] == (0, 0, 0)
+    assert len(report) == sum(len(c) for c in BRONZE_COLUMNS.values())
+
+
 def _store_with(spark, tmp_path, name, bronze):
     store = TableStore(spark, str(tmp_path / name))
     for t, df in bronze.items():
