@@ -41,7 +41,11 @@ def features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def ftrl(data: np.ndarray, starts: np.ndarray, labels: np.ndarray, epochs: int = 2,
          alpha: float = 3.0, beta: float = 1.0, l1: float = 0.1, l2: float = 0.01) -> np.ndarray:
     """Weights after epochs of one update per text; the last weight is the bias."""
-    slots, values, at = features(data, starts)
+    found = [features(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a]) for a, b in blocks(starts)]
+    slots = np.concatenate([np.zeros(0, np.int32), *[f[0].astype(np.int32) for f in found]])
+    values = np.concatenate([np.zeros(0), *[f[1] for f in found]])
+    at = np.concatenate([[0], *[np.diff(f[2]) for f in found]]).cumsum()
+    del found
     z, n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
 
     def weights(i: np.ndarray | slice) -> np.ndarray:
@@ -76,6 +80,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         found = found.sort_values(["k", "y", "t"])
         data, starts = text_buffer(pa.array(found["t"], pa.large_string()))
         w = ftrl(data, starts, found["y"].to_numpy())
+        pa.default_memory_pool().release_unused()  # the worker may stay idle beside others
         slots = np.flatnonzero(w)
         return pd.DataFrame({"slot": slots, "weight": w[slots]})
 
