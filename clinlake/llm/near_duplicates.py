@@ -7,6 +7,13 @@ go adapts to each region, as a crowded region pushes its nearest relatives
 together. Sorted neighbours are candidates, and a candidate counts only if the
 full sets are similar enough. Sorting spreads a crowd of copies over many
 tasks, and the number of candidates is proportional to the number of sets.
+
+Neighbours alone miss links in a crowd: hundreds of edited copies may each be
+similar to their original and to nothing else, but only a few can stand beside
+it. So wherever sets of different groups begin a tree with the same values,
+all of them are compared, in cells that each fit in a task. First every set is
+tried against its most promising partner and the middle of its cell, which
+joins most such copies; then all pairs still apart are settled on full sets.
 """
 
 from __future__ import annotations
@@ -27,8 +34,10 @@ PERCENT = 80
 TREES, DEPTH = 16, 5
 #: MinHash values that neighbours must share.
 SHARED = 2
-#: How far apart in sorted order two candidates may stand.
+#: How far apart in sorted order two neighbours may stand.
 REACH = 2
+#: Sets, and shingles in all, that a block of a region holds on average; a cell is two blocks.
+BLOCK, BLOCK_SHINGLES = 400, 1_000_000
 
 _draw = np.random.default_rng(31)
 _FACTORS = _draw.integers(0, 2**32, TREES * DEPTH, dtype=np.uint32) | np.uint32(1)
@@ -123,6 +132,104 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b")
 
 
+def _regions(sets: DataFrame) -> DataFrame:
+    """(region, tree, doc, n) for each tree in which a set shares its first SHARED values with another set."""
+    starts = F.array(*[F.substring("signature", 1 + 4 * DEPTH * t, 4 * SHARED) for t in range(TREES)])
+    rows = sets.select("doc", "n", F.posexplode(starts).alias("tree", "start")).select(F.xxhash64("tree", "start").alias("region"), "tree", "doc", "n")
+    return rows.join(rows.groupBy("region").count().filter("count > 1").select("region"), "region")
+
+
+def _cells(regions: DataFrame, group: DataFrame) -> DataFrame:
+    """(cell, tree, doc, group) of the regions that hold several groups. Any two sets of a region share a cell."""
+    rows = regions.join(group.toDF("doc", "group"), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES))
+    mixed = rows.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"), blocks.alias("blocks")).filter("low < high")
+    rows = rows.join(mixed, "region").withColumn("own", F.expr("pmod(xxhash64(doc), blocks)"))
+    rows = rows.withColumn("other", F.expr("explode(filter(sequence(0L, blocks - 1), x -> x <> own or blocks = 1))"))
+    return rows.select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "tree", "doc", "group")
+
+
+def _by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one cell after another, from batches sorted by their first column, the cell."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cell = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if held and b > a and held[0].column(0)[0].as_py() != cell[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if b > a:
+                held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _promising(cells: DataFrame, sets: DataFrame, percent: int, best: bool) -> DataFrame:
+    """Sets of different groups whose MinHash values don't rule out that they are similar.
+
+    With best, pairs (a, b): each set with its most promising partner and with
+    the set most like all others of the cell. Otherwise (cell, doc, group) of
+    every set that has a partner. A pair is ruled out if it agrees on fewer
+    values than expected by six standard deviations. It counts only in the
+    first tree that brings it together.
+    """
+    values, share = TREES * DEPTH, percent / 100
+    least = values * share - 6 * (values * share * (1 - share)) ** 0.5
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_cell(batches):
+            tree, doc, group = rows["tree"][0].as_py(), rows["doc"].to_numpy(), rows["group"].to_numpy()
+            least_values = np.frombuffer(text_buffer(rows["signature"].combine_chunks())[0].tobytes(), np.uint32).reshape(len(doc), values)
+            agree = np.zeros((len(doc), len(doc)), np.int16)
+            for column in np.ascontiguousarray(least_values.T):
+                agree += column[:, None] == column
+            hopeful = (agree >= least) & (group[:, None] != group)
+            if hopeful.any():
+                for t in range(tree):
+                    _, start = np.unique(least_values[:, t * DEPTH : t * DEPTH + SHARED], axis=0, return_inverse=True)
+                    hopeful &= start[:, None] != start
+            some = np.flatnonzero(hopeful.any(1))
+            if len(some) and best:
+                middle = agree.sum(1, dtype=np.int64).argmax()
+                near = np.flatnonzero(hopeful[middle])
+                x, y = np.append(doc[some], doc[near]), np.append(doc[np.where(hopeful, agree, -1)[some].argmax(1)], np.full(len(near), doc[middle]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
+            elif len(some):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), rows["cell"][0].as_py())), pa.array(doc[some]), pa.array(group[some])], ["cell", "doc", "group"])
+
+    rows = cells.join(sets.select("doc", "signature"), "doc").select("cell", "tree", "doc", "group", "signature")
+    found = rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(find, "a long, b long" if best else "cell long, doc long, group long")
+    return found.distinct() if best else found
+
+
+def _links_in_cells(cells: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all groups of a cell which have similar sets, by comparing every two sets of different groups."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_cell(batches):
+            doc, group = rows["doc"].to_numpy(), rows["group"].to_numpy().copy()
+            data, starts = text_buffer(rows["shingles"].combine_chunks())
+            names, every = np.unique(np.frombuffer(data.tobytes(), np.uint64), return_inverse=True)
+            at, has = starts // 8, np.zeros(len(names), np.int32)
+            size, a, b = np.diff(at), [], []
+            for i in range(len(doc)):
+                if (group == group[0]).all():
+                    break
+                own = every[at[i] : at[i + 1]]
+                has[own] = 1
+                both = np.add.reduceat(has[every], at[:-1])
+                has[own] = 0
+                similar = np.flatnonzero((100 * both >= percent * (size[i] + size - both)) & (group != group[i]))
+                joined, first = np.unique(group[similar], return_index=True)
+                a += [int(doc[i])] * len(joined)
+                b += doc[similar[first]].tolist()
+                group[np.isin(group, joined)] = group[i]
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    rows = cells.join(full, "doc").select("cell", "doc", "group", "shingles")
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """key, n_shingles and component_id, the least key among all documents reachable over near-duplicate links.
 
@@ -134,18 +241,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     texts = text_rows(docs).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("doc is not null")
     signed = cut_lineage(_signatures(texts, shingle))
     sets = signed.filter("n > 0").groupBy("n", "whole").agg(F.min("doc").alias("doc"), F.min("signature").alias("signature"))
-    candidates = cut_lineage(_neighbours(sets))
-    wanted = candidates.selectExpr("explode(array(a, b)) as doc").distinct()
-    full = cut_lineage(_shingle_sets(texts.join(wanted, "doc", "left_semi"), shingle))
-
-    # The closest pair of each set joins most groups; of the rest only pairs across groups matter.
-    closest = candidates.groupBy("a").agg(F.max_by("b", F.struct("depth", -F.col("b"))).alias("b"))
-    links = cut_lineage(_similar(closest, full, percent))
-    group = linked_components(links)
-    ends = [group.select(F.col("node").alias(x), F.col("label").alias(f"{x}_group")) for x in "ab"]
-    rest = candidates.join(closest, ["a", "b"], "left_anti").join(ends[0], "a", "left").join(ends[1], "b", "left")
-    rest = rest.filter("coalesce(a_group, a) <> coalesce(b_group, b)")
-    group = linked_components(links.union(_similar(rest, full, percent)))
+    regions = cut_lineage(_regions(sets))
+    full = cut_lineage(_shingle_sets(texts.join(regions.select("doc").distinct(), "doc", "left_semi"), shingle))
+
+    # The closest neighbour of each set joins most groups; after that only pairs across groups matter.
+    closest = _neighbours(sets).groupBy("a").agg(F.max_by("b", F.struct("depth", -F.col("b"))).alias("b"))
+    group = linked_components(_similar(closest, full, percent))
+    pairs = _promising(_cells(regions, group), sets, percent, best=True)
+    group = linked_components(group.toDF("a", "b").union(_similar(pairs, full, percent)))
+    apart = _promising(_cells(regions, group), sets, percent, best=False)
+    group = linked_components(group.toDF("a", "b").union(_links_in_cells(apart, full, percent)))
 
     first = sets.select("n", "whole", F.col("doc").alias("node")).join(group, "node", "left").select("n", "whole", F.coalesce("label", "node").alias("group"))
     return signed.join(first, ["n", "whole"], "left").select(

@@ -112,6 +112,24 @@ def test_near_duplicate_groups_equal_all_pairs(spark, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_copies_linked_only_through_their_original(spark, monkeypatch):
+    rng = random.Random(12)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    rows = [(0, " ".join(original), None, None, 0)]
+    for i in range(1, 601):  # 82% like the original, about 67% like each other
+        own = list(original)
+        for at in rng.sample(range(1, 79), 8):
+            own[5 * at] = f"new{i}"
+        rows.append((i, " ".join(own), None, None, 0))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert near_duplicates.near_duplicate_groups(docs).filter("component_id <> 0").count() == 0
+    # The last comparison alone finds them too, also over many cells.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    promising = near_duplicates._promising
+    monkeypatch.setattr(near_duplicates, "_promising", lambda *a, best: promising(*a, best=best).limit(0) if best else promising(*a, best=best))
+    assert near_duplicates.near_duplicate_groups(docs).filter("component_id <> 0").count() == 0
+
+
 def test_benchmark_windows_are_found_like_a_plain_search(spark, docs, texts, nothing):
     items = {"a": prose(1, 60)[50:200], "b": "One, two; THREE", "c": None, "d": "", "e": "river"}
     size, word = 6, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
