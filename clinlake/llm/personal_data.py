@@ -30,7 +30,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\s]*[0-9@][^\s]*")
+_TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 _LOCAL_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _EDGES = ".,;:!?\"'()[]{}<>|"
 
@@ -175,7 +175,7 @@ def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text", rows: in
 def all_spans(text: str, field: Field) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Spans the patterns find, and those together with what the field adds. Added spans don't touch the others."""
     base = pattern_spans(text)
-    tokens = _tokens(text, base) if base else []  # without a fixed label there is nothing to agree with
+    tokens = _tokens(text, base)
     if all(t[3] for t in tokens):
         return base, base
     added: list[list[int]] = []

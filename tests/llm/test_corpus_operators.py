@@ -262,6 +262,17 @@ def test_personal_data_patterns_and_agreement(spark, nothing):
     assert personal_data.fit_field(nothing).shape[0, 0] > 0
 
 
+def test_personal_data_that_no_pattern_matches(spark):
+    # All addresses and numbers here are made up for the test.
+    rows = [f"{prose(i, 9)} write to name{i}@example.org or {prose(i, 3)} room {i} {prose(i, 3)}" for i in range(200)]
+    docs = spark.createDataFrame([(i, t, "", "", 0) for i, t in enumerate(rows)], SCHEMA)
+    field = personal_data.fit_field(docs)
+    text = "please write to info@müller.de in room 12"
+    assert personal_data.all_spans(text, field) == ([], [(16, 0, 30)])
+    assert personal_data.all_spans("nothing to find", field) == ([], [])
+    assert personal_data.all_spans("z" * 200_000 + " 7", field) == ([], [])
+
+
 def test_secret_scan_on_held_out_findings(spark, nothing):
     # The tokens are random text made for the test.
     rng = random.Random(5)
