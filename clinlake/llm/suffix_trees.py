@@ -1,10 +1,11 @@
-"""Removal of long repeated word sequences with prefix-partitioned suffix trees.
+"""Removal of long repeated word sequences, with suffix trees for partial repeats.
 
-Suffixes that begin with the same words form a subtree. The prefix that
-defines a subtree is as long as it takes for its suffixes to fit in a task.
-Each subtree is grown word by word: suffixes that differ in the next word part,
-and a suffix left alone is a leaf and is done. A branch that still holds two
-suffixes at the depth of a window is a repeat.
+The repeats module marks segments that are copied whole by counting hashes of
+their contents, and groups the other contents that may share a window by the
+smallest hash among their grams. The suffixes of such a group form a tree that
+is grown word by word: suffixes that differ in the next word part, and a suffix
+left alone is a leaf and is done. A branch that still holds two suffixes at the
+depth of a window is a repeat.
 """
 
 from __future__ import annotations
