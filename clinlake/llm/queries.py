@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm import (
-    decontaminate, language, near_duplicates, packing, personal_data, quality, run_index, suffix_trees, vector_search)
+    decontaminate, language, near_duplicates, packing, personal_data, quality, run_index, set_tries, suffix_trees, vector_search)
 
 QUALITY_CUT = 0.3
 
@@ -71,6 +71,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component of texts with nearly the same three-word shingles."""
+    return set_tries.similar_documents(table(spark, data_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector id."""
     return vector_search.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
