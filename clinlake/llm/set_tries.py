@@ -41,28 +41,33 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Rec
 
 def _name(grams: np.ndarray) -> int:
     """A hash of the whole set."""
-    return int(mix(mix(grams * np.uint64(3)).sum(dtype=np.uint64) + np.uint64(len(grams))).view(np.int64))
+    return int(mix(mix(grams * np.uint64(3)).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
 def part_hashes(grams: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Hashes of a sorted set's parts. Any two sets that are similar enough have one in common.
+    """Hashes of a sorted set's largest parts. Any two sets that are similar enough have one in common.
 
     Parts are ranges of hash values, and how many there are depends on the
     set's size to the next power of two. A set near that power gets the parts of
-    larger sets too. A set with so many empty parts that all others might differ
-    adds single n-grams, as many as one at least must be in a similar set.
+    larger sets too. One part more than a similar set can differ in is taken,
+    the largest first, and all others of the least size taken. If too few parts
+    hold anything, single n-grams are added, as many as one at least must be in
+    a similar set.
     """
     n, found = len(grams), []
     top = 1 << int(n).bit_length()
     for limit in (top, 2 * top) if 100 * n >= percent * top else (top,):
-        differ = (2 * limit - 2) * (100 - percent) // (100 + percent)
-        parts = differ + differ // 4 + 1
+        differ = (n + min(100 * n // percent, limit - 1)) * (100 - percent) // (100 + percent)
+        parts = (2 * limit - 2) * (100 - percent) // (100 + percent) * 9 // 8 + 1
         part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        sums = np.add.reduceat(mix(grams * np.uint64(5)), first)
-        found.append(mix(sums + part[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(limit)))
-        if len(first) <= differ:
+        sums = mix(np.add.reduceat(mix(grams * np.uint64(5)), first) + part[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(limit))
+        if len(first) > differ:
+            many = np.diff(first, append=n)
+            sums = sums[many >= np.partition(many, len(many) - 1 - differ)[len(many) - 1 - differ]]
+        else:
             found.append(mix(grams[: n - -(-percent * n // 100) + 1] + np.uint64(limit)))
+        found.append(sums)
     return np.concatenate(found)
 
 
