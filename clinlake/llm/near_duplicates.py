@@ -11,9 +11,9 @@ tasks, and the number of candidates is proportional to the number of sets.
 Neighbours alone miss links in a crowd: hundreds of edited copies may each be
 similar to their original and to nothing else, but only a few can stand beside
 it. So wherever sets of different groups begin a tree with the same values,
-all of them are compared, in cells that each fit in a task. First every set is
-tried against its most promising partner and the middle of its cell, which
-joins most such copies; then all pairs still apart are settled on full sets.
+their signatures are compared too. All sets connected by promising signatures
+form a family, and within it whole sets are compared, in cells that each fit in
+a task.
 """
 
 from __future__ import annotations
@@ -26,18 +26,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.bytetext import LOWER, blocks, mix, prefix_hashes, span_hashes, text_buffer, text_rows, words_of
+from clinlake.llm.crowds import by_cell, first_cells, later_cells
 from clinlake.operators.components import linked_components
 from clinlake.session import cut_lineage
 
-SHINGLE = 5
+SHINGLE = 4
 PERCENT = 80
 TREES, DEPTH = 16, 5
 #: MinHash values that neighbours must share.
 SHARED = 2
 #: How far apart in sorted order two neighbours may stand.
 REACH = 2
-#: Sets, and shingles in all, that a block of a region holds on average; a cell is two blocks.
-BLOCK, BLOCK_SHINGLES = 400, 1_000_000
+#: Sets from which on a region is split by one more value.
+CROWDED = 1000
 
 _draw = np.random.default_rng(31)
 _FACTORS = _draw.integers(0, 2**32, TREES * DEPTH, dtype=np.uint32) | np.uint32(1)
@@ -57,7 +58,7 @@ def shingle_hashes(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.
 
 
 def _signatures(texts: DataFrame, size: int) -> DataFrame:
-    """doc, number of distinct shingles, a hash of the set, and its MinHash values tree by tree, big-endian."""
+    """doc, number of distinct shingles, a hash of the set, its MinHash values tree by tree, big-endian, and their last bytes."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = text_buffer(batch.column(1))
@@ -75,10 +76,11 @@ def _signatures(texts: DataFrame, size: int) -> DataFrame:
                         least[full, k] = np.minimum.reduceat(value * np.uint32(0x2C1B3C6D), cuts)
                 whole = np.array([mix(s * np.uint64(3)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole), pa.array([r.tobytes() for r in least], pa.binary())],
-                    ["doc", "n", "whole", "signature"])
+                    [batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole), pa.array([r.tobytes() for r in least], pa.binary()),
+                     pa.array([r.tobytes() for r in least.astype(np.uint8)], pa.binary())],
+                    ["doc", "n", "whole", "signature", "brief"])
 
-    return texts.mapInArrow(sign, "doc long, n long, whole long, signature binary")
+    return texts.mapInArrow(sign, "doc long, n long, whole long, signature binary, brief binary")
 
 
 def _neighbours(sets: DataFrame) -> DataFrame:
@@ -105,113 +107,69 @@ def _neighbours(sets: DataFrame) -> DataFrame:
     return ordered.mapInArrow(pair, "a long, b long, depth long").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
 
 
-def _shingle_sets(texts: DataFrame, size: int) -> DataFrame:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, starts = text_buffer(batch.column(1))
-            for a, b in blocks(starts):
-                hashes, at = shingle_hashes(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], size)
-                sets = [np.unique(hashes[i:j]).tobytes() for i, j in zip(at[:-1].tolist(), at[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(sets, pa.binary())], ["doc", "shingles"])
+def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose MinHash values don't rule out that they are similar."""
+    least = _least_agreement(percent)
 
-    return texts.mapInArrow(build, "doc long, shingles binary")
+    @F.arrow_udf("boolean")
+    def hopeful(left: pa.Array, right: pa.Array) -> pa.Array:
+        left, right = (text_buffer(c)[0].reshape(len(c), -1) for c in (left, right))
+        return pa.array((left == right).sum(1) >= least)
 
+    left, right = sets.select(F.col("doc").alias("a"), F.col("brief").alias("left")), sets.select(F.col("doc").alias("b"), F.col("brief").alias("right"))
+    return pairs.select("a", "b").join(left, "a").join(right, "b").filter(hopeful("left", "right")).select("a", "b")
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have at least percent of their union in common."""
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pa.array(out, pa.bool_())
 
-    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
-    return pairs.select("a", "b").join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b")
+def _least_agreement(percent: int) -> float:
+    """MinHash values that similar sets share at least, less six standard deviations."""
+    values, share = TREES * DEPTH, percent / 100
+    return values * share - 6 * (values * share * (1 - share)) ** 0.5
 
 
 def _regions(sets: DataFrame) -> DataFrame:
-    """(region, tree, doc, n) for each tree in which a set shares its first SHARED values with another set."""
-    starts = F.array(*[F.substring("signature", 1 + 4 * DEPTH * t, 4 * SHARED) for t in range(TREES)])
-    rows = sets.select("doc", "n", F.posexplode(starts).alias("tree", "start")).select(F.xxhash64("tree", "start").alias("region"), "tree", "doc", "n")
-    return rows.join(rows.groupBy("region").count().filter("count > 1").select("region"), "region")
-
-
-def _cells(regions: DataFrame, group: DataFrame) -> DataFrame:
-    """(cell, tree, doc, group) of the regions that hold several groups. Any two sets of a region share a cell."""
-    rows = regions.join(group.toDF("doc", "group"), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES))
-    mixed = rows.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"), blocks.alias("blocks")).filter("low < high")
-    rows = rows.join(mixed, "region").withColumn("own", F.expr("pmod(xxhash64(doc), blocks)"))
-    rows = rows.withColumn("other", F.expr("explode(filter(sequence(0L, blocks - 1), x -> x <> own or blocks = 1))"))
-    return rows.select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "tree", "doc", "group")
-
-
-def _by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of one cell after another, from batches sorted by their first column, the cell."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        cell = batch.column(0).to_numpy()
-        cuts = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if held and b > a and held[0].column(0)[0].as_py() != cell[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            if b > a:
-                held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _promising(cells: DataFrame, sets: DataFrame, percent: int, best: bool) -> DataFrame:
-    """Sets of different groups whose MinHash values don't rule out that they are similar.
-
-    With best, pairs (a, b): each set with its most promising partner and with
-    the set most like all others of the cell. Otherwise (cell, doc, group) of
-    every set that has a partner. A pair is ruled out if it agrees on fewer
-    values than expected by six standard deviations. It counts only in the
-    first tree that brings it together.
-    """
-    values, share = TREES * DEPTH, percent / 100
-    least = values * share - 6 * (values * share * (1 - share)) ** 0.5
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _by_cell(batches):
-            tree, doc, group = rows["tree"][0].as_py(), rows["doc"].to_numpy(), rows["group"].to_numpy()
-            least_values = np.frombuffer(text_buffer(rows["signature"].combine_chunks())[0].tobytes(), np.uint32).reshape(len(doc), values)
-            agree = np.zeros((len(doc), len(doc)), np.int16)
-            for column in np.ascontiguousarray(least_values.T):
+    """(crowd, doc, size) for each tree in which a set shares its first SHARED values, or one more where many do, with another set."""
+    starts = [F.struct(F.substring("signature", 1 + 4 * DEPTH * t, 4 * SHARED).alias("start"), F.substring("signature", 1 + 4 * (DEPTH * t + SHARED), 4).alias("next")) for t in range(TREES)]
+    rows = sets.select("doc", F.col("n").alias("size"), F.posexplode(F.array(*starts)).alias("tree", "path")).select(F.xxhash64("tree", "path.start").alias("region"), "path.next", "doc", "size")
+    rows = rows.join(rows.groupBy("region").agg(F.count("*").alias("many")).filter("many > 1"), "region")
+    return rows.select(F.when(F.col("many") > CROWDED, F.xxhash64("region", "next")).otherwise(F.col("region")).alias("crowd"), "doc", "size")
+
+
+def _promising_in_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) that connect all sets of a cell (cell, doc, group) which may be similar to a set of another group there."""
+    least = _least_agreement(percent)
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in by_cell(batches):
+            doc, group = rows["doc"].to_numpy(), rows["group"].to_numpy()
+            values = text_buffer(rows["brief"].combine_chunks())[0].reshape(len(doc), -1)
+            agree = np.zeros((len(doc), len(doc)), np.uint8)
+            for column in np.ascontiguousarray(values.T):
                 agree += column[:, None] == column
             hopeful = (agree >= least) & (group[:, None] != group)
-            if hopeful.any():
-                for t in range(tree):
-                    _, start = np.unique(least_values[:, t * DEPTH : t * DEPTH + SHARED], axis=0, return_inverse=True)
-                    hopeful &= start[:, None] != start
-            some = np.flatnonzero(hopeful.any(1))
-            if len(some) and best:
-                middle = agree.sum(1, dtype=np.int64).argmax()
-                near = np.flatnonzero(hopeful[middle])
-                x, y = np.append(doc[some], doc[near]), np.append(doc[np.where(hopeful, agree, -1)[some].argmax(1)], np.full(len(near), doc[middle]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
-            elif len(some):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), rows["cell"][0].as_py())), pa.array(doc[some]), pa.array(group[some])], ["cell", "doc", "group"])
-
-    rows = cells.join(sets.select("doc", "signature"), "doc").select("cell", "tree", "doc", "group", "signature")
-    found = rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(find, "a long, b long" if best else "cell long, doc long, group long")
-    return found.distinct() if best else found
-
-
-def _links_in_cells(cells: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join all groups of a cell which have similar sets, by comparing every two sets of different groups."""
+            left, a, b = hopeful.any(1), [], []
+            while left.any():
+                start = int(left.argmax())
+                left[start], near = False, np.array([start])
+                while len(near := np.flatnonzero(hopeful[near].any(0) & left)):
+                    left[near] = False
+                    a, b = [*a, *doc[near].tolist()], [*b, *[int(doc[start])] * len(near)]
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    rows = cells.join(sets.select("doc", "brief"), "doc").select("cell", "doc", "group", "brief")
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(connect, "a long, b long")
+
+
+def _links_in_cells(cells: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all groups of a cell (cell, doc, group) which have similar sets, by comparing every two sets of different groups."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _by_cell(batches):
+        for rows in by_cell(batches):
             doc, group = rows["doc"].to_numpy(), rows["group"].to_numpy().copy()
-            data, starts = text_buffer(rows["shingles"].combine_chunks())
-            names, every = np.unique(np.frombuffer(data.tobytes(), np.uint64), return_inverse=True)
-            at, has = starts // 8, np.zeros(len(names), np.int32)
-            size, a, b = np.diff(at), [], []
+            hashes, at = shingle_hashes(*text_buffer(rows["text"].combine_chunks()), size)
+            sets = [np.unique(hashes[i:j]) for i, j in zip(at[:-1].tolist(), at[1:].tolist())]
+            names, every = np.unique(np.concatenate(sets), return_inverse=True)
+            count = np.array([len(s) for s in sets])
+            at, has, a, b = np.append(0, np.cumsum(count)), np.zeros(len(names), np.int32), [], []
             for i in range(len(doc)):
                 if (group == group[0]).all():
                     break
@@ -219,14 +177,14 @@ def _links_in_cells(cells: DataFrame, full: DataFrame, percent: int) -> DataFram
                 has[own] = 1
                 both = np.add.reduceat(has[every], at[:-1])
                 has[own] = 0
-                similar = np.flatnonzero((100 * both >= percent * (size[i] + size - both)) & (group != group[i]))
+                similar = np.flatnonzero((100 * both >= percent * (count[i] + count - both)) & (group != group[i]))
                 joined, first = np.unique(group[similar], return_index=True)
                 a += [int(doc[i])] * len(joined)
                 b += doc[similar[first]].tolist()
                 group[np.isin(group, joined)] = group[i]
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    rows = cells.join(full, "doc").select("cell", "doc", "group", "shingles")
+    rows = cells.join(texts, "doc").select("cell", "doc", "group", "text")
     return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
 
 
@@ -236,21 +194,27 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Two documents are linked if they share at least percent of the union of
     their shingles; equal sets are linked however many there are. Null texts
     and texts without a word are linked with nothing. key must be a whole
-    number and unique; rows without one are left out.
+    number; rows without one are left out. Different texts under one key may end
+    up in one group, as links are kept by key.
     """
     texts = text_rows(docs).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("doc is not null")
     signed = cut_lineage(_signatures(texts, shingle))
-    sets = signed.filter("n > 0").groupBy("n", "whole").agg(F.min("doc").alias("doc"), F.min("signature").alias("signature"))
-    regions = cut_lineage(_regions(sets))
-    full = cut_lineage(_shingle_sets(texts.join(regions.select("doc").distinct(), "doc", "left_semi"), shingle))
+    sets = signed.filter("n > 0").groupBy("n", "whole").agg(F.min("doc").alias("doc"), F.min("signature").alias("signature"), F.min("brief").alias("brief"))
 
-    # The closest neighbour of each set joins most groups; after that only pairs across groups matter.
+    # The closest neighbour of each set connects most candidates; in the regions around them only pairs across groups matter.
     closest = _neighbours(sets).groupBy("a").agg(F.max_by("b", F.struct("depth", -F.col("b"))).alias("b"))
-    group = linked_components(_similar(closest, full, percent))
-    pairs = _promising(_cells(regions, group), sets, percent, best=True)
-    group = linked_components(group.toDF("a", "b").union(_similar(pairs, full, percent)))
-    apart = _promising(_cells(regions, group), sets, percent, best=False)
-    group = linked_components(group.toDF("a", "b").union(_links_in_cells(apart, full, percent)))
+    near = linked_components(_promising(closest, sets, percent))
+    apart = _promising_in_cells(later_cells(_regions(sets), near), sets, percent)
+    family = linked_components(near.toDF("a", "b").union(apart))
+
+    # Candidates are settled on whole texts, each of which moves to its family once.
+    crowds = cut_lineage(sets.select("doc", F.col("n").alias("size")).join(family.toDF("doc", "crowd"), "doc").select("crowd", "doc", "size"))
+    cells = cut_lineage(first_cells(crowds))
+    links = cut_lineage(_links_in_cells(cells.withColumn("group", F.col("doc")), texts, shingle, percent))
+    group = linked_components(links)
+    large = crowds.join(cells.filter("slices > 1").select("doc").distinct(), "doc", "left_semi")
+    if large.head(1):
+        group = linked_components(links.union(_links_in_cells(later_cells(large, group), texts, shingle, percent)))
 
     first = sets.select("n", "whole", F.col("doc").alias("node")).join(group, "node", "left").select("n", "whole", F.coalesce("label", "node").alias("group"))
     return signed.join(first, ["n", "whole"], "left").select(

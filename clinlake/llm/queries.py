@@ -67,7 +67,7 @@ def without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates by four-word shingles, and whether it is the one to keep."""
-    found = near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"), shingle=4)
+    found = near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from clinlake.llm import (
-    bytetext, decontaminate, language, near_duplicates, packing, personal_data, quality, run_index, secrets, suffix_trees, vector_search)
+    bytetext, crowds, decontaminate, language, near_duplicates, packing, personal_data, quality, run_index, secrets, suffix_trees, vector_search)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = ["river", "stone", "walks", "under", "green", "light", "seven", "paper", "cloud", "north", "Café", "naïve", "x1", "it's"]
@@ -86,7 +86,8 @@ def test_longest_matches_equal_a_search():
     assert run_index.longest_matches(text).tolist() == want
 
 
-def test_near_duplicate_groups_equal_all_pairs(spark, nothing):
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicate_groups_equal_all_pairs(spark, nothing, size):
     base = {i: prose(i, 150).lower().split() for i in range(12)}
     rows, rng = {}, random.Random(4)
     for i, words in base.items():
@@ -99,7 +100,7 @@ def test_near_duplicate_groups_equal_all_pairs(spark, nothing):
     sets = {}
     for i, t in rows.items():
         w = (t or "").lower().split()
-        sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+        sets[i] = {tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
     group = {i: i for i in rows}
     for _ in rows:
         for a in rows:
@@ -107,7 +108,7 @@ def test_near_duplicate_groups_equal_all_pairs(spark, nothing):
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     group[a] = min(group[a], group[b])
     df = spark.createDataFrame([(i, t, None, None, 0) for i, t in rows.items()], SCHEMA)
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicate_groups(df).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicate_groups(df, shingle=size).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in rows}
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
@@ -123,10 +124,10 @@ def test_copies_linked_only_through_their_original(spark, monkeypatch):
         rows.append((i, " ".join(own), None, None, 0))
     docs = spark.createDataFrame(rows, SCHEMA)
     assert near_duplicates.near_duplicate_groups(docs).filter("component_id <> 0").count() == 0
-    # The last comparison alone finds them too, also over many cells.
-    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
-    promising = near_duplicates._promising
-    monkeypatch.setattr(near_duplicates, "_promising", lambda *a, best: promising(*a, best=best).limit(0) if best else promising(*a, best=best))
+    # Comparing the crowded regions alone finds them too, also over many cells.
+    monkeypatch.setattr(crowds, "MEMBERS", 100)
+    neighbours = near_duplicates._neighbours
+    monkeypatch.setattr(near_duplicates, "_neighbours", lambda sets: neighbours(sets).limit(0))
     assert near_duplicates.near_duplicate_groups(docs).filter("component_id <> 0").count() == 0
 
 
