@@ -113,8 +113,8 @@ def write_batch(store: TableStore, files: DataFrame, loaded_at: dt.datetime,
 
     With `tag=None` the four bronze tables are replaced; with a tag the rows
     are appended as parts under that tag (a retry rewrites the same parts),
-    and with `log_table` each file's outcome is appended last, as the
-    batch's commit record. The classification is persisted for the batch
+    and with `log_table` so is each file's outcome. All these tables change
+    together, so no reader sees part of a batch. The classification is persisted for the batch
     (spilling to disk, recomputed if an executor is lost), so each file is
     parsed once. Returns the number of valid files.
     """
@@ -124,29 +124,35 @@ def write_batch(store: TableStore, files: DataFrame, loaded_at: dt.datetime,
         F.when(outcome == "quarantined", F.col("content")).alias("content")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        read = classified.filter(outcome == "read")
-        flat_name = _FLAT_TABLE if tag is None else f"{_FLAT_TABLE}_{tag}"
-        store.replace(flatten_resources(read), flat_name, partition_by=["table_name"])
-        flat = store.read(flat_name, schema=FLAT_SCHEMA)
-        quarantined = classified.filter(outcome == "quarantined").select(
-            "file_name", "received_at", "content",
-            F.length("content").cast("long").alias("text_length"))
-        outputs = {t: _stamp(table_rows(flat, t), loaded_at) for t in BRONZE_TABLES}
-        outputs[QUARANTINE_TABLE] = quarantined
-
-        def publish(name: str, df: DataFrame):
-            return lambda: (store.replace(df, name) if tag is None
-                            else store.append(df, name, tag=tag))
-        run_concurrently([publish(n, df) for n, df in outputs.items()])
-        n_read = read.count()
-        if log_table is not None:
-            store.append(classified.select("file_name", "outcome", F.lit(tag).alias("batch")),
-                         log_table, tag=tag)
+        with store.batch() as out:
+            read = classified.filter(outcome == "read")
+            flat_name = _FLAT_TABLE if tag is None else f"{_FLAT_TABLE}_{tag}"
+            out.replace(flatten_resources(read), flat_name, partition_by=["table_name"])
+            flat = out.read(flat_name, schema=FLAT_SCHEMA)
+            quarantined = classified.filter(outcome == "quarantined").select(
+                "file_name", "received_at", "content",
+                F.length("content").cast("long").alias("text_length"))
+            outputs = {t: _stamp(table_rows(flat, t), loaded_at) for t in BRONZE_TABLES}
+            outputs[QUARANTINE_TABLE] = quarantined
+
+            def publish(name: str, df: DataFrame):
+                return lambda: (out.replace(df, name) if tag is None
+                                else out.append(df, name, tag=tag))
+            run_concurrently([publish(n, df) for n, df in outputs.items()])
+            n_read = read.count()
+            if log_table is not None:
+                out.append(classified.select("file_name", "outcome", F.lit(tag).alias("batch")),
+                           log_table, tag=tag)
     finally:
         classified.unpersist()
     return {"files_read": n_read}
 
 
+def flattened_rows(store: TableStore, tag: str) -> DataFrame:
+    """The rows of all tables that a batch added, with their file names."""
+    return store.read(f"{_FLAT_TABLE}_{tag}", schema=FLAT_SCHEMA)
+
+
 def ingest_report(spark: SparkSession, store: TableStore, files_read: int) -> DataFrame:
     """One row per bronze table: files read and rows now in the table."""
     parts = [store.read(t, schema=bronze_schema(t)).agg(F.count(F.lit(1)).cast("long").alias("rows_written"))
@@ -182,10 +188,8 @@ def bundle_ingest_resume(spark: SparkSession, files: DataFrame, store: TableStor
 
     A batch is the pending files of one UTC day of `received_at`. Its rows
     are appended under a tag made of the day and the number of batches the
-    log already holds for it, and the batch's files are recorded in the log
-    only after all four tables hold them. The batch after an interrupted one
-    thus has the same tag and replaces its parts, even if more files of that
-    day have arrived since.
+    log already holds for it, and appear together with the log of the batch's
+    files, so readers never see rows of an interrupted batch.
     `stop_after_batches` ends the run early, as an interruption would.
     """
     log = store.read(INGEST_LOG_TABLE, schema=LOG_SCHEMA)

@@ -81,15 +81,24 @@ def mart_condition_prevalence(conditions: DataFrame, patients: DataFrame) -> Dat
     window over the aggregated rows, whose number is the size of the
     condition vocabulary, not of the data.
     """
-    total = patients.agg(F.count_distinct("patient_id")).scalar()
-    agg = conditions.groupBy("condition_code", "condition_description").agg(
+    return ranked_conditions(condition_totals(conditions), patients)
+
+
+def condition_totals(conditions: DataFrame) -> DataFrame:
+    """Per (code, description): distinct patients, rows and onset range."""
+    return conditions.groupBy("condition_code", "condition_description").agg(
         F.count_distinct("patient_id").alias("affected_patients"),
         F.count(F.lit(1)).alias("total_occurrences"),
         F.min("onset_date").alias("first_seen"),
         F.max("onset_date").alias("last_seen"))
+
+
+def ranked_conditions(totals: DataFrame, patients: DataFrame) -> DataFrame:
+    """Condition totals with their share of all patients and their rank."""
+    total = patients.agg(F.count_distinct("patient_id")).scalar()
     rank = F.rank().over(Window.orderBy(F.col("affected_patients").desc()))
     # Projected once: the percentage refers to the column, not to the subquery.
-    agg = agg.withColumn("_total", total.cast("long"))
+    agg = totals.withColumn("_total", total.cast("long"))
     return agg.select(
         "condition_code", "condition_description",
         F.col("affected_patients").cast("long").alias("affected_patients"),
@@ -189,31 +198,48 @@ def mart_medication_cost(medications: DataFrame) -> DataFrame:
 
     Rows with neither name nor code are left out. No price is ingested.
     """
-    agg = (medications.filter(F.col("medication_name").isNotNull()
-                              | F.col("medication_code").isNotNull())
-           .groupBy("medication_name", "medication_code").agg(
-               F.count(F.lit(1)).alias("total"), F.count_if("is_active").alias("active"),
-               F.count_distinct("patient_id").alias("patients")))
-    rank = F.rank().over(Window.orderBy(F.col("total").desc()))
-    return agg.select(
+    return ranked_medications(medication_totals(medications))
+
+
+def medication_totals(medications: DataFrame) -> DataFrame:
+    """Per (name, code): prescriptions, active ones and distinct patients."""
+    return (medications.filter(F.col("medication_name").isNotNull()
+                               | F.col("medication_code").isNotNull())
+            .groupBy("medication_name", "medication_code").agg(
+                F.count(F.lit(1)).alias("total_prescriptions"),
+                F.count_if("is_active").alias("total_active"),
+                F.count_distinct("patient_id").alias("patients_prescribed")))
+
+
+def ranked_medications(totals: DataFrame) -> DataFrame:
+    """Drug totals with the active share and the rank by prescriptions."""
+    rank = F.rank().over(Window.orderBy(F.col("total_prescriptions").desc()))
+    return totals.select(
         "medication_name", "medication_code",
-        F.col("total").cast("long").alias("total_prescriptions"),
-        F.col("active").cast("long").alias("total_active"),
-        F.col("patients").cast("long").alias("patients_prescribed"),
-        half_up_pct("active", "total").alias("active_rate_pct"),
+        *[F.col(c).cast("long").alias(c) for c in ("total_prescriptions", "total_active", "patients_prescribed")],
+        half_up_pct("total_active", "total_prescriptions").alias("active_rate_pct"),
         rank.cast("long").alias("prescription_rank"))
 
 
 def mart_encounter_analysis(encounters: DataFrame) -> DataFrame:
     """Per raw class (NULL one class): visits, distinct patients, mean duration, share of visits."""
+    return class_shares(class_totals(encounters))
+
+
+def class_totals(encounters: DataFrame) -> DataFrame:
+    """Per raw class: visits, distinct patients and mean duration."""
     agg = encounters.groupBy("encounter_class").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_distinct("patient_id").alias("patients"),
         F.sum("duration_minutes").alias("dur_sum"),
         F.count("duration_minutes").alias("dur_n"))
-    all_rows = F.sum("total").over(Window.partitionBy())
     return agg.select(
         "encounter_class", F.col("total").cast("long").alias("total_encounters"),
         F.col("patients").cast("long").alias("unique_patients"),
-        half_up_mean("dur_sum", "dur_n").alias("avg_duration_minutes"),
-        half_up_pct("total", all_rows).alias("encounter_pct"))
+        half_up_mean("dur_sum", "dur_n").alias("avg_duration_minutes"))
+
+
+def class_shares(totals: DataFrame) -> DataFrame:
+    """Class totals with each class's share of all visits."""
+    all_rows = F.sum("total_encounters").over(Window.partitionBy())
+    return totals.select("*", half_up_pct("total_encounters", all_rows).alias("encounter_pct"))

@@ -84,14 +84,28 @@ def staging_views(bronze: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF,
             if only is None or table == only}
 
 
-def publish_views(spark: SparkSession, views: dict[str, DataFrame]) -> DataFrame:
+def _view_text(view: DataFrame, folder: str) -> str:
+    """The view's columns as SQL over a Parquet folder."""
+    columns = view._jdf.queryExecution().analyzed().projectList()
+    listed = ", ".join(columns.apply(i).sql() for i in range(columns.size()))
+    return f"SELECT {listed} FROM parquet.`{folder.replace('`', '``')}`"
+
+
+def publish_views(spark: SparkSession, views: dict[str, DataFrame], folders: dict[str, str] | None = None) -> DataFrame:
     """Register each view by name (lazy: nothing is copied) and count its rows.
 
+    With `folders`, the Parquet folder of each view's bronze table, a view is
+    kept as SQL text and looks for the folder's files at every query, so later
+    loads show. Otherwise it stays with the files of its DataFrame.
+
     The counts run as one job: each view contributes a partial count, and the
     union is a narrow operation.
     """
     for name, df in views.items():
-        df.createOrReplaceTempView(name)
+        if folders:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {_view_text(df, folders[name])}")
+        else:
+            df.createOrReplaceTempView(name)
     parts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("view_name"), "row_count") for name in views]
     out = parts[0]

@@ -61,7 +61,8 @@ def stg_medications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.publish_views(spark, _layers(spark, data_dir).views)
+    folders = {view: f"{data_dir.rstrip('/')}/{table}.parquet" for view, table in staging.STAGING_VIEWS.items()}
+    return staging.publish_views(spark, _layers(spark, data_dir).views, folders)
 
 
 # Marts and intermediate models

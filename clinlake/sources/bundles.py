@@ -8,10 +8,11 @@ Each file gets one outcome:
   (files in subfolders are not read);
 - 'skipped_empty': the text is empty;
 - 'quarantined': the text is not one valid JSON object, white space around it
-  aside; an object that repeats a key is not valid either;
+  aside;
 - 'read': everything else, including '{}'.
 
-Each text is parsed once into a VARIANT, files of every size alike.
+Each text is parsed once into a VARIANT, files of every size alike. Where an
+object repeats a key the last value counts; the session is set to allow that.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ def read_bundle_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def classify_bundles(files: DataFrame) -> DataFrame:
     """Adds `outcome` and, for read files, `entries` (ARRAY<VARIANT>, NULL if not an array)."""
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     content = F.col("content")
     name_ok = F.col("file_name").endswith(".json") & ~F.col("file_name").contains("/")
     empty = content.isNull() | (content == "")

@@ -110,8 +110,8 @@ def load_counts(parsed: DataFrame, lines: DataFrame | None = None) -> DataFrame:
         F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"))
 
 
-def read_csv_files(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
-    """Rows of one table's CSV files, plain or gzip, with their file name and the rejection flag.
+def read_csv_files(spark: SparkSession, paths: list[str], table: str, name: Column | None = None) -> DataFrame:
+    """Rows of one table's CSV files, plain or gzip, with their file name (or `name`) and the rejection flag.
 
     The loader's rules hold, but a quoted field may hold line breaks. A file is
     therefore read by one task, row by row.
@@ -119,7 +119,7 @@ def read_csv_files(spark: SparkSession, paths: list[str], table: str) -> DataFra
     names = BRONZE_COLUMNS[table]
     rows = (spark.read.schema(", ".join(f"`{c}` string" for c in names))
             .options(header=True, multiLine=True, enforceSchema=True, maxCharsPerColumn=-1, **_CSV_OPTIONS).csv(paths))
-    rows = rows.select(F.col("_metadata.file_name").alias("file_name"), *[null_tokens(F.col(c)).alias(c) for c in names])
+    rows = rows.select((F.col("_metadata.file_name") if name is None else name).alias("file_name"), *[null_tokens(F.col(c)).alias(c) for c in names])
     too_long = [F.coalesce(F.length(d) > MAX_DATE_TEXT, F.lit(False)) for d in DATE_COLUMNS[table]]
     return rows.withColumn("rejected", F.array_contains(F.array(*too_long), True))
 

@@ -12,17 +12,30 @@ after it, the latest committed attempt of that tag. Re-running an
 interrupted batch under the same tag therefore supersedes the earlier
 attempt instead of adding its rows twice. Nothing is removed: superseded
 segments stay until an operator prunes them.
+
+Tables that belong together are written through a `batch`: its segments count
+only once the batch's own file names them, so readers see all of them or none.
+
+`update` changes the rows of some keys. From then on the table lies in buckets
+by a hash of its key, and a base is a list of bucket folders: an update writes
+the buckets it touches and lists the others where they are.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinlake.operators.keys import by_key
+
 _ZERO_KEY = "0" * 28
+_BUCKET = "_bucket"
+_LISTING = "_folders.json"
 
 
 def _new_key() -> str:
@@ -32,17 +45,36 @@ def _new_key() -> str:
 class TableStore:
     """A folder of named tables in a shared file system (HDFS, object store, local)."""
 
+    #: Name of the batch that new segments belong to, if any.
+    _batch: str | None = None
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def batch(self) -> "Batch":
+        """Tables written through `with store.batch() as b` appear together when the block ends without an error."""
+        return Batch(self.spark, self.root)
+
+    def _file(self, path: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+
+    def _write_text(self, path: str, text: str) -> None:
+        fs, path = self._file(path)
+        out = fs.create(path, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def _segment(self, start: str) -> str:
+        return f"{start}{_new_key()}" + (f"@{self._batch}" if self._batch else "")
+
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _committed(self, name: str) -> list[str]:
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.table_path(name))
-        fs = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        fs, path = self._file(self.table_path(name))
         if not fs.exists(path):
             return []
         out = []
@@ -51,7 +83,9 @@ class TableStore:
             if st.isDirectory() and seg.startswith(("base-", "part-")) and fs.exists(
                     jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(seg)
-        return out
+        batches = {seg.partition("@")[2] for seg in out} - {"", self._batch}
+        open_ = {b for b in batches if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_batches/{b}.json"))}
+        return [seg for seg in out if seg.partition("@")[2] not in open_]
 
     def _live(self, name: str) -> tuple[str | None, list[str]]:
         segs = self._committed(name)
@@ -74,12 +108,26 @@ class TableStore:
     def paths(self, name: str) -> list[str]:
         """Folders holding the table's live rows."""
         base, parts = self._live(name)
-        return [f"{self.table_path(name)}/{s}" for s in ([base] if base else []) + parts]
+        listing = self._listing(name, base)
+        folders = [base] if base and not listing else listing.get("folders", [])
+        return [f"{self.table_path(name)}/{s}" for s in folders + parts]
+
+    def _listing(self, name: str, base: str | None) -> dict:
+        """Bucket folders of a base, their number and the table's schema; empty for a base that holds its rows itself."""
+        fs, path = self._file(f"{self.table_path(name)}/{base}/{_LISTING}")
+        if not base or not fs.exists(path):
+            return {}
+        stream = fs.open(path)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return json.loads(text)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The table's live rows as one DataFrame."""
         paths = self.paths(name)
         if not paths:
+            listing = self._listing(name, self._live(name)[0])
+            schema = schema or (T.StructType.fromJson(listing["schema"]) if listing else None)
             if schema is None:
                 raise FileNotFoundError(f"table {name!r} has no committed data in {self.root}")
             return self.spark.createDataFrame([], schema)
@@ -89,10 +137,38 @@ class TableStore:
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
         """Publish df as the table's new version; readers switch once it commits."""
-        path = f"{self.table_path(name)}/base-{_new_key()}"
+        path = f"{self.table_path(name)}/{self._segment('base-')}"
         self._write(df, path, partition_by, fmt, options)
         return path
 
+    def update(self, name: str, key: list[str], gone: DataFrame, new: DataFrame, buckets: int = 64) -> int:
+        """Replace the rows whose key columns equal a row of `gone` by the rows of `new`; returns the buckets written.
+
+        Only buckets that hold such a key are read and written again. The first
+        update of a table, and one after rows were appended, writes all of them.
+        """
+        base, parts = self._live(name)
+        listing = {} if parts else self._listing(name, base)
+        count = listing.get("buckets", buckets)
+        bucket = F.pmod(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key]), F.lit(count)).cast("int")
+        hit = sorted(r[0] for r in gone.select(*key).union(new.select(*key)).select(bucket).distinct().collect())
+        if not hit:
+            return 0
+        old, kept = self.read(name), []
+        if listing:
+            kept = [f for f in listing["folders"] if int(f.rpartition("=")[2]) not in hit]
+            touched = [f"{self.table_path(name)}/{f}" for f in listing["folders"] if f not in kept]
+            old = self.spark.read.schema(old.schema).parquet(*touched) if touched else old.limit(0)
+        data = f"data-{_new_key()}"
+        merged = by_key(old, gone, key, "left_anti").unionByName(new.select(*old.columns)).withColumn(_BUCKET, bucket)
+        self._write(merged.repartition(_BUCKET), f"{self.table_path(name)}/{data}", [_BUCKET], "parquet", None)
+        fs, path = self._file(f"{self.table_path(name)}/{data}")
+        written = sorted(f"{data}/{f.getPath().getName()}" for f in fs.listStatus(path) if f.isDirectory())
+        base = f"{self.table_path(name)}/{self._segment('base-')}"
+        self._write_text(f"{base}/{_LISTING}", json.dumps({"buckets": count, "schema": old.schema.jsonValue(), "folders": kept + written}))
+        self._write_text(f"{base}/_SUCCESS", "")
+        return len(hit) if listing else count
+
     def append(self, df: DataFrame, name: str, tag: str | None = None) -> str:
         """Add df's rows after the current base; a repeated tag supersedes its earlier attempt."""
         base, _ = self._live(name)
@@ -100,7 +176,7 @@ class TableStore:
         tag = tag if tag is not None else _new_key()
         if "." in tag:
             raise ValueError("append tags may not contain '.'")
-        path = f"{self.table_path(name)}/part-{base_key}.{tag}.{_new_key()}"
+        path = f"{self.table_path(name)}/{self._segment(f'part-{base_key}.{tag}.')}"
         self._write(df, path, None, "parquet", None)
         return path
 
@@ -112,3 +188,25 @@ class TableStore:
         for k, v in (options or {}).items():
             w = w.option(k, v)
         w.format(fmt).save(path)
+
+
+class Batch(TableStore):
+    """Writes to a store that appear all at once. The batch itself already reads them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._batch = _new_key()
+        self._written: list[str] = []
+
+    def _segment(self, start: str) -> str:
+        self._written.append(name := super()._segment(start))
+        return name
+
+    def __enter__(self) -> "Batch":
+        return self
+
+    def __exit__(self, error, *_) -> None:
+        if error is None:
+            self._write_text(f"{self.root}/_batches/{self._batch}.tmp", json.dumps({"segments": self._written}))
+            fs, path = self._file(f"{self.root}/_batches/{self._batch}.tmp")
+            fs.rename(path, self._file(f"{self.root}/_batches/{self._batch}.json")[1])

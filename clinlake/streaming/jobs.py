@@ -33,7 +33,7 @@ def landing_stream(spark: SparkSession, folder: str, schema: T.StructType,
             .parquet(folder))
 
 
-def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
@@ -43,15 +43,21 @@ def _epoch_tag(epoch: int) -> str:
     return f"e{epoch:012d}"
 
 
+def batch_tag(spark: SparkSession, checkpoint: str, epoch: int) -> str:
+    """The epoch and the id that Spark keeps in the stream's checkpoint, so two streams can fill one table."""
+    stream = spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+    return f"{_epoch_tag(epoch)}-{stream}"
+
+
 # Bundle files
 
 def stream_bundle_ingest(spark: SparkSession, files: DataFrame, store: TableStore,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Ingest bundle files as they arrive; each batch's rows carry its commit time."""
     def sink(batch: DataFrame, epoch: int) -> None:
-        ingest.write_batch(store, batch, dt.datetime.now(dt.timezone.utc), tag=_epoch_tag(epoch),
+        ingest.write_batch(store, batch, dt.datetime.now(dt.timezone.utc), tag=batch_tag(spark, checkpoint, epoch),
                            log_table=ingest.INGEST_LOG_TABLE)
-    return _start(files, sink, checkpoint, available_now)
+    return start_batches(files, sink, checkpoint, available_now)
 
 
 def bundle_stream_report(spark: SparkSession, store: TableStore) -> DataFrame:
@@ -68,7 +74,7 @@ def stream_csv_load(spark: SparkSession, lines: DataFrame, store: TableStore,
                     checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Load staged CSV files as they land, with the batch loader's rules, once per file."""
     def sink(batch: DataFrame, epoch: int) -> None:
-        tag = _epoch_tag(epoch)
+        tag = batch_tag(spark, checkpoint, epoch)
         at = dt.datetime.now(dt.timezone.utc)
         parsed = staged_csv.parse_staged_lines(batch)
         for table in BRONZE_COLUMNS:
@@ -77,7 +83,7 @@ def stream_csv_load(spark: SparkSession, lines: DataFrame, store: TableStore,
             store.append(rows, table, tag=tag)
         store.append(staged_csv.rejected_lines(parsed), loads.REJECTED_TABLE, tag=tag)
         store.append(staged_csv.load_counts(parsed, batch), LOAD_COUNTS_TABLE, tag=tag)
-    return _start(lines, sink, checkpoint, available_now)
+    return start_batches(lines, sink, checkpoint, available_now)
 
 
 def csv_stream_report(store: TableStore) -> DataFrame:
@@ -114,7 +120,7 @@ def stream_medication_dedup(spark: SparkSession, feed: DataFrame, store: TableSt
         store.append(first.select(F.col("medication_id").alias("id"),
                                   F.lit(epoch).cast("long").alias("epoch")),
                      "seen_medication_ids", tag=tag)
-    return _start(feed, sink, checkpoint, available_now)
+    return start_batches(feed, sink, checkpoint, available_now)
 
 
 def medication_dedup_result(store: TableStore) -> DataFrame:
@@ -140,7 +146,7 @@ def stream_encounter_daily_counts(spark: SparkSession, feed: DataFrame, store: T
                             F.col("class").alias("encounter_class")).agg(
             F.count(F.lit(1)).cast("long").alias("encounters"))
         store.append(inc, "encounter_daily_increments", tag=tag)
-    return _start(feed, sink, checkpoint, available_now)
+    return start_batches(feed, sink, checkpoint, available_now)
 
 
 def encounter_daily_counts_result(store: TableStore) -> DataFrame:
@@ -220,7 +226,7 @@ def stream_readmission_alerts(spark: SparkSession, feed: DataFrame, store: Table
                                 "left_anti").withColumn("event", F.lit("withdrawn"))
         store.append(raised.unionByName(withdrawn).withColumn(
             "epoch", F.lit(epoch).cast("long")), "alert_events", tag=tag)
-    return _start(feed, sink, checkpoint, available_now)
+    return start_batches(feed, sink, checkpoint, available_now)
 
 
 def _alerts_before(store: TableStore, epoch: int | None) -> DataFrame:

@@ -164,16 +164,19 @@ def test_interrupted_batch_is_rewritten_not_duplicated(spark, files, tmp_path, m
     full = TableStore(spark, str(tmp_path / "full2"))
     ingest.bundle_ingest(spark, files, full)
 
-    def stop_at_log(df, name, tag=None):
+    append = TableStore.append
+
+    def stop_at_log(self, df, name, tag=None):
         if name == ingest.INGEST_LOG_TABLE:
             raise RuntimeError("stopped")
-        return TableStore.append(store, df, name, tag)
+        return append(self, df, name, tag)
 
     # The run stops with its tables written but not its log entry; one more
     # file of the same day arrives before the restart.
     with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
-        m.setattr(store, "append", stop_at_log)
+        m.setattr(TableStore, "append", stop_at_log)
         ingest.bundle_ingest_resume(spark, files.filter("file_name <> 'no_patient.json'"), store)
+    assert not any(store.exists(t) for t in ["patients", "encounters", "conditions", "medications"])
     ingest.bundle_ingest_resume(spark, files, store)
     for t in ["patients", "encounters"]:
         assert _bag(store.read(t).drop("_loaded_at")) == _bag(full.read(t).drop("_loaded_at"))
@@ -198,3 +201,9 @@ def test_quarantine_is_written_with_text(spark, files, tmp_path):
     assert [(r["file_name"], r["text_length"]) for r in report] == [("truncated.json", 40)]
     stored = store.read(ingest.QUARANTINE_TABLE).first()
     assert stored["content"].startswith('{"resourceType": "Bundle"')
+
+
+def test_repeated_key_keeps_its_last_value(spark):
+    text = '{"entry": [], "entry": [{"resource": {"resourceType": "Patient", "id": "p", "gender": "male", "gender": "female"}}]}'
+    files = spark.createDataFrame([("a.json", None, text)], "file_name string, received_at timestamp, content string")
+    assert [(r["patient_id"], r["gender"]) for r in ingest.fhir_patients(files).collect()] == [("p", "female")]

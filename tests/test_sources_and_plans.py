@@ -79,3 +79,18 @@ def test_aggregates_read_only_the_columns_they_use(spark, sf001):
     from clinlake import queries
     plan = queries.mart_encounter_analysis(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "status" not in plan and "class" in plan
+
+
+def test_views_show_later_loads(spark, sf001, tmp_path):
+    from clinlake import queries
+    from clinlake.plans.layers import ClinicalLayers
+    from clinlake.schemas import BRONZE_TABLES
+    from clinlake.sources.tables import read_bronze
+    for table in BRONZE_TABLES:
+        read_bronze(spark, sf001, table).write.parquet(f"{tmp_path}/{table}.parquet")
+    counts = {r["view_name"]: r["row_count"] for r in queries.silver_build(spark, str(tmp_path)).collect()}
+    for view, rows in ClinicalLayers.from_folder(spark, sf001).views.items():
+        assert spark.table(view).schema == rows.schema
+        assert spark.table(view).exceptAll(rows).isEmpty() and rows.count() == counts[view]
+    read_bronze(spark, sf001, "patients").limit(5).write.mode("append").parquet(f"{tmp_path}/patients.parquet")
+    assert spark.table("stg_patients").count() == counts["stg_patients"] + 5
