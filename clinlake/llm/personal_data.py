@@ -23,7 +23,6 @@ from clinlake.llm.bytetext import text_rows
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 4000
-ROUNDS = 6
 SURE = 0.8
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -31,6 +30,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+_NUMBER = re.compile(r"[+(]?[0-9][0-9 ().-]*")
 _LOCAL_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _EDGES = ".,;:!?\"'()[]{}<>|"
 
@@ -77,10 +77,19 @@ def _tokens(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int
         while next_span < len(spans) and spans[next_span][2] <= start:
             next_span += 1
         inside = [k + 1 for a, k, b in spans[next_span : next_span + 4] if a < start + len(token) and b > start]
-        out.append((start, start + len(token), token, inside[0] if inside else 0))
+        label = inside[0] if inside else 0
+        if out and out[-1][3] == label and _one_number(text[out[-1][0] : start + len(token)], start - out[-1][1]):
+            start = out.pop()[0]
+            token = text[start : m.start() + m.group().find(token) + len(token)]
+        out.append((start, start + len(token), token, label))
     return out
 
 
+def _one_number(text: str, gap: int) -> bool:
+    """Whether two tokens are parts of one written number: a few signs apart, without a letter, and no longer than a card number."""
+    return gap < 3 and _NUMBER.fullmatch(text) is not None and len(re.sub("[^0-9]", "", text)) < 20
+
+
 def _shape(token: str) -> np.ndarray:
     digits = sum(map(token.count, "0123456789"))
     return np.array([
@@ -89,10 +98,10 @@ def _shape(token: str) -> np.ndarray:
         13 < digits < 20 and luhn(re.sub("[^0-9]", "", token))], np.float64)
 
 
-def _same_as(token: str) -> str:
-    """What similar tokens have in common: their digits if there are enough, else their lower-case text."""
+def _same_as(token: str) -> str | None:
+    """What similar tokens have in common: the text of an address or the last digits of a long number. Short tokens are like no other."""
     digits = re.sub("[^0-9]", "", token)
-    return digits[-7:] if len(digits) > 6 and "@" not in token else token.lower()
+    return token.lower() if "@" in token or token.count(".") == 3 else digits[-7:] if len(digits) > 6 else None
 
 
 @dataclass(frozen=True)
@@ -104,7 +113,10 @@ class Field:
     skip: np.ndarray
 
     def marginals(self, tokens: list[tuple[int, int, str, int]]) -> np.ndarray:
-        """Each token's label probabilities after ROUNDS rounds of messages along chain and skip links."""
+        """Each token's label probabilities once the messages along chain and skip links have settled.
+
+        A label crosses one link a round, so there are no more rounds than tokens.
+        """
         own = np.stack([_shape(t[2]) for t in tokens]) @ self.shape.T
         for i, t in enumerate(tokens):
             if t[3]:
@@ -112,22 +124,25 @@ class Field:
                 own[i, t[3]] = 0
         links, last = [(i, i + 1, self.chain) for i in range(len(tokens) - 1) if tokens[i + 1][0] - tokens[i][1] < 3], {}
         for i, t in enumerate(tokens):
-            if (name := _same_as(t[2])) in last:
-                links.append((last[name], i, self.skip))
-            last[name] = i
+            if (name := _same_as(t[2])) is not None:
+                if name in last:
+                    links.append((last[name], i, self.skip))
+                last[name] = i
         if links:
             a, b = np.array([x[:2] for x in links]).T
             source, target = np.concatenate([a, b]), np.concatenate([b, a])
             factor = np.stack([x[2] for x in links] + [x[2].T for x in links])
             back = np.roll(np.arange(len(source)), len(links))
             message = np.zeros((len(source), own.shape[1]))
-            for _ in range(ROUNDS):
+            for _ in range(len(tokens)):
                 belief = own.copy()
                 np.add.at(belief, target, message)
                 sent = (belief[source] - message[back])[:, :, None] + factor
                 top = sent.max(1)
-                message = top + np.log(np.exp(sent - top[:, None]).sum(1))
+                before, message = message, top + np.log(np.exp(sent - top[:, None]).sum(1))
                 message -= message.max(1, keepdims=True)
+                if np.abs(message - before).max() < 1e-3:
+                    break
             np.add.at(own, target, message)
         p = np.exp(own - own.max(1, keepdims=True))
         return p / p.sum(1, keepdims=True)
@@ -152,15 +167,19 @@ def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text", rows: in
     shapes, labels, chain, skip = [], [], np.ones((n, n)), np.ones((n, n)) + 20 * np.eye(n)
     for row in texts.select(labelled("t").alias("x")).filter("size(x) > 0").orderBy("x").collect():
         last: dict[str, int] = {}
+        found = {_same_as(t["token"]) for t in row["x"] if t["label"]} - {None}
         for i, t in enumerate(row["x"]):
+            if not t["label"] and _same_as(t["token"]) in found:
+                continue  # most likely the same data in another form, so it teaches nothing
             shapes.append(_shape(t["token"]))
             labels.append(t["label"])
             if i and t["start"] - row["x"][i - 1]["end"] < 3:
                 chain[row["x"][i - 1]["label"], t["label"]] += 1
-            if (name := _same_as(t["token"])) in last:
-                skip[last[name], t["label"]] += 1
-                skip[t["label"], last[name]] += 1
-            last[name] = t["label"]
+            if (name := _same_as(t["token"])) is not None:
+                if name in last:
+                    skip[last[name], t["label"]] += 1
+                    skip[t["label"], last[name]] += 1
+                last[name] = t["label"]
     weights = np.zeros((n, len(_shape("0"))))
     weights[0, 0] = 0 if shapes else 50
     if shapes:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm import (
-    decontaminate, language, near_duplicates, packing, personal_data, quality, run_index, set_tries, suffix_trees, vector_search)
+    decontaminate, language, near_duplicates, packing, personal_data, quality, run_index, secrets, set_tries, suffix_trees, vector_search)
 
 QUALITY_CUT = 0.3
 
@@ -88,3 +88,11 @@ def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
     count = lambda kind: F.size(F.filter("p.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.col("p.base")).cast("binary"), 256).alias("base_sha256"), listed(F.col("p.spans")).alias("spans"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate in the documents with its probability of being a secret, learned from the certain ones in half of them."""
+    docs = table(spark, data_dir, "documents")
+    found = secrets.candidates(docs, secrets.common_words(docs))
+    forest = secrets.train(secrets.certain_labels(found.filter(held_out(2, 0))))
+    return secrets.score(found, forest).withColumn("is_secret", F.col("score") >= 0.5)

@@ -1,7 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-Candidates are long unbroken strings of letters, digits and a few signs that
-hold a digit. Most are not secrets: card numbers, checksums in prose, joined
+Candidates are unbroken strings of sixteen or more letters, digits and a few signs
+that hold a digit. Most are not secrets: card numbers, checksums in prose, joined
 words. A random forest trained on labelled findings tells them apart by the
 candidate's length, how often it changes between letters and digits, how much
 of it a dictionary covers, where it was found and which words stand beside it.
@@ -69,13 +69,25 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], key: str = "doc_id",
     return text_rows(docs).select(F.col(key).cast("long"), F.col(path).cast("string"), F.col(text)).mapInArrow(find, fields)
 
 
-def train(findings: DataFrame, rows: int = FINDINGS) -> PipelineModel:
+def certain_labels(found: DataFrame) -> DataFrame:
+    """found with is_secret: 1 for the known forms of credentials, 0 for plain numbers and joined words, null for all else."""
+    hexadecimal = F.lower("value").rlike(r"^[0-9a-f]{32,64}$") & (F.col("quoted") == 1) & (F.col("assigned") == 1)
+    known = F.col("value").rlike(r"^(AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|[sr]k_live_[A-Za-z0-9]{24,})$")
+    harmless = F.col("value").rlike(r"^[0-9=_-]+$") | (F.col("covered") >= 0.6)
+    return found.withColumn("is_secret", F.when(known | hexadecimal, 1).when(harmless, 0))
+
+
+def train(findings: DataFrame, rows: int = FINDINGS) -> PipelineModel | float:
     """A forest fitted on labelled findings: rows of `candidates` with is_secret 0 or 1.
 
-    About `rows` findings are used, chosen by a hash of their value. Both labels must occur.
+    About `rows` findings are used, chosen by a hash of their value. Where all
+    have one label, that label is the result; without findings it is 0.
     """
     marks = findings.filter("is_secret in (0, 1)").withColumn("label", F.col("is_secret").cast("double"))
-    share = min(1.0, rows / max(1, marks.count()))
+    count, least, most = marks.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if least == most:
+        return most or 0.0
+    share = min(1.0, rows / count)
     marks = marks.filter(F.pmod(F.xxhash64("value", "doc_id"), F.lit(1 << 30)) <= int(share * (1 << 30)))
     return Pipeline(stages=[
         FeatureHasher(inputCols=["path", "before", "after"], outputCol="words", numFeatures=64),
@@ -84,6 +96,8 @@ def train(findings: DataFrame, rows: int = FINDINGS) -> PipelineModel:
     ]).fit(marks)
 
 
-def score(found: DataFrame, forest: PipelineModel) -> DataFrame:
-    """found with the forest's probability that each candidate is a secret."""
+def score(found: DataFrame, forest: PipelineModel | float) -> DataFrame:
+    """found with the forest's probability that each candidate is a secret, or the only label that `train` saw."""
+    if isinstance(forest, float):
+        return found.withColumn("score", F.lit(forest))
     return forest.transform(found).withColumn("score", vector_to_array("probability")[1]).select(*found.columns, "score")

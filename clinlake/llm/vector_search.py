@@ -41,11 +41,11 @@ class Tree:
                 node[here] = np.array(below)[distances(vectors[here], self.centres[list(below)]).argmin(1)]
         return self.leaves[node]
 
-    def nearest_leaves(self, query: np.ndarray, visits: int) -> list[int]:
-        """Leaves in best-bin-first order."""
+    def nearest_leaves(self, query: np.ndarray, visits: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """Leaves in best-bin-first order: as many as visits, and more until they hold at least `least` vectors."""
         reach = np.sqrt(((self.centres - query) ** 2).sum(1))
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < visits:
+        queue, found, seen = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or seen < least):
             node = heapq.heappop(queue)[1]
             while self.children[node]:
                 best, *others = sorted(self.children[node], key=reach.__getitem__)
@@ -53,6 +53,7 @@ class Tree:
                     heapq.heappush(queue, (float(reach[other]), other))
                 node = best
             found.append(int(self.leaves[node]))
+            seen += least and int(held[found[-1]])
         return found
 
 
@@ -113,7 +114,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
 
     Score is the Euclidean distance; ties go to the smaller key. Vectors that
     are null, zero or not finite take no part, nor do those of another length
-    than most. Copies of one vector are compared once. An empty table gives no rows.
+    than most. Copies of one vector are compared once. Rows that repeat a key are
+    vectors of their own, but none is near to its own key. An empty table gives no rows.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("asks"))
     rows = rows.filter(F.col("id").isNotNull() & usable(F.col("v")))
@@ -131,9 +133,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
     def leaf_of(v: pa.Array) -> pa.Array:
         return pa.array(tree.leaf_of(_matrix(v)).astype(np.int32)) if len(v) else pa.array([], pa.int32())
 
+    held = np.zeros(int(tree.leaves.max()) + 1, np.int64)
+    for leaf, count in rows.groupBy(leaf_of("v").alias("leaf")).count().collect():
+        held[leaf] = count
+
     @F.arrow_udf("array<int>")
     def leaves_of(v: pa.Array) -> pa.Array:
-        return pa.array([tree.nearest_leaves(q, visits) for q in _matrix(v)] if len(v) else [], pa.list_(pa.int32()))
+        return pa.array([tree.nearest_leaves(q, visits, held, k + 1) for q in _matrix(v)] if len(v) else [], pa.list_(pa.int32()))
 
     # A query can use k copies of a vector at most, and one more if it is a copy itself.
     copies = rows.withColumn("copy", F.row_number().over(Window.partitionBy("v").orderBy("id"))).filter(F.col("copy") <= k + 1)
