@@ -16,28 +16,40 @@ from clinlake.llm import decontaminate, language, near_duplicates, packing, pers
 from clinlake.session import new_run_dir
 
 
+def spare_name(docs: DataFrame) -> str:
+    """A column name that docs doesn't have."""
+    return "found" + "_" * max(map(len, docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in one of the labelled languages; texts without a letter go."""
-    found = language.with_language(docs, language.labelled_samples(docs), into="_language")
-    return found.filter(F.col("_language.lang") != language.UNKNOWN).drop("_language")
+    name = spare_name(docs)
+    found = language.with_language(docs, language.labelled_samples(docs), into=name)
+    return found.filter(F.col(f"{name}.lang") != language.UNKNOWN).drop(name)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the least id."""
+    """One document of each group of near duplicates, the one with the least id; of rows that repeat an id, one."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontaminate.with_contamination(docs, benchmark, into="_leak").filter("_leak.n_hit = 0").drop("_leak")
+    name = spare_name(docs)
+    return decontaminate.with_contamination(docs, benchmark, into=name).filter(f"{name}.n_hit = 0").drop(name)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    found = docs.withColumn("_found", personal_data.personal_data_of(F.col("text"), personal_data.fit_field(docs)))
-    return found.withColumns({"text": F.col("_found.redacted"), "n_chars": F.length("_found.redacted").cast("long")}).drop("_found")
+    name = spare_name(docs)
+    found = docs.withColumn(name, personal_data.personal_data_of(F.col("text"), personal_data.fit_field(docs)))
+    return found.withColumns({"text": F.col(f"{name}.redacted"), "n_chars": F.length(f"{name}.redacted").cast("long")}).drop(name)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
