@@ -136,6 +136,9 @@ def repeated_spans(docs: DataFrame, windows: Windows, index: Callable[[list[byte
     each but share their spans, so doc should be unique.
     """
     found = _segment_rows(docs, windows)
+    # Most keys stand once and rule out a repeat; only segments with another key are moved whole.
+    used = found.groupBy("key").agg(F.count("*").alias("total"), F.max("twice").alias("twice")).filter("total > 1 or twice")
+    found = cut_lineage(found.join(used.select("key"), "key", "left_semi"))
     contents = found.groupBy("key", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first", "n", "twice")).alias("one"))
     keys = contents.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total"), F.max("one.twice").alias("twice"))
     keys = keys.filter("total > 1 or twice").select("key", "kinds")
