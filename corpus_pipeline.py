@@ -30,9 +30,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the least id; of rows that repeat an id, one."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    kept = docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    groups, path = near_duplicates.near_duplicate_groups(docs), new_run_dir(spark, "duplicates")
+    groups.filter("doc_id <> component_id").select("doc_id").write.parquet(path)
+    # Read back, the ids have a known size, so Spark leaves the texts in place where the ids are few.
+    kept = docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
     return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
