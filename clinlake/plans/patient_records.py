@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hmac
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,10 +101,15 @@ def write_repaired_links(current: dict[str, DataFrame], store: TableStore) -> Da
 
 
 def person_key(patient_id: Column, secret: str) -> Column:
-    """A pseudonym that is the same for equal ids and cannot be computed without the secret."""
-    def keyed(text: Column) -> Column:
-        return F.sha2(F.concat(F.lit(f"{secret}:"), text), 256)
-    return keyed(keyed(patient_id))
+    """A pseudonym that is the same for equal ids and cannot be computed without the secret.
+
+    The secret travels inside a function, not as a value of the query, so plans
+    and event logs don't show it.
+    """
+    @F.arrow_udf("string")
+    def pseudonym(ids: pa.Array) -> pa.Array:
+        return pa.array([None if i is None else hmac.digest(secret.encode(), i.encode(), "sha256").hex() for i in ids.to_pylist()], pa.string())
+    return pseudonym(patient_id)
 
 
 def deidentified_extract(events: DataFrame, summary: DataFrame, secret: str) -> DataFrame:
@@ -110,9 +118,10 @@ def deidentified_extract(events: DataFrame, summary: DataFrame, secret: str) ->
     Nothing else that could name a person is kept; ages over 89 become 90.
     """
     persons = (events.groupBy("patient_id").agg(F.to_date(F.min("event_time")).alias("first_day"))
-               .join(summary.select("patient_id", "age_years", "gender_display", "state"), "patient_id", "left"))
+               .join(summary.select("patient_id", "age_years", "gender_display", "state"), "patient_id", "left")
+               .withColumn("person_key", person_key(F.col("patient_id"), secret)))
     return events.join(persons, "patient_id").select(
-        person_key(F.col("patient_id"), secret).alias("person_key"), "event_kind", "code",
+        "person_key", "event_kind", "code",
         F.datediff(F.to_date("event_time"), "first_day").cast("long").alias("day"),
         F.when(F.col("age_years") >= TOP_AGE, TOP_AGE).otherwise(F.col("age_years")).cast("long").alias("age_years"),
         "gender_display", "state")

@@ -66,6 +66,7 @@ def test_extract_groups_events_as_the_timeline_does(spark, odd_dir):
     other = queries.deidentified_extract(spark, odd_dir)
     assert extract.columns == ["person_key", "event_kind", "code", "day", "age_years", "gender_display", "state"]
     sizes = lambda df, key: Counter(r["count"] for r in df.groupBy(key).count().collect())
+    assert "made up for this" not in extract._jdf.queryExecution().toString()
     keys = lambda df: {r["person_key"] for r in df.select("person_key").distinct().collect()}
     assert sizes(extract, "person_key") == sizes(queries.patient_timeline(spark, odd_dir), "patient_id")
     assert keys(extract) == keys(again) and not keys(extract) & keys(other)
