@@ -68,25 +68,30 @@ def check_medication_code_null(medications: DataFrame) -> DataFrame:
 
 
 def quality_report(views: dict[str, DataFrame]) -> DataFrame:
-    """The eleven staging checks with failures and pass / warn / error."""
-    rows = []
-    for view, key in STAGING_KEYS.items():
-        v = views[view]
-        dup = (v.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("c"))
-               .filter(F.col("c") > 1).agg(F.count(F.lit(1)).alias("failures")))
-        rows.append(_check(dup, view, key, "unique", "error"))
-        nn = v.agg(F.count_if(F.col(key).isNull()).alias("failures"))
-        rows.append(_check(nn, view, key, "not_null", "error"))
-    gender = check_gender_values(views["stg_patients"]).agg(
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("failures"))
-    rows.append(_check(gender, "stg_patients", "gender", "accepted_values", "error"))
-    link = check_encounter_patient_link(views["stg_encounters"], views["stg_patients"]).agg(
-        F.coalesce(F.sum("encounter_rows"), F.lit(0)).alias("failures"))
-    rows.append(_check(link, "stg_encounters", "patient_id", "relationships", "error"))
-    code = views["stg_medications"].agg(
-        F.count_if(F.col("medication_code").isNull()).alias("failures"))
-    rows.append(_check(code, "stg_medications", "medication_code", "not_null", "warn"))
-    return _union(rows)
+    """The eleven staging checks with failures and pass / warn / error.
+
+    Each table is read once per key that its checks group by. Patients and
+    the patient ids of encounters are counted together, which settles the
+    patients' own checks and the link in one pass.
+    """
+    patients, encounters = views["stg_patients"], views["stg_encounters"]
+    gender = F.col("gender").isNotNull() & ~F.col("gender").isin(ACCEPTED_GENDERS)
+    ids = patients.select("patient_id", F.lit(1).alias("own"), gender.cast("int").alias("bad")).unionByName(
+        encounters.select("patient_id", F.lit(0).alias("own"), F.lit(0).alias("bad")))
+    people = ids.groupBy("patient_id").agg(
+        F.sum("own").alias("copies"), F.sum("bad").alias("bad"), F.count_if(F.col("own") == 0).alias("visits"))
+    unlinked = F.when(F.col("patient_id").isNotNull() & (F.col("copies") == 0), F.col("visits"))
+    parts = [_checks(people, "stg_patients", "patient_id", [
+        ("stg_patients", "gender", "accepted_values", "error", F.sum("bad")),
+        ("stg_encounters", "patient_id", "relationships", "error", F.sum(unlinked))])]
+    copies = F.count(F.lit(1)).alias("copies")
+    for view in ("stg_encounters", "stg_conditions"):
+        parts.append(_checks(views[view].groupBy(STAGING_KEYS[view]).agg(copies), view, STAGING_KEYS[view], []))
+    drugs = views["stg_medications"].groupBy("medication_id").agg(
+        copies, F.count_if(F.col("medication_code").isNull()).alias("no_code"))
+    parts.append(_checks(drugs, "stg_medications", "medication_id", [
+        ("stg_medications", "medication_code", "not_null", "warn", F.sum("no_code"))]))
+    return _union(parts)
 
 
 def stamp_report(report: DataFrame, run_at: dt.datetime) -> DataFrame:
@@ -102,12 +107,19 @@ def store_report(views: dict[str, DataFrame], store, run_at: dt.datetime | None
     return store.read(name).drop("run_at")
 
 
-def _check(failures: DataFrame, view: str, column: str, check: str, severity: str) -> DataFrame:
-    f = F.col("failures").cast("long")
-    return failures.select(
-        F.lit(view).alias("table_name"), F.lit(column).alias("column_name"),
-        F.lit(check).alias("check_name"), F.lit(severity).alias("severity"),
-        f.alias("failures"), F.when(f == 0, "pass").otherwise(severity).alias("status"))
+def _checks(per_key: DataFrame, view: str, key: str, more: list[tuple]) -> DataFrame:
+    """Report rows of the key's own checks and `more` ones, from one row per key with its `copies`."""
+    known = F.col(key).isNotNull()
+    checks = [(view, key, "unique", "error", F.count_if(known & (F.col("copies") > 1))),
+              (view, key, "not_null", "error", F.sum(F.when(~known, F.col("copies")))), *more]
+    counted = per_key.agg(*[F.coalesce(failures, F.lit(0)).cast("long").alias(f"f{i}")
+                            for i, (*_, failures) in enumerate(checks)])
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                     F.lit(check).alias("check_name"), F.lit(severity).alias("severity"),
+                     F.col(f"f{i}").alias("failures"),
+                     F.when(F.col(f"f{i}") == 0, "pass").otherwise(severity).alias("status"))
+            for i, (table, column, check, severity, _) in enumerate(checks)]
+    return counted.select(F.inline(F.array(*rows)))
 
 
 def condition_code_conflicts(conditions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ the session's shared work root (see `clinlake.session.work_root`).
 from __future__ import annotations
 
 import secrets
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from clinlake.operators.current import current_rows
 from clinlake.plans import (
     analytics,
+    census,
+    drift,
+    drug_safety,
     endpoints,
     fhir_export,
     identity,
@@ -436,6 +440,28 @@ def medication_days_covered(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.medication_days_covered(_layers(spark, data_dir).medications, dispenses)
 
 
+def treatment_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    dispenses = current_rows(read_table(spark, data_dir, "medication_dispenses"), "dispense_id")
+    fills = outcomes.counted_fills(_layers(spark, data_dir).medications, dispenses)
+    return outcomes.treatment_persistence(outcomes.treatment_lengths(fills))
+
+
+def hospital_census_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inpatients day by day; stays left out for their times are written under the work root."""
+    stays = census.inpatient_stays(_layers(spark, data_dir).encounters)
+    store = TableStore(spark, new_run_dir(spark, "hospital-census"))
+    store.replace(stays.filter(F.col("left_out").isNotNull()), "stays_left_out")
+    return census.hospital_census_daily(stays.filter(F.col("left_out").isNull()))
+
+
+def adverse_event_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals from report counts, which are written under the work root."""
+    L = _layers(spark, data_dir)
+    store = TableStore(spark, new_run_dir(spark, "drug-safety"))
+    store.replace(drug_safety.report_counts(L.medications, L.conditions), "report_counts")
+    return drug_safety.adverse_event_signals(store.read("report_counts"))
+
+
 def unplanned_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays of the measure; its yearly table is written under the work root."""
     discharges = current_rows(read_table(spark, data_dir, "encounter_discharges"), "encounter_id")
@@ -510,6 +536,15 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Further data-quality views
 
+def feed_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the watched columns; their monthly value counts are written under the work root."""
+    store = TableStore(spark, new_run_dir(spark, "feed-drift"))
+    counts = [drift.value_counts(read_table(spark, data_dir, table), table, columns)
+              for table, columns in drift.WATCHED_COLUMNS.items()]
+    store.replace(reduce(DataFrame.unionByName, counts), "value_counts")
+    return drift.feed_value_drift(store.read("value_counts"))
+
+
 def condition_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.condition_code_conflicts(_layers(spark, data_dir).conditions)
 
