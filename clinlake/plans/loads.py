@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from clinlake.operators.current import current_rows, key_versions
 from clinlake.schemas import BRONZE_COLUMNS, BRONZE_KEYS, BRONZE_TABLES, LOADED_AT, bronze_schema
 from clinlake.session import run_concurrently
-from clinlake.sources import staged_csv
+from clinlake.sources import csv_ranges, staged_csv
 from clinlake.sources.bundles import read_files
 from clinlake.sources.fhir import flatten_resources
 from clinlake.storage import TableStore
@@ -101,10 +101,21 @@ def csv_folder_load(spark: SparkSession, files: dict[str, list[str]], store: Tab
                     loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Replace each bronze table that has files with their accepted rows; rejected rows keep their file name.
 
+    Plain files are read in ranges, by as many tasks as they need; their
+    records are written once, as `records_<table>`, before they are parsed. A
+    compressed file is read by one task.
+
     Returns per table and column the loaded rows, the NULL values and the characters of the others.
     """
     def load(table: str, paths: list[str]) -> None:
-        rows = staged_csv.read_csv_files(spark, paths, table)
+        plain = [p for p in paths if p.endswith(".csv")]
+        parts = []
+        if plain:
+            store.replace(csv_ranges.record_pieces(spark, plain), f"records_{table}")
+            parts.append(staged_csv.parse_csv_records(csv_ranges.joined_records(store.read(f"records_{table}")), table))
+        if packed := [p for p in paths if not p.endswith(".csv")]:
+            parts.append(staged_csv.read_csv_files(spark, packed, table))
+        rows = _union(parts)
         store.replace(_stamp(rows.filter(~F.col("rejected")).drop("file_name", "rejected"), loaded_at), table)
         store.append(rows.filter("rejected").drop("rejected"), f"rejected_{table}")
     run_concurrently([lambda t=t, p=p: load(t, p) for t, p in files.items() if p])

@@ -114,12 +114,23 @@ def read_csv_files(spark: SparkSession, paths: list[str], table: str, name: Colu
     """Rows of one table's CSV files, plain or gzip, with their file name (or `name`) and the rejection flag.
 
     The loader's rules hold, but a quoted field may hold line breaks. A file is
-    therefore read by one task, row by row.
+    therefore read by one task, row by row; `csv_ranges` splits large plain files.
     """
     names = BRONZE_COLUMNS[table]
     rows = (spark.read.schema(", ".join(f"`{c}` string" for c in names))
             .options(header=True, multiLine=True, enforceSchema=True, maxCharsPerColumn=-1, **_CSV_OPTIONS).csv(paths))
-    rows = rows.select((F.col("_metadata.file_name") if name is None else name).alias("file_name"), *[null_tokens(F.col(c)).alias(c) for c in names])
+    return _checked(rows, F.col("_metadata.file_name") if name is None else name, table)
+
+
+def parse_csv_records(records: DataFrame, table: str) -> DataFrame:
+    """The rows of `read_csv_files` from records (path, text) of one table's files."""
+    names = ", ".join(f"`{c}` string" for c in BRONZE_COLUMNS[table])
+    fields = F.from_csv("text", names, {**_CSV_OPTIONS, "multiLine": "true", "maxCharsPerColumn": "-1"})
+    return _checked(records.select("path", fields.alias("fields")).select("path", "fields.*"), F.substring_index("path", "/", -1), table)
+
+
+def _checked(rows: DataFrame, file_name: Column, table: str) -> DataFrame:
+    rows = rows.select(file_name.alias("file_name"), *[null_tokens(F.col(c)).alias(c) for c in BRONZE_COLUMNS[table]])
     too_long = [F.coalesce(F.length(d) > MAX_DATE_TEXT, F.lit(False)) for d in DATE_COLUMNS[table]]
     return rows.withColumn("rejected", F.array_contains(F.array(*too_long), True))
 
