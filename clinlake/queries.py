@@ -416,6 +416,14 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.patient_identity_clusters(bronze.unionByName(csv).unionByName(bundle))
 
 
+def golden_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged persons; they, the person of each patient id and the linked facts are written under the work root."""
+    current = _current(spark, data_dir)
+    delivered = loads.delivered_all(read_table(spark, data_dir, "staged_csv_lines"), _bundles(spark, data_dir))
+    records = identity.source_records(current.pop("patients"), loads.delivered_rows(delivered, "patients"))
+    return identity.write_people(records, current, TableStore(spark, new_run_dir(spark, "people")))
+
+
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     L = _layers(spark, data_dir)
     return models.readmission_risk_model(L.readmission_links, L.patients, L.conditions,
