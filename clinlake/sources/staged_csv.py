@@ -165,7 +165,14 @@ def single_csv_file(df: DataFrame, columns: list[str]) -> DataFrame:
     """The lines of one CSV file, header first, in a single partition for a text writer.
 
     Lines are formatted in parallel; one task then writes the single file,
-    which a gzip stream requires.
+    which a gzip stream requires. It passes the lines on as they come, the
+    header together with the first, so it holds none of them.
     """
-    return (csv_lines(df, columns).repartition(1).sortWithinPartitions("_ord")
-            .select("value"))
+    lines = csv_lines(df, columns)
+    header, rows = lines.filter("_ord = 0").select("value"), lines.filter("_ord = 1").select("value")
+    if rows.isEmpty():
+        return header.coalesce(1)
+    # Ids count the rows from 0 in the only partition.
+    first = F.monotonically_increasing_id() == 0
+    return rows.repartition(1).select(
+        F.when(first, F.concat(F.lit(",".join(columns) + "\n"), "value")).otherwise(F.col("value")).alias("value"))

@@ -182,3 +182,15 @@ def test_delivery_upsert_counts_and_law(spark, staged, tmp_path):
     assert (r2["patients"]["inserted"], r2["patients"]["updated"], r2["patients"]["unchanged"]) == (0, 0, 3)
     assert sorted(map(tuple, store2.read("patients").collect()), key=repr) == sorted(
         map(tuple, merged["patients"].collect()), key=repr)
+
+
+def test_single_csv_file_starts_with_its_header_and_is_not_sorted(spark, tmp_path):
+    df = spark.range(3000).selectExpr("cast(id as string) a", "'x,y' b").repartition(7)
+    for name, rows in (("full", df), ("empty", df.limit(0))):
+        out = staged_csv.single_csv_file(rows, ["a", "b"])
+        assert "Sort" not in out._jdf.queryExecution().executedPlan().toString()
+        out.write.text(str(tmp_path / name))
+        (file,) = (tmp_path / name).glob("*.txt")
+        lines = file.read_text().splitlines()
+        assert lines[0] == "a,b"
+        assert sorted(lines[1:]) == sorted(f'{r["a"]},"x,y"' for r in rows.collect())
