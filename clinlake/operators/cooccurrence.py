@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import sys
 
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,30 +33,34 @@ _FLUSH_PAIRS = 2_000_000
 
 
 def _pair_counts(batches: Iterator[pd.DataFrame], ordered: bool) -> Iterator[pd.DataFrame]:
-    acc: list[pd.DataFrame] = []
-    pending = 0
+    numbers: dict[str, int] = {}  # of the values in pending pairs
+    pending = array("q")  # a pair is one integer, whatever the size of its group
 
     def flush() -> pd.DataFrame:
-        frame = pd.concat(acc, ignore_index=True)
-        return frame.groupby(["a", "b"], as_index=False, sort=False)["groups"].sum()
+        pairs, groups = np.unique(np.array(pending, dtype=np.int64), return_counts=True)
+        values = np.array(list(numbers), dtype=object)
+        return pd.DataFrame({"a": values[pairs >> 32], "b": values[pairs & 0xFFFFFFFF], "groups": groups})
 
     for batch in batches:
         for left, right in zip(batch["left"], batch["right"]):
             if left is None or right is None or len(left) == 0 or len(right) == 0:
                 continue
-            la, rb = np.asarray(left, dtype=object), np.asarray(right, dtype=object)
+            if not pending:
+                numbers.clear()
+            if ordered:
+                left, right = sorted(left), sorted(right)
+            la, rb = (np.array([numbers.setdefault(v, len(numbers)) for v in side], dtype=np.int64) for side in (left, right))
             step = max(1, _FLUSH_PAIRS // len(rb))
             for i in range(0, len(la), step):
-                a, b = np.repeat(la[i : i + step], len(rb)), np.tile(rb, len(la[i : i + step]))
+                pairs = (la[i : i + step, None] << 32) | rb
                 if ordered:
-                    keep = a < b
-                    a, b = a[keep], b[keep]
-                acc.append(pd.DataFrame({"a": a, "b": b, "groups": np.ones(len(a), dtype=np.int64)}))
-                pending += len(a)
-                if pending >= _FLUSH_PAIRS:
+                    after = np.array([bisect_right(right, v) for v in left[i : i + step]])
+                    pairs = pairs[np.arange(len(rb)) >= after[:, None]]
+                pending.frombytes(pairs.tobytes())
+                if len(pending) >= _FLUSH_PAIRS:
                     yield flush()
-                    acc, pending = [], 0
-    if acc:
+                    del pending[:]
+    if pending:
         yield flush()
 
 
