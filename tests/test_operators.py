@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -144,3 +145,14 @@ def test_components_match_union_find(spark):
         comps[find(n)].append(n)
     want = {n: min(members) for members in comps.values() for n in members}
     assert got == want
+
+
+def test_co_occurrence_of_many_small_groups_needs_little_memory():
+    from clinlake.operators import cooccurrence
+    frame = pd.DataFrame({"left": [["a", "b"]] * 20_000, "right": [["x", "y"]] * 20_000})
+    tracemalloc.start()
+    total = pd.concat(cooccurrence._pair_counts(iter([frame]), False))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(total["groups"]) == [20_000] * 4
+    assert peak < 5_000_000
