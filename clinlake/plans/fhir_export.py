@@ -62,8 +62,15 @@ def fhir_resources(rows: DataFrame, table: str) -> DataFrame:
 
 
 def fhir_bulk_export(current: dict[str, DataFrame], out: TableStore) -> DataFrame:
-    """Write one folder of newline-delimited JSON per resource kind, superseding earlier exports."""
-    exported = [fhir_resources(current[table], table) for table in KIND_OF_TABLE]
-    for kind, resources in zip(KIND_OF_TABLE.values(), exported):
-        out.replace(resources.select("resource"), kind, fmt="text")
+    """Write one folder of newline-delimited JSON per resource kind, superseding earlier exports.
+
+    The returned rows are read from the written lines. `current` holds rows
+    with a key, so a resource without id is one whose key is empty text.
+    """
+    exported = []
+    for table, kind in KIND_OF_TABLE.items():
+        path = out.replace(fhir_resources(current[table], table).select("resource"), kind, fmt="text")
+        key = F.coalesce(F.from_json("value", "id string")["id"], F.lit(""))
+        exported.append(out.spark.read.text(path).select(
+            F.lit(kind).alias("resource_type"), key.alias("resource_id"), F.col("value").alias("resource")))
     return reduce(DataFrame.unionByName, exported)
