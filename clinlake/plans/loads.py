@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.operators.current import current_rows, key_versions
-from clinlake.schemas import BRONZE_COLUMNS, BRONZE_KEYS, BRONZE_TABLES, LOADED_AT, bronze_schema
+from clinlake.schemas import BRONZE_COLUMNS, BRONZE_KEYS, BRONZE_TABLES, LOADED_AT, bronze_schema, text_schema
 from clinlake.session import run_concurrently
 from clinlake.sources import csv_ranges, staged_csv
 from clinlake.sources.bundles import read_files
@@ -251,9 +251,12 @@ def bronze_delivery_upsert(spark: SparkSession, bronze: dict[str, DataFrame], li
     def merge(table: str):
         key = BRONZE_KEYS[table]
         cols = BRONZE_COLUMNS[table]
-        newest = _newest(delivered_rows(delivered, table), key).drop("_version")
+        # Written once: the comparison, the rows kept and the merged table all read it.
+        store.replace(_newest(delivered_rows(delivered, table), key).drop("_version"), f"delivered_{table}")
+        newest = store.read(f"delivered_{table}", schema=text_schema(table))
         old = bronze[table]
-        current = current_rows(old, key).select(
+        # Only rows with a delivered key are compared.
+        current = current_rows(old.join(newest.select(key), key, "left_semi"), key).select(
             *[F.col(c).alias(f"_b_{c}") for c in cols])
         cmp = newest.join(current, newest[key] == current[f"_b_{key}"], "left")
         same = None
