@@ -105,7 +105,7 @@ def _first_arrivals(batch: DataFrame, key: str, store: TableStore, seen_table: s
     seen = store.read(seen_table, schema=SEEN_SCHEMA).filter(F.col("epoch") != epoch)
     # The batch's ids are the small side: the seen table is filtered against
     # them (broadcast when their size allows) instead of being shuffled whole.
-    batch_ids = earliest.select(F.col(key).alias("id")).distinct()
+    batch_ids = batch.select(F.col(key).alias("id")).distinct()
     already = seen.select("id").join(batch_ids, "id", "left_semi").distinct()
     return earliest.join(already.withColumnRenamed("id", key), key, "left_anti")
 
@@ -116,9 +116,9 @@ def stream_medication_dedup(spark: SparkSession, feed: DataFrame, store: TableSt
     def sink(batch: DataFrame, epoch: int) -> None:
         tag = _epoch_tag(epoch)
         first = _first_arrivals(batch, "medication_id", store, "seen_medication_ids", epoch)
-        store.append(first, "medications_first", tag=tag)
-        store.append(first.select(F.col("medication_id").alias("id"),
-                                  F.lit(epoch).cast("long").alias("epoch")),
+        written = batch.sparkSession.read.parquet(store.append(first, "medications_first", tag=tag))
+        store.append(written.select(F.col("medication_id").alias("id"),
+                                    F.lit(epoch).cast("long").alias("epoch")),
                      "seen_medication_ids", tag=tag)
     return start_batches(feed, sink, checkpoint, available_now)
 
