@@ -139,11 +139,12 @@ def stream_encounter_daily_counts(spark: SparkSession, feed: DataFrame, store: T
         typed = batch.filter(F.col("encounter_id").isNotNull()).withColumn(
             "_start", parse_wall_clock("start")).filter(F.col("_start").isNotNull())
         first = _first_arrivals(typed, "encounter_id", store, "seen_encounter_ids", epoch)
-        store.append(first.select(F.col("encounter_id").alias("id"),
-                                  F.lit(epoch).cast("long").alias("epoch")),
-                     "seen_encounter_ids", tag=tag)
-        inc = first.groupBy(F.to_date("_start").alias("day"),
-                            F.col("class").alias("encounter_class")).agg(
+        seen = store.append(first.select(F.col("encounter_id").alias("id"),
+                                         F.lit(epoch).cast("long").alias("epoch"),
+                                         F.to_date("_start").alias("day"),
+                                         F.col("class").alias("encounter_class")),
+                            "seen_encounter_ids", tag=tag)
+        inc = batch.sparkSession.read.parquet(seen).groupBy("day", "encounter_class").agg(
             F.count(F.lit(1)).cast("long").alias("encounters"))
         store.append(inc, "encounter_daily_increments", tag=tag)
     return start_batches(feed, sink, checkpoint, available_now)
