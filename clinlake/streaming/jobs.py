@@ -22,6 +22,7 @@ from clinlake.functions import parse_wall_clock, utc_date
 from clinlake.operators.current import current_rows
 from clinlake.plans import ingest, loads, marts, staging
 from clinlake.schemas import BRONZE_COLUMNS, LOADED_AT, bronze_schema
+from clinlake.session import cut_lineage
 from clinlake.sources import staged_csv
 from clinlake.storage import TableStore
 
@@ -202,31 +203,29 @@ def stream_readmission_alerts(spark: SparkSession, feed: DataFrame, store: Table
         # Patients of the batch rows and of earlier versions of the same
         # encounters: a corrected row can move a stay between patients.
         earlier = feed_part.join(batch.select("encounter_id"), "encounter_id", "left_semi")
-        touched = (batch.select("patient_id").unionByName(earlier.select("patient_id"))
-                   .filter(F.col("patient_id").isNotNull()).distinct())
-        their_ids = feed_part.join(touched, "patient_id", "left_semi").select(
-            "encounter_id").distinct()
-        # The current version of one of these encounters may belong to a
-        # patient of yet another bucket.
-        homes = [r["_bucket"] for r in store.read("encounter_owners", schema=_OWNER_SCHEMA).join(
-            their_ids, "encounter_id", "left_semi").select("_bucket").distinct().collect()]
-        mine = (store.read("encounter_feed").filter(F.col("_bucket").isin(homes)).drop("_bucket")
-                .join(their_ids, "encounter_id", "left_semi"))
-        current = staging.stg_encounters(current_rows(mine, "encounter_id")).join(
-            touched, "patient_id", "left_semi")
-        windows = marts.int_readmission_windows(current)
-        alerts = windows.filter("is_readmitted").select(*ALERT_COLUMNS).withColumn(
-            "epoch", F.lit(epoch).cast("long"))
-        store.append(alerts, "alert_sets", tag=tag)
-        store.append(touched.withColumn("epoch", F.lit(epoch).cast("long")),
-                     "alert_touches", tag=tag)
-        before = _alerts_before(store, epoch).join(touched, "patient_id", "left_semi")
-        raised = alerts.drop("epoch").join(before.select("encounter_id"), "encounter_id",
-                                           "left_anti").withColumn("event", F.lit("raised"))
-        withdrawn = before.join(alerts.select("encounter_id"), "encounter_id",
-                                "left_anti").withColumn("event", F.lit("withdrawn"))
-        store.append(raised.unionByName(withdrawn).withColumn(
-            "epoch", F.lit(epoch).cast("long")), "alert_events", tag=tag)
+        patients = (batch.select("patient_id").unionByName(earlier.select("patient_id"))
+                    .filter(F.col("patient_id").isNotNull()).distinct())
+        number, read = F.lit(epoch).cast("long").alias("epoch"), batch.sparkSession.read.parquet
+        # Each step is written once and read back by the later ones; readers see all of them together.
+        with store.batch() as out:
+            touched = read(out.append(patients.select("patient_id", number), "alert_touches", tag=tag)).select("patient_id")
+            their_ids = cut_lineage(feed_part.join(touched, "patient_id", "left_semi").select("encounter_id").distinct())
+            # The current version of one of these encounters may belong to a
+            # patient of yet another bucket.
+            homes = [r["_bucket"] for r in out.read("encounter_owners", schema=_OWNER_SCHEMA).join(
+                their_ids, "encounter_id", "left_semi").select("_bucket").distinct().collect()]
+            mine = (out.read("encounter_feed").filter(F.col("_bucket").isin(homes)).drop("_bucket")
+                    .join(their_ids, "encounter_id", "left_semi"))
+            current = staging.stg_encounters(current_rows(mine, "encounter_id")).join(
+                touched, "patient_id", "left_semi")
+            windows = marts.int_readmission_windows(current)
+            alerts = read(out.append(windows.filter("is_readmitted").select(*ALERT_COLUMNS, number), "alert_sets", tag=tag))
+            before = _alerts_before(out, epoch).join(touched, "patient_id", "left_semi")
+            raised = alerts.drop("epoch").join(before.select("encounter_id"), "encounter_id",
+                                               "left_anti").withColumn("event", F.lit("raised"))
+            withdrawn = before.join(alerts.select("encounter_id"), "encounter_id",
+                                    "left_anti").withColumn("event", F.lit("withdrawn"))
+            out.append(raised.unionByName(withdrawn).select("*", number), "alert_events", tag=tag)
     return start_batches(feed, sink, checkpoint, available_now)
 
 
