@@ -6,7 +6,8 @@ each time, so a chain of thousands of nodes takes a few rounds, and the loop
 runs until nothing changes. Each step is a grouped minimum and a join with one
 row per node, so a node with a huge number of links is no obstacle. Every
 round is checkpointed in the session's checkpoint folder, which keeps the plan
-short and survives executor loss.
+short and survives executor loss. Few links are gathered in one task
+before each shuffle, since every task that writes a few rows leaves files of its own.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from clinlake.session import cut_lineage
 
+#: Links up to which one task writes a step's shuffles.
+FEW_LINKS = 200_000
+
 
 def linked_components(links: DataFrame) -> DataFrame:
     """(node, label) for each node of links (a, b) between different nodes; label is the least node reachable."""
@@ -23,12 +27,13 @@ def linked_components(links: DataFrame) -> DataFrame:
     stars, before = cut_lineage(stars), None
     while (now := stars.agg(F.count("*"), F.sum(F.hash("node", "label").cast("long"))).first()) != before:
         before = now
-        both = stars.union(stars.select(F.col("label"), F.col("node")))
+        gather = (lambda rows: rows.coalesce(1)) if now[0] <= FEW_LINKS else (lambda rows: rows)
+        both = gather(stars.union(stars.select(F.col("label"), F.col("node"))))
         least = both.groupBy("node").agg(F.min("label").alias("m")).withColumn("m", F.least("node", "m"))
-        large = both.filter("label > node").join(least, "node").select(F.col("label").alias("node"), F.col("m").alias("label")).distinct()
+        large = gather(both.filter("label > node").join(least, "node").select(F.col("label").alias("node"), F.col("m").alias("label"))).distinct()
         least = large.groupBy("node").agg(F.min("label").alias("m"))
         small = large.join(least, "node").filter("label <> m").select(F.col("label").alias("node"), F.col("m").alias("label"))
-        stars = cut_lineage(small.union(least).distinct())
+        stars = cut_lineage(gather(small.union(least)).distinct())
     return stars.union(stars.select("label", "label").distinct())
 
 

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from clinlake.operators import components
 from clinlake.operators.components import linked_components, min_label_components
 from clinlake.operators.cooccurrence import co_occurrence
 from clinlake.operators.sequence import next_in_group, sequence_in_group
@@ -120,6 +121,23 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert got == {i: 1000 for i in range(1000, 1301)} | {i: 5 for i in range(5, 500)}
 
 
+def test_few_links_are_not_spread_over_all_partitions(spark, monkeypatch):
+    parts, cut = [], components.cut_lineage
+
+    def counted(df):
+        df = cut(df)
+        parts.append(df.rdd.getNumPartitions())
+        return df
+    monkeypatch.setattr(components, "cut_lineage", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+        assert {r["label"] for r in linked_components(df).collect()} == {0}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(parts) > 2 and set(parts[1:]) == {1}
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(5)
     edges = [(f"n{rng.randrange(300)}", f"k{rng.randrange(120)}") for _ in range(260)]
