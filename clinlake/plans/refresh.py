@@ -4,7 +4,8 @@ The gold store keeps the current version of each staging row. New loads
 replace some of these rows; from the old and the new versions follow the
 patients, conditions, drugs and encounter classes whose figures may have
 moved. Only their mart rows are worked out again, from their own facts, and
-only the buckets that hold them are written. Shares and ranks over a whole
+only the buckets that hold them are written. The current rows, which are many,
+are not shuffled to take in new versions. Shares and ranks over a whole
 vocabulary are set anew from the stored totals.
 
 All tables and the load time they are current to change together, so a failed
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators.current import current_rows
-from clinlake.operators.keys import by_key
+from clinlake.operators.keys import by_key, key_set
 from clinlake.plans import marts, staging
 from clinlake.plans.layers import ClinicalLayers
 from clinlake.schemas import LOADED_AT
@@ -54,9 +55,7 @@ class _Refresh:
         """Put new versions into the view's current rows; returns old and new versions of the rows that changed."""
         table, key, name = staging.STAGING_VIEWS[view], staging.STAGING_KEYS[view], f"current_{view}"
         new = cut_lineage(staging.staging_views({table: current_rows(new_rows[table], key)}, as_of, only=table)[view])
-        old = cut_lineage(by_key(self.out.read(name), new, [key]))
-        self.out.update(name, [key], new, new)
-        return old.unionByName(new)
+        return self.out.merge(name, key, new).unionByName(new)
 
     def current(self, view: str, only: DataFrame | None = None, key: list[str] | None = None) -> DataFrame:
         rows = self.out.read(f"current_{view}")
@@ -64,7 +63,7 @@ class _Refresh:
 
     def touched(self, view: str, *key: str) -> DataFrame:
         """Key values held by old or new versions of the view's changed rows."""
-        return self.changed[view].select(*key).distinct()
+        return key_set(self.changed[view].select(*key))
 
     def patch(self, mart: str, new: DataFrame, gone: DataFrame | None = None) -> DataFrame:
         """Replace mart rows and count the changes; returns the keys of the rows that differ.
@@ -98,7 +97,7 @@ class _Refresh:
         patch("mart_patient_summary", marts.mart_patient_summary(self.current("stg_patients", patients)), by_key(read("mart_patient_summary"), patients, ["patient_id"]))
         summary = read("mart_patient_summary")
 
-        seen = cut_lineage(self.touched("stg_encounters", "patient_id").union(patients).distinct())
+        seen = key_set(self.touched("stg_encounters", "patient_id").union(patients))
         visits = self.current("stg_encounters", seen)
         patch("mart_encounter_stats", marts.mart_encounter_stats(visits, by_key(summary, seen, ["patient_id"])), by_key(read("mart_encounter_stats"), seen, ["patient_id"]))
         patch("int_readmission_windows", marts.int_readmission_windows(visits), by_key(read("int_readmission_windows"), seen, ["patient_id"]))

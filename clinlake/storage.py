@@ -19,6 +19,9 @@ only once the batch's own file names them, so readers see all of them or none.
 `update` changes the rows of some keys. From then on the table lies in buckets
 by a hash of its key, and a base is a list of bucket folders: an update writes
 the buckets it touches and lists the others where they are.
+
+`merge` is for large tables of which a load replaces few rows. It leaves the rows
+where they lie and writes only the files that hold a replaced row.
 """
 
 from __future__ import annotations
@@ -31,7 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.operators.keys import by_key
+from clinlake.operators.keys import by_key, key_set
+from clinlake.session import cut_lineage
 
 _ZERO_KEY = "0" * 28
 _BUCKET = "_bucket"
@@ -113,7 +117,7 @@ class TableStore:
         return [f"{self.table_path(name)}/{s}" for s in folders + parts]
 
     def _listing(self, name: str, base: str | None) -> dict:
-        """Bucket folders of a base, their number and the table's schema; empty for a base that holds its rows itself."""
+        """Folders and files of a base, the number of buckets if it has any, and the table's schema; empty for a base that holds its rows itself."""
         fs, path = self._file(f"{self.table_path(name)}/{base}/{_LISTING}")
         if not base or not fs.exists(path):
             return {}
@@ -149,6 +153,7 @@ class TableStore:
         """
         base, parts = self._live(name)
         listing = {} if parts else self._listing(name, base)
+        listing = listing if "buckets" in listing else {}
         count = listing.get("buckets", buckets)
         bucket = F.pmod(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key]), F.lit(count)).cast("int")
         hit = sorted(r[0] for r in gone.select(*key).union(new.select(*key)).select(bucket).distinct().collect())
@@ -164,10 +169,41 @@ class TableStore:
         self._write(merged.repartition(_BUCKET), f"{self.table_path(name)}/{data}", [_BUCKET], "parquet", None)
         fs, path = self._file(f"{self.table_path(name)}/{data}")
         written = sorted(f"{data}/{f.getPath().getName()}" for f in fs.listStatus(path) if f.isDirectory())
+        self._list(name, old.schema, kept + written, buckets=count)
+        return len(hit) if listing else count
+
+    def merge(self, name: str, key: str, new: DataFrame) -> DataFrame:
+        """Put `new` rows in the place of rows with the same key; returns the rows they replaced.
+
+        Only hashes of the keys are shuffled to find the replaced rows. Files that
+        hold one are written again by the tasks that read them.
+        """
+        rows, hashed = self.read(name), F.xxhash64(key).alias("_hash")
+        common = key_set(rows.select(hashed).join(new.select(hashed), "_hash", "left_semi"))
+        alike = rows.select("*", F.col("_metadata.file_name").alias("_file"), hashed).join(common, "_hash", "left_semi").drop("_hash")
+        old = cut_lineage(by_key(alike, new, [key]))
+        hit = {r["_file"] for r in old.select("_file").distinct().collect()}
+        if not hit:
+            self.append(new.select(*rows.columns), name)
+            return old.drop("_file")
+        kept, touched = [], []
+        for folder in self.paths(name):
+            fs, path = self._file(folder)
+            for file in fs.listStatus(path):
+                file = file.getPath().getName()
+                if not file.startswith(("_", ".")):
+                    (touched if file in hit else kept).append(folder if folder.endswith(f"/{file}") else f"{folder}/{file}")
+        left = by_key(self.spark.read.schema(rows.schema).parquet(*touched), key_set(old.select(key)), [key], "left_anti")
+        data, top = f"data-{_new_key()}", len(self.table_path(name)) + 1
+        self._write(left.unionByName(new.select(*rows.columns)), f"{self.table_path(name)}/{data}", None, "parquet", None)
+        self._list(name, rows.schema, [f[top:] for f in kept] + [data])
+        return old.drop("_file")
+
+    def _list(self, name: str, schema: T.StructType, folders: list[str], **more: int) -> None:
+        """Publish a base that consists of rows written elsewhere in the table's folder."""
         base = f"{self.table_path(name)}/{self._segment('base-')}"
-        self._write_text(f"{base}/{_LISTING}", json.dumps({"buckets": count, "schema": old.schema.jsonValue(), "folders": kept + written}))
+        self._write_text(f"{base}/{_LISTING}", json.dumps({**more, "schema": schema.jsonValue(), "folders": folders}))
         self._write_text(f"{base}/_SUCCESS", "")
-        return len(hit) if listing else count
 
     def append(self, df: DataFrame, name: str, tag: str | None = None) -> str:
         """Add df's rows after the current base; a repeated tag supersedes its earlier attempt."""

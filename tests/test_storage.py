@@ -63,3 +63,20 @@ def test_update_writes_only_touched_buckets(spark, tmp_path):
     store.append(df(("late", None, 8)), "t")
     store.update("t", ["k", "m"], store.read("t"), df())
     assert store.read("t").count() == 0 and store.read("t").columns == ["k", "m", "v"]
+
+
+def test_merge_writes_only_files_with_replaced_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    def df(*rows):
+        return spark.createDataFrame(list(rows), "k string, v long")
+    store.replace(spark.range(0, 100, 1, 10).selectExpr("'k' || id k", "id v"), "t")
+    assert store.merge("t", "k", df(("new", 1))).count() == 0
+    old = store.merge("t", "k", df(("k3", 33), ("new", 7), ("more", 8)))
+    assert {tuple(r) for r in old.collect()} == {("k3", 3), ("new", 1)}
+    assert sum("/base-" in p for p in store.paths("t")) == 9
+    expected = {(f"k{i}", 33 if i == 3 else i) for i in range(100)} | {("new", 7), ("more", 8)}
+    assert sorted(map(tuple, store.read("t").collect())) == sorted(expected)
+    assert store.merge("t", "k", store.read("t")).count() == 102
+    assert sorted(map(tuple, store.read("t").collect())) == sorted(expected)
+    assert store.update("t", ["k"], df(("k4", 0)), df(("k4", 44)), buckets=4) == 4
+    assert sorted(map(tuple, store.read("t").collect())) == sorted(expected - {("k4", 4)} | {("k4", 44)})
