@@ -139,13 +139,18 @@ def bronze_csv_export(spark: SparkSession, bronze: dict[str, DataFrame],
                       out: TableStore) -> DataFrame:
     """Write each bronze table (repeats kept, no load time) as one gzip CSV file with a header.
 
-    Each export is a new version in `out`; the earlier one is superseded.
+    Each export is a new version in `out`; the earlier one is superseded. All
+    tasks write it, unless the file system cannot join files, as some object
+    stores cannot: then one task writes each file.
     """
     parts = []
     for table in BRONZE_TABLES:
         cols = BRONZE_COLUMNS[table]
-        out.replace(staged_csv.single_csv_file(bronze[table], cols), f"{table}_csv", fmt="text",
-                    options={"compression": "gzip"})
+        if out.joins_files():
+            out.replace_with_file(staged_csv.csv_rows(bronze[table], cols), f"{table}_csv", ",".join(cols))
+        else:
+            out.replace(staged_csv.single_csv_file(bronze[table], cols), f"{table}_csv", fmt="text",
+                        options={"compression": "gzip"})
         parts.append(bronze[table].agg(F.count(F.lit(1)).cast("long").alias("rows_written"))
                      .select(F.lit(table).alias("table_name"), "rows_written"))
     return _union(parts)

@@ -153,12 +153,15 @@ def csv_field(c: Column) -> Column:
     return F.when(c.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(c)
 
 
+def csv_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One line per row, as a single `value` column."""
+    return df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in columns]).alias("value"))
+
+
 def csv_lines(df: DataFrame, columns: list[str]) -> DataFrame:
     """The header line then one line per row, as a single `value` column with an order key."""
     header = df.sparkSession.createDataFrame([(",".join(columns), 0)], "value string, _ord int")
-    body = df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in columns]).alias("value"),
-                     F.lit(1).alias("_ord"))
-    return header.unionByName(body)
+    return header.unionByName(csv_rows(df, columns).withColumn("_ord", F.lit(1)))
 
 
 def single_csv_file(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -26,6 +26,7 @@ where they lie and writes only the files that hold a replaced row.
 
 from __future__ import annotations
 
+import gzip
 import json
 import time
 import uuid
@@ -65,9 +66,12 @@ class TableStore:
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     def _write_text(self, path: str, text: str) -> None:
+        self._write_bytes(path, text.encode())
+
+    def _write_bytes(self, path: str, content: bytes) -> None:
         fs, path = self._file(path)
         out = fs.create(path, False)
-        out.write(bytearray(text.encode()))
+        out.write(bytearray(content))
         out.close()
 
     def _segment(self, start: str) -> str:
@@ -145,6 +149,39 @@ class TableStore:
         self._write(df, path, partition_by, fmt, options)
         return path
 
+    def _joining(self, path: str):
+        """The file system of a path if it can join files, else None."""
+        fs, path = self._file(path)
+        if path.toUri().getScheme() in (None, "file") and hasattr(fs, "getRawFileSystem"):
+            fs = fs.getRawFileSystem()  # the layer above it keeps checksums and joins nothing
+        return fs if fs.hasPathCapability(path, "fs.capability.paths.concat") else None
+
+    def joins_files(self) -> bool:
+        """Whether `replace_with_file` works in this store's file system."""
+        return self._joining(self.root) is not None
+
+    def replace_with_file(self, lines: DataFrame, name: str, first: str) -> str:
+        """Publish the `first` line and then all `lines` as one gzip text file, the table's new version.
+
+        Every task packs its own lines. Gzip files in a row are a gzip file
+        themselves, so the file system only has to join them.
+        """
+        parts = f"{self.table_path(name)}/data-{_new_key()}"
+        self._write(lines, parts, None, "text", {"compression": "gzip"})
+        self._write_bytes(f"{parts}/first.gz", gzip.compress(f"{first}\n".encode()))
+        path = f"{self.table_path(name)}/{self._segment('base-')}"
+        fs, jvm = self._joining(self.root), self.spark.sparkContext._jvm
+        folder, target = jvm.org.apache.hadoop.fs.Path(parts), jvm.org.apache.hadoop.fs.Path(f"{path}/part-00000.txt.gz")
+        names = sorted(n for f in fs.listStatus(folder) if (n := f.getPath().getName()).startswith("part-"))
+        joined = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(names) + 1)
+        for i, part in enumerate(["first.gz", *names]):
+            joined[i] = jvm.org.apache.hadoop.fs.Path(folder, part)
+        fs.create(target, False).close()
+        fs.concat(target, joined)
+        self._write_text(f"{path}/_SUCCESS", "")
+        fs.delete(folder, True)  # written above; some file systems copy the parts
+        return path
+
     def update(self, name: str, key: list[str], gone: DataFrame, new: DataFrame, buckets: int = 64) -> int:
         """Replace the rows whose key columns equal a row of `gone` by the rows of `new`; returns the buckets written.
 

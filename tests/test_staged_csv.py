@@ -194,3 +194,17 @@ def test_single_csv_file_starts_with_its_header_and_is_not_sorted(spark, tmp_pat
         lines = file.read_text().splitlines()
         assert lines[0] == "a,b"
         assert sorted(lines[1:]) == sorted(f'{r["a"]},"x,y"' for r in rows.collect())
+
+
+def test_export_is_one_file_packed_by_all_tasks(spark, tmp_path, monkeypatch):
+    import gzip
+    bronze = {t: spark.range(0, 300, 1, 6).select(*[F.col("id").cast("string").alias(c) for c in cols]) for t, cols in BRONZE_COLUMNS.items()}
+    monkeypatch.setattr(staged_csv, "single_csv_file", None)  # its one task would read a whole table
+    out = TableStore(spark, str(tmp_path))
+    assert {r["rows_written"] for r in loads.bronze_csv_export(spark, bronze, out).collect()} == {300}
+    for table, cols in BRONZE_COLUMNS.items():
+        (file,) = tmp_path.glob(f"{table}_csv/*/part-*")
+        packed = file.read_bytes()
+        assert packed.count(b"\x1f\x8b\x08") >= 7  # the header and six tasks' lines
+        assert gzip.decompress(packed).decode().splitlines() == [",".join(cols), *[",".join([str(i)] * len(cols)) for i in range(300)]]
+        assert spark.read.csv(out.paths(f"{table}_csv"), header=True).count() == 300
