@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +23,7 @@ from clinlake.functions import parse_wall_clock, utc_date
 from clinlake.operators.current import current_rows
 from clinlake.plans import ingest, loads, marts, staging
 from clinlake.schemas import BRONZE_COLUMNS, LOADED_AT, bronze_schema
-from clinlake.session import cut_lineage
+from clinlake.session import cut_lineage, run_concurrently
 from clinlake.sources import staged_csv
 from clinlake.storage import TableStore
 
@@ -77,13 +78,17 @@ def stream_csv_load(spark: SparkSession, lines: DataFrame, store: TableStore,
     def sink(batch: DataFrame, epoch: int) -> None:
         tag = batch_tag(spark, checkpoint, epoch)
         at = dt.datetime.now(dt.timezone.utc)
-        parsed = staged_csv.parse_staged_lines(batch)
-        for table in BRONZE_COLUMNS:
+        parsed = staged_csv.parse_staged_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+
+        def load(table: str) -> None:
             rows = staged_csv.accepted_rows(parsed, table).withColumn(
                 LOADED_AT, F.lit(at).cast("timestamp"))
             store.append(rows, table, tag=tag)
-        store.append(staged_csv.rejected_lines(parsed), loads.REJECTED_TABLE, tag=tag)
+        run_concurrently([lambda t=t: load(t) for t in BRONZE_COLUMNS]
+                         + [lambda: store.append(staged_csv.rejected_lines(parsed), loads.REJECTED_TABLE, tag=tag)])
+        # Last: a file counts as loaded once all its rows are in.
         store.append(staged_csv.load_counts(parsed, batch), LOAD_COUNTS_TABLE, tag=tag)
+        parsed.unpersist()
     return start_batches(lines, sink, checkpoint, available_now)
 
 
